@@ -15,7 +15,8 @@ from loadaudit.sources.scratch import checkpoint
 
 _FIGURES = ("hours", "courses", "terms")
 _STARTS = 4
-_MAX_ITERATIONS = 50
+# The default block solver fails when there are fewer distinct points than segments.
+_K_MEANS = {"weightCol": "count", "solver": "row", "maxIter": 50, "tol": 1e-3}
 
 
 def load_segments(sections: DataFrame, segments: int = 4) -> DataFrame:
@@ -36,10 +37,7 @@ def load_segments(sections: DataFrame, segments: int = 4) -> DataFrame:
         loads.groupBy(*_FIGURES).count().select(array_to_vector(F.array(*point)).alias("features"), "count")
     )
     # k-means can settle on a poor solution, so it is started several times and the best is kept.
-    starts = [
-        KMeans(k=segments, weightCol="count", maxIter=_MAX_ITERATIONS, tol=1e-3, seed=seed)
-        for seed in range(_STARTS)
-    ]
+    starts = [KMeans(k=segments, seed=seed, **_K_MEANS) for seed in range(_STARTS)]
     models = in_parallel(*(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = sorted(centre.tolist() for centre in best.clusterCenters())

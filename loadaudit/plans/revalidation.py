@@ -14,15 +14,15 @@ from loadaudit.sources.campus import Records
 from loadaudit.sources.scratch import checkpoint
 from loadaudit.validation import rules
 
-_SECTION_RULES = (rules.UNASSIGNED, rules.DEPARTMENT_MISMATCH, rules.DUPLICATE_SECTION)
-_PERSON_RULES = (rules.OVERLOAD, rules.TIME_OVERLAP)
+_SECTION_RULES = (rules.DEPARTMENT_MISMATCH, rules.DUPLICATE_SECTION)
+_PERSON_RULES = (rules.OVERLOAD, rules.UNASSIGNED, rules.TIME_OVERLAP)
 
 
 def finding_changes(records: Records, changes: DataFrame) -> DataFrame:
     """The findings of the standard rules that occur more or less often after the edits.
 
-    An edit replaces whole sections. So the rules on rows and sections need see only the rows that
-    go and come, and the rules on people only those rows plus the same people's other ones.
+    An edit replaces whole sections. So a finding about a section depends only on the rows that go
+    and come, and one about a person id, even a null one, on those plus that id's other rows.
     """
     removed, added = in_parallel(
         lambda: checkpoint(edited_by(records.assignments, changes)),
@@ -30,7 +30,8 @@ def finding_changes(records: Records, changes: DataFrame) -> DataFrame:
     )
     person = collated("faculty_id").alias("_person")
     affected = removed.unionByName(added).select(person)
-    their_rows = lookup(records.assignments.select("*", person), affected, "_person", "semi")
+    keyed = records.assignments.select("*", person)
+    their_rows = lookup(keyed, affected, "_person", "semi", nulls_match=True)
     staying = checkpoint(untouched_by(their_rows.drop("_person"), changes))
 
     def findings(edited: DataFrame, is_after: bool) -> DataFrame:

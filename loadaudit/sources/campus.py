@@ -78,6 +78,11 @@ class Campus:
     def issue_log(self) -> DataFrame:
         return self.read(schemas.ISSUE_LOG)
 
+    @property
+    def logged_history(self) -> DataFrame | None:
+        """The issue log, or None if the campus has never been validated."""
+        return self.issue_log if self.has(schemas.ISSUE_LOG) else None
+
     @cached_property
     def closures(self) -> DataFrame:
         return self.read(schemas.CLOSURES)

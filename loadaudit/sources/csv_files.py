@@ -5,10 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from loadaudit.functions.text import folder_label
-from loadaudit.schemas import Entity
+from loadaudit.schemas import TEXT, Entity
 
 SPREADSHEET_ROWS = 1_048_576
 
@@ -36,9 +37,10 @@ def export_csv(
 ) -> None:
     """Write any result into a new folder, in files of at most ``lines_per_file`` with a header.
 
-    Null is an empty field and empty text is ``""``. With ``folders_by``, each value of that
-    column gets its own subfolder; a large one is still written by many tasks.
+    Null is an empty field, empty text is ``""`` and a list is JSON. With ``folders_by``, each value
+    of that column gets its own subfolder; a large one is still written by many tasks.
     """
+    rows = rows.withColumns({field.name: F.to_json(field.name) for field in _nested(rows.schema)})
     if folders_by is None:
         writer = rows.write
     else:
@@ -52,13 +54,20 @@ def read_export(spark: SparkSession, folder: str | list[str], schema: StructType
     """Read back what ``export_csv`` wrote, subfolders included."""
     # Spark reads both "" and an empty field as null unless the null marker is some other text.
     unused_marker = uuid.uuid4().hex
-    return spark.read.options(
+    nested = _nested(schema)
+    flat = [StructField(field.name, TEXT) if field in nested else field for field in schema]
+    rows = spark.read.options(
         **_EXPORT_OPTIONS,
         nullValue=unused_marker,
         multiLine=True,
         recursiveFileLookup=True,
         mode="FAILFAST",
-    ).csv(folder, schema=schema)
+    ).csv(folder, schema=StructType(flat))
+    return rows.withColumns({field.name: F.from_json(field.name, field.dataType) for field in nested})
+
+
+def _nested(schema: StructType) -> list[StructField]:
+    return [field for field in schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
 
 
 def read_entity_csv(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
