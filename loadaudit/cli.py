@@ -25,6 +25,7 @@ from loadaudit.streaming.intake import CheckedIntake
 from loadaudit.validation import rules
 
 _SHOWN_ROWS = 40
+_OPTIONAL_RULES = {rule.name: rule for rule in (rules.BAD_HOURS, *rules.BLIND_SPOT_RULES)}
 
 _OPTIONS = {
     "--input": {"required": True, "help": "folder with the campus tables"},
@@ -65,7 +66,7 @@ def _parser() -> ArgumentParser:
     watch = add("watch", _watch, "--input", "--drop", "--output")
     watch.add_argument("--every", help="such as '1 minute'; without it, take what is there and stop")
     validate = add("validate", _validate, "--input", "--log", "--run-time")
-    validate.add_argument("--bad-hours", action="store_true", help="check the hours as well")
+    validate.add_argument("--also", nargs="+", default=[], choices=_OPTIONAL_RULES, help="further rules")
     validate.add_argument("--allowlist", action="store_true", help="skip permitted mismatches")
     validate.add_argument("--only-new", action="store_true", help="skip all logged problems")
     close = add("close", _close, "--input", "--log")
@@ -132,7 +133,7 @@ def _watch(options: Namespace) -> None:
 def _validate(options: Namespace) -> None:
     """Check the assignments and append the findings to an audit log."""
     campus = Campus(_session(options), options.input)
-    chosen = list(rules.ALL_RULES if options.bad_hours else rules.STANDARD_RULES)
+    chosen = [*rules.STANDARD_RULES, *(_OPTIONAL_RULES[name] for name in options.also)]
     if options.allowlist:
         lenient = rules.mismatch_unless_allowed(campus.allowlist)
         chosen[chosen.index(rules.DEPARTMENT_MISMATCH)] = lenient

@@ -14,7 +14,7 @@ from loadaudit.operators.groups import first_per_key
 from loadaudit.operators.joins import lookup
 from loadaudit.operators.ordered import MIN, OrderedGroups
 from loadaudit.schemas import ASSIGNMENTS, CHANGES
-from loadaudit.sources.scratch import checkpoint
+from loadaudit.sources.scratch import checkpoint, staged
 from loadaudit.sources.store import Append, Clear, Replace, Store, Write
 
 DELETE = "delete"
@@ -126,7 +126,7 @@ class AssignmentTable:
 
     def effect_of(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the sections that these edits name: as they are, and as they will be."""
-        earlier = checkpoint(edited_by(self._edits(), changes))
+        earlier = staged(edited_by(self._edits(), changes))
         current = merge_changes(edited_by(self.store.read(self.ROWS), changes), earlier)
         return current, new_rows(earlier.unionByName(changes))
 

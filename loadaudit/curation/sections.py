@@ -14,7 +14,14 @@ from loadaudit.functions.text import cleaned, is_blank, normalized
 from loadaudit.operators.groups import first_per_key
 from loadaudit.schemas import ASSIGNMENTS
 from loadaudit.sources.campus import Records
-from loadaudit.validation.flags import FLAGS, ROW_ORDER, flag_duplicates, flag_row_rules
+from loadaudit.validation.flags import (
+    FLAGS,
+    ROW_FLAGS,
+    ROW_ORDER,
+    flag_duplicates,
+    flag_row_rules,
+    is_clean,
+)
 
 KEPT = "Kept"
 # A row that breaks several of these is excluded for the first.
@@ -31,7 +38,7 @@ def flagged_sections(records: Records) -> DataFrame:
 
 def valid_sections(flagged: DataFrame) -> DataFrame:
     """The flagged sections that break no row rule, in the curated layout."""
-    return in_curated_layout(flagged.where("NOT (unassigned OR department_mismatch OR bad_hours)"))
+    return in_curated_layout(flagged.where(is_clean(ROW_FLAGS)))
 
 
 def curate_sections(records: Records) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadaudit.functions.text import collated
 from loadaudit.operators.joins import lookup
 from loadaudit.sources.campus import Records
-from loadaudit.validation.rules import ALL_RULES, Rule, validate
+from loadaudit.validation.rules import WORKLOAD_RULES, Rule, validate
 
 OPEN = "Open"
 CLOSED = "Closed"
@@ -48,7 +48,7 @@ def close_requested(issues: DataFrame, requests: DataFrame) -> DataFrame:
     return _close_where(matched, F.col("_requested")).select(*issues.columns)
 
 
-def close_resolved(issues: DataFrame, records: Records, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
+def close_resolved(issues: DataFrame, records: Records, rules: Sequence[Rule] = WORKLOAD_RULES) -> DataFrame:
     """The issues, with each open one closed if one of ``rules`` logged it but finds it no more."""
     current = with_problem(validate(records, rules)).select(*PROBLEM, F.lit(True).alias("_current"))
     checked = F.lit(False)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadaudit.functions.hours import exceeds_cap, total_hours
 from loadaudit.functions.text import cleaned
 from loadaudit.operators.components import connected_components
 from loadaudit.operators.joins import lookup
+from loadaudit.reports.faculty import term_loads
 from loadaudit.sources.scratch import staged
+from loadaudit.validation.detectors import CAP
 
 
 def identity_clusters(people: DataFrame) -> DataFrame:
@@ -40,3 +43,24 @@ def identity_clusters(people: DataFrame) -> DataFrame:
         .transform(lookup, sizes, "cluster_id", "left")
         .fillna(1, ["cluster_size"])
     )
+
+
+def hidden_overloads(clusters: DataFrame, sections: DataFrame, people: DataFrame) -> DataFrame:
+    """The terms in which a cluster of ids is over its cap although none of its ids is over its own.
+
+    A cluster's cap is the highest of its ids' caps. ``ids`` counts those that teach in the term.
+    """
+    caps = people.select("faculty_id", CAP)
+    members = staged(lookup(clusters.where("cluster_size > 1"), caps, "faculty_id"))
+    combined = (
+        lookup(term_loads(sections), members, "faculty_id")
+        .groupBy("cluster_id", "term")
+        .agg(
+            F.count("*").alias("ids"),
+            total_hours().alias("hours"),
+            F.bool_or(exceeds_cap("hours")).alias("visible"),
+        )
+    )
+    highest_caps = members.groupBy("cluster_id").agg(F.max(CAP).alias(CAP))
+    over = lookup(combined, highest_caps, "cluster_id").where(exceeds_cap("hours"))
+    return over.where("NOT visible").drop("visible")

@@ -5,21 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadaudit.curation.view import CuratedCampus
-from loadaudit.matching.identities import identity_clusters
-from loadaudit.matching.typos import near_duplicate_people, suggest_keys
+from loadaudit.matching import identities, typos
 from loadaudit.sources.campus import Campus
 
 
 def unknown_key_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Likely corrections for mistyped person ids and course codes."""
-    return suggest_keys(Campus(spark, folder).records)
+    return typos.suggest_keys(Campus(spark, folder).records)
 
 
 def near_duplicate_faculty(spark: SparkSession, folder: str) -> DataFrame:
     """Records in one department whose names differ by at most two edits."""
-    return near_duplicate_people(CuratedCampus(spark, folder).people)
+    return typos.near_duplicate_people(CuratedCampus(spark, folder).people)
 
 
 def faculty_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every person id with the cluster of ids that are linked to it by email or by name."""
-    return identity_clusters(CuratedCampus(spark, folder).people)
+    return identities.identity_clusters(CuratedCampus(spark, folder).people)
+
+
+def hidden_overloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Overloads that show only once the loads of a person's several ids are added up."""
+    campus = CuratedCampus(spark, folder)
+    clusters = identities.identity_clusters(campus.people)
+    return identities.hidden_overloads(clusters, campus.sections, campus.people)
+
+
+def department_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt department names, a common cause of false mismatches, with their likely spelling."""
+    campus = Campus(spark, folder)
+    return typos.suggest_departments(campus.faculty, campus.courses)

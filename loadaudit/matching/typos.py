@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from loadaudit.frames import labelled, union_all
 from loadaudit.functions.text import cleaned
 from loadaudit.inspection.keys import orphan_keys
+from loadaudit.operators.groups import first_per_key
 from loadaudit.operators.joins import lookup
 from loadaudit.operators.pairs import keyed_pairs
 from loadaudit.operators.similarity import similar_texts
 from loadaudit.sources.campus import Records
-from loadaudit.sources.scratch import checkpoint
+from loadaudit.sources.scratch import checkpoint, staged
+
+_FAR_MORE_COMMON = 5
 
 
 def suggest_keys(records: Records) -> DataFrame:
@@ -41,6 +44,25 @@ def suggest_keys(records: Records) -> DataFrame:
     return lookup(unknown, neighbours, ["column_name", "key_value"], "left").fillna(0)
 
 
+def suggest_departments(faculty: DataFrame, courses: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Department names that are a few edits from a far more common one, which is the suggestion.
+
+    One misspelt department makes a mismatch of every section of that person or course.
+    """
+    names = union_all(table.select(cleaned("department").alias("text")) for table in (faculty, courses))
+    spellings = staged(names.dropna().groupBy("text").count().withColumn("scope", F.lit("campus")))
+    pairs = similar_texts(spellings, spellings, ["scope"], max_distance).select(
+        F.col("probing_text").alias("department"), F.col("indexed_text").alias("suggestion"), "distance"
+    )
+    counts = spellings.select("text", "count")
+    weighed = (
+        lookup(pairs, counts.toDF("department", "records"), "department")
+        .transform(lookup, counts.toDF("suggestion", "suggestion_records"), "suggestion")
+        .where(F.col("suggestion_records") >= _FAR_MORE_COMMON * F.col("records"))
+    )
+    return first_per_key(weighed, ["department"], ["distance", F.desc("suggestion_records"), "suggestion"])
+
+
 def near_duplicate_people(people: DataFrame, max_distance: int = 2) -> DataFrame:
     """Every two curated people of one department whose names are at most so many edits apart."""
     name = ["department", "text"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from loadaudit.validation.detectors import CAP
 _REGULARIZATION = 1e-4
 _MAX_ITERATIONS = 25
 # Finer digits would only reflect the order in which the fit added up its rows.
-_RISK_DIGITS = 6
+_WEIGHT_DIGITS = 4
 
 # What the model sees of a person. ``past`` is their loads so far, as fractions of their cap.
 _FEATURES = (
@@ -46,7 +47,7 @@ def overload_risk(sections: DataFrame, people: DataFrame, horizon: Horizon) -> D
     )
     return _as_of(series, [horizon.length], horizon).select(
         "faculty_id",
-        F.round(_fit(examples), _RISK_DIGITS).alias("risk"),
+        _fit(examples).alias("risk"),
         exceeds_cap("actual_hours").alias("overloaded"),
     )
 
@@ -68,5 +69,6 @@ def _fit(examples: DataFrame) -> Column:
     if base_rate in (0.0, 1.0):
         return F.lit(base_rate)
     model = LogisticRegression(regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS).fit(examples)
-    terms = (float(weight) * F.col("features")[i] for i, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
+    intercept, *weights = np.round([model.intercept, *model.coefficients], _WEIGHT_DIGITS).tolist()
+    score = intercept + sum(weight * F.col("features")[place] for place, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-score))

@@ -43,26 +43,28 @@ def recommend_courses(
         .transform(lookup, people.select("faculty_id", "department"), "faculty_id", "left")
         .select("faculty_id", "repertoire", circles)
     )
-    popularity = lookup(taught, members, "faculty_id").groupBy(*_CIRCLE, "course_code").count()
-    charts = (
-        OrderedGroups.of(
-            checkpoint(popularity.withColumn("rarity", -F.col("count"))), _CIRCLE, ["rarity", "course_code"]
-        )
-        .through("rank", SUM, F.lit(1))
-        .rows()
-    )
     # Someone who knows n courses finds all they need within the first n + per_person of a chart.
-    ranks = F.sequence(F.lit(1).cast("long"), F.col("repertoire") + per_person)
+    ranks = F.explode(F.sequence(F.lit(1).cast("long"), F.col("repertoire") + per_person))
+    entries = lookup(members.withColumn("rank", ranks), _charts(taught, members), [*_CIRCLE, "rank"])
+    # A person's own courses come in as a circle closer than all others, and are then dropped.
     suggestions = (
-        lookup(members.withColumn("rank", F.explode(ranks)), charts, [*_CIRCLE, "rank"])
-        .transform(lookup, taught, ["faculty_id", "course_code"], "anti")
+        entries.unionByName(taught.withColumn("remoteness", F.lit(-1)), allowMissingColumns=True)
         .groupBy("faculty_id", "course_code")
         .agg(F.min("remoteness").alias("remoteness"), F.min_by("rank", "remoteness").alias("rank"))
+        .where("remoteness >= 0")
     )
     best = top_per_key(suggestions, ["faculty_id"], ["remoteness", "rank"], per_person)
     return best.select("faculty_id", "position", "course_code")
 
 
+def _charts(taught: DataFrame, members: DataFrame) -> DataFrame:
+    """Each circle's courses with their ``rank``, the one with the most instructors first."""
+    rarity = (-F.count("*")).alias("rarity")
+    counted = lookup(taught, members, "faculty_id").groupBy(*_CIRCLE, "course_code").agg(rarity)
+    in_order = OrderedGroups.of(checkpoint(counted), _CIRCLE, ["rarity", "course_code"])
+    return staged(in_order.through("rank", SUM, F.lit(1)).rows().drop("rarity"))
+
+
 def _peer_groups(taught: DataFrame) -> DataFrame:
     """Each person with a ``label`` that people who teach the same courses come to share.
 

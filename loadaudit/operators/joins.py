@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from loadaudit.session import PAIR_ROWS, SORT_ROWS, shuffle_partitions, threshold
+from loadaudit.sources.scratch import staged
 
 
 def lookup(
@@ -51,11 +52,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """
     spark = left.sparkSession
     bands = F.ceil(F.count("*") / threshold(spark, PAIR_ROWS))
-    grid = lookup(
-        left.groupBy(*keys).agg(bands.alias("_left_bands")),
-        right.groupBy(*keys).agg(bands.alias("_right_bands")),
-        keys,
-    )
+    left_bands = left.groupBy(*keys).agg(bands.alias("_left_bands"))
+    right_bands = right.groupBy(*keys).agg(bands.alias("_right_bands"))
+    grid = staged(lookup(left_bands, right_bands, keys))
     tile = [*keys, "_left_band", "_right_band"]
 
     def in_tiles(side: DataFrame, own: str, opposite: str) -> DataFrame:

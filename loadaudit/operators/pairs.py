@@ -17,6 +17,8 @@ from loadaudit.operators.joins import lookup, repeat_rows, tiled_join
 from loadaudit.session import PAIR_ROWS, threshold
 from loadaudit.sources.scratch import checkpoint
 
+OVERLAP = "a_start < b_end AND b_start < a_end"
+
 HotJoin = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
@@ -36,34 +38,35 @@ def overlap_join(
     Both sides need ``start`` before ``end``, as dates or timestamps. The periods of a busy key
     are compared only with those near them in time.
     """
-    overlap = (F.col("a_start") < F.col("b_end")) & (F.col("b_start") < F.col("a_end"))
-    return _pair_up(left, right, keys, overlap & condition, _join_on_time_cells)
+    return _pair_up(left, right, keys, F.expr(OVERLAP) & condition, _join_on_time_cells)
+
 
+def pairs_of_small_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The plain join, to be filtered, for keys that are known to have few rows on the right."""
+    # Both sides are facts. Broadcasting one would leave all comparing to the tasks that scan.
+    return lookup(_as_side(left, keys, "a"), _as_side(right, keys, "b").hint("merge"), keys)
 
-def as_side(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-    """The rows with every column but the keys renamed to ``<side>_<name>``."""
+
+def _as_side(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
     return rows.toDF(*(name if name in keys else f"{side}_{name}" for name in rows.columns))
 
 
 def _pair_up(
     left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, hot_join: HotJoin
 ) -> DataFrame:
-    def paired(join: HotJoin, first: DataFrame, second: DataFrame) -> DataFrame:
-        return join(as_side(first, keys, "a"), as_side(second, keys, "b"), keys).where(condition)
-
     hot_keys = find_hot_keys(right, keys, threshold(right.sparkSession, PAIR_ROWS))
     if hot_keys is None:
-        return paired(lookup, left, right)
+        return pairs_of_small_groups(left, right, keys).where(condition)
 
     ordinary_left, hot_left = hot_keys.split(left)
     ordinary_right, hot_right = hot_keys.split(right)
+    ordinary_pairs = pairs_of_small_groups(ordinary_left, ordinary_right, keys).where(condition)
     # Copies of a row are compared once, and multiplied back only if they have a partner.
-    distinct_right = _count_copies(hot_right)
-    distinct_left = distinct_right if left is right else _count_copies(hot_left)
-    hot_pairs = repeat_rows(
-        paired(hot_join, distinct_left, distinct_right), F.col("a__copies") * F.col("b__copies")
-    ).drop("a__copies", "b__copies")
-    return paired(lookup, ordinary_left, ordinary_right).unionByName(hot_pairs)
+    b = _count_copies(hot_right)
+    a = b if left is right else _count_copies(hot_left)
+    distinct_pairs = hot_join(_as_side(a, keys, "a"), _as_side(b, keys, "b"), keys).where(condition)
+    hot_pairs = repeat_rows(distinct_pairs, F.col("a__copies") * F.col("b__copies"))
+    return ordinary_pairs.unionByName(hot_pairs.drop("a__copies", "b__copies"))
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from loadaudit.session import PAIR_ROWS, threshold
 from loadaudit.sources.scratch import staged
 
 _INTACT_PIECES = 3
+# An edit distance is slow to compute, so a bucket is divided sooner than other groups are.
+_CROWDED_BUCKET = 200
 
 # A gap: its first piece, the piece after its last, and how much longer it is in the probing text.
 Gap = tuple[int, int, int]
@@ -44,7 +46,7 @@ def similar_texts(
     growths = range(-max_distance if probe_may_be_shorter else 0, max_distance + 1)
     probe_layouts = _gap_layouts(max_distance, growths)
     index_layouts = [gaps for gaps in probe_layouts if not any(gap[2] for gap in gaps)]
-    crowd = threshold(indexed.sparkSession, PAIR_ROWS)
+    crowd = min(threshold(indexed.sparkSession, PAIR_ROWS), _CROWDED_BUCKET)
 
     def unfiled(side: DataFrame, name: str) -> DataFrame:
         text = F.col("text")

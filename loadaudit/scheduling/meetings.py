@@ -30,29 +30,18 @@ def meeting_clashes(sections: DataFrame) -> DataFrame:
             "end_minute",
         )
     )
-    same_time = F.expr("a_start_minute < b_end_minute AND b_start_minute < a_end_minute")
-    day_before = F.date_sub(F.greatest("a_start", "b_start"), 1)
-    last_day = F.date_sub(F.least("a_end", "b_end"), 1)
-    shared_weekdays = F.array_intersect("a_weekdays", "b_weekdays")
-    first_dates = F.filter(
-        F.transform(shared_weekdays, lambda weekday: F.call_function("next_day", day_before, weekday)),
-        lambda date: date <= last_day,
+    at_one_time = F.expr(
+        "a_start_minute < b_end_minute AND b_start_minute < a_end_minute AND a_section < b_section"
     )
-
-    def add_weeks_from(total: Column, first_date: Column) -> Column:
-        return total + F.floor(F.datediff(last_day, first_date) / 7) + 1
-
+    last_day = F.date_sub(F.least("a_end", "b_end"), 1)
+    weeks = F.floor(F.datediff(last_day, "first_date") / 7) + 1
     return (
-        overlap_join(meetings, meetings, ["faculty_id"], F.expr("a_section < b_section") & same_time)
-        .withColumn("first_dates", first_dates)
-        .where(F.size("first_dates") > 0)
-        .select(
-            "faculty_id",
-            "a_section",
-            "b_section",
-            F.aggregate("first_dates", F.lit(0).cast("long"), add_weeks_from).alias("clash_days"),
-            F.array_min("first_dates").alias("first_clash"),
-        )
+        overlap_join(meetings, meetings, ["faculty_id"], at_one_time)
+        .withColumn("weekday", F.explode(F.array_intersect("a_weekdays", "b_weekdays")))
+        .withColumn("first_date", F.expr("next_day(greatest(a_start, b_start) - 1, weekday)"))
+        .where(F.col("first_date") <= last_day)
+        .groupBy("faculty_id", "a_section", "b_section")
+        .agg(F.sum(weeks).alias("clash_days"), F.min("first_date").alias("first_clash"))
     )
 
 

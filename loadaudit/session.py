@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key are alike and compress well, so its partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Above 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -24,6 +26,12 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Smaller tasks than a cluster would want, so that a modest table still keeps all cores busy.
+_LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
+
 SORT_ROWS = "spark.loadaudit.sortRows"
 PAIR_ROWS = "spark.loadaudit.pairRows"
 BROADCAST_ROWS = "spark.loadaudit.broadcastRows"
@@ -33,7 +41,7 @@ THRESHOLDS = {
     # Rows of one key that a single task may put in order. Larger groups are cut into slices.
     SORT_ROWS: 10_000,
     # Rows of one key that a single task may compare two by two. Larger groups are tiled.
-    PAIR_ROWS: 500,
+    PAIR_ROWS: 2_000,
     # Entries of a short list, such as the hot keys, that may be sent to every executor.
     BROADCAST_ROWS: 100_000,
 }
@@ -58,6 +66,6 @@ def build_session(
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.sql.files.openCostInBytes", "1m")
+            .config(map=_LOCAL_DEFAULTS)
         )
     return builder.config(map=dict(settings or {})).getOrCreate()

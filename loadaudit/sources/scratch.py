@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadaudit.sources.store import Store
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -50,5 +55,17 @@ def staged(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "staged")
     rows.write.parquet(path)
     written = spark._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    file_system = written.getFileSystem(spark._jsc.hadoopConfiguration())
+    if cleanup := _cleanup.get():
+        cleanup.callback(file_system.delete, written, True)
+    else:
+        file_system.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_staging() -> Iterator[None]:
+    """Remove the tables that this block stages when it ends, for a process that never exits."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -12,7 +12,7 @@ from loadaudit.operators.joins import lookup
 from loadaudit.operators.pairs import overlap_join
 from loadaudit.reports.problems import hours_by_row
 from loadaudit.sources.campus import Records
-from loadaudit.sources.scratch import checkpoint, staged
+from loadaudit.sources.scratch import staged
 from loadaudit.sources.store import Append, Write
 from loadaudit.streaming.job import AggregateJob, AppendJob, StreamJob
 from loadaudit.validation.detectors import CAP, booked_periods, section_counts
@@ -85,7 +85,7 @@ class DoubleBookings(StreamJob):
         if self.PERIODS not in self.store:
             pairs = self._pairs(arrived, arrived)
         else:
-            pairs = self._pairs(arrived, checkpoint(self._seen_around(arrived).unionByName(arrived)))
+            pairs = self._pairs(arrived, staged(self._seen_around(arrived).unionByName(arrived)))
             raised = lookup(self.read(), arrived, "faculty_id", "semi")
             pairs = lookup(pairs, raised, pairs.columns, "anti")
         return [Append(self.PERIODS, arrived), Append(self.PAIRS, pairs)]

@@ -14,7 +14,7 @@ from loadaudit.sources.campus import Records
 from loadaudit.sources.deliveries import number_lines
 from loadaudit.sources.store import Append, Write
 from loadaudit.streaming.job import StreamJob
-from loadaudit.validation.flags import FLAGS
+from loadaudit.validation.flags import FLAGS, ROW_FLAGS
 from loadaudit.validation.rules import ROW_RULES, validate
 
 
@@ -40,11 +40,8 @@ class CheckedIntake(StreamJob):
 
     def read(self) -> DataFrame:
         """Per file, its loaded and rejected lines and the number of findings of each rule."""
-        per_rule = [
-            F.count_if(F.col("rule_name") == rule.name).alias(flag)
-            for flag, rule in FLAGS.items()
-            if rule in ROW_RULES
-        ]
+        rule = F.col("rule_name")
+        per_rule = [F.count_if(rule == FLAGS[flag].name).alias(flag) for flag in ROW_FLAGS]
         counts = self.store.read(self.FINDINGS).groupBy("file_name").agg(*per_rule)
         files = self.store.read(FILES).select("file_name", "loaded", "rejected")
         return lookup(files, counts, "file_name", "left").fillna(0)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadaudit.issues.reports import weekly_counts
-from loadaudit.streaming.job import AggregateJob, AppendJob
+from loadaudit.operators.joins import lookup
+from loadaudit.sources.scratch import staged
+from loadaudit.sources.store import Append, Write
+from loadaudit.streaming.job import AggregateJob, StreamJob
 
 
 class WeeklyIssueCounts(AggregateJob):
@@ -21,41 +25,51 @@ class WeeklyIssueCounts(AggregateJob):
         return weekly_counts(issues)
 
 
-class TimelyClosures(AppendJob):
+class TimelyClosures(StreamJob):
     """Close requests made ``within`` some time of their issue's detection, whichever arrives first.
 
-    The requests for one issue are dealt over ``lanes`` state partitions and the issue is kept in
-    each, so a flood of requests for a single issue does not fall to one task. ``lanes`` must stay
-    the same across restarts.
+    Either side may be any time late, so a join of the two streams could never drop its state, and
+    would keep a flood of requests for one issue on one task. What has been seen is a table
+    instead, of which a batch reads only the time range that it could match.
     """
 
-    table = "timely_closures"
+    SEEN = "seen"
+    MATCHES = "timely_closures"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        within: timedelta = timedelta(days=30),
-        lanes: int = 4,
-    ):
+    def __init__(self, spark: SparkSession, location: str, within: timedelta = timedelta(days=30)):
         super().__init__(spark, location)
-        if self.store.notes.setdefault("lanes", lanes) != lanes:
-            raise ValueError(f"The state in {location} was built with a different number of lanes")
-        self._within, self._lanes = within, lanes
+        self._within = within
 
     def transform(self, issues: DataFrame, requests: DataFrame) -> DataFrame:
-        detected = issues.where(F.isnotnull("detected_on")).select(
-            "issue_id", "rule_name", "detected_on", F.explode(F.lit(list(range(self._lanes)))).alias("lane")
-        )
-        requested = (
-            requests.select("closure_id", "issue_id", "closed_on")
-            .dropna()
-            .dropDuplicates(["closure_id"])
-            .withColumn("lane", F.pmod(F.hash("closure_id"), self._lanes))
-        )
+        """Both streams as one of events. An event without a ``closure_id`` is a detection."""
+        detected = issues.select("issue_id", "rule_name", F.col("detected_on").alias("at"))
+        requested = requests.select("closure_id", "issue_id", F.col("closed_on").alias("at"))
+        events = requested.unionByName(detected, allowMissingColumns=True)
+        return events.where(F.isnotnull("issue_id") & F.isnotnull("at"))
+
+    def writes(self, batch: DataFrame, batch_id: int) -> Sequence[Write]:
+        arrived = staged(batch.distinct())
+        if self.SEEN not in self.store:
+            return [Append(self.SEEN, arrived), Append(self.MATCHES, self._match(arrived, arrived))]
+
+        earliest, latest = (arrived.agg(bound).scalar() for bound in (F.min("at"), F.max("at")))
+        in_reach = F.col("at").between(earliest - self._within, latest + self._within)
+        seen = staged(lookup(self.store.read(self.SEEN).where(in_reach), arrived, "issue_id", "semi"))
+        # A redelivered request is an exact copy, so it is among the events in reach.
+        fresh = staged(arrived.subtract(seen))
+        matches = self._match(fresh, fresh.unionByName(seen)).unionByName(self._match(seen, fresh))
+        return [Append(self.SEEN, fresh), Append(self.MATCHES, matches)]
+
+    def read(self) -> DataFrame:
+        return self.store.read(self.MATCHES)
+
+    def _match(self, with_requests: DataFrame, with_issues: DataFrame) -> DataFrame:
+        """The requests among the first events, matched to the issues among the second."""
+        requests = with_requests.where(F.isnotnull("closure_id")).drop("rule_name")
+        issues = with_issues.where(F.isnull("closure_id")).drop("closure_id")
         detected_on = F.col("detected_on")
         return (
-            requested.join(detected, ["issue_id", "lane"])
-            .where(F.col("closed_on").between(detected_on, detected_on + self._within))
-            .select("closure_id", "issue_id", "rule_name", "detected_on", "closed_on")
+            lookup(requests, issues.withColumnRenamed("at", "detected_on"), "issue_id")
+            .where(F.col("at").between(detected_on, detected_on + self._within))
+            .select("closure_id", "issue_id", "rule_name", detected_on, F.col("at").alias("closed_on"))
         )

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadaudit.frames import literal_table
 from loadaudit.operators.groups import first_per_key
+from loadaudit.sources.scratch import short_lived_staging
 from loadaudit.sources.store import Append, Replace, Store, Write
 
 
@@ -64,7 +65,8 @@ class StreamJob(ABC):
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.store.notes.get("batch_id")
         if stored is None or stored < batch_id:
-            self.store.commit(*self.writes(batch, batch_id), batch_id=batch_id)
+            with short_lived_staging():
+                self.store.commit(*self.writes(batch, batch_id), batch_id=batch_id)
         elif stored == batch_id:
             # Stored already, but the batch must still run for Spark to rebuild its own state.
             batch.write.format("noop").mode("append").save()

@@ -45,12 +45,17 @@ def overloaded_totals(
     return loads.where(exceeds_cap("hours"))
 
 
+def unmatched_rows(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is blank (``reason`` is missing) or not in the parent (invalid)."""
+    value = cleaned(key).alias("_key")
+    unmatched = lookup(rows.select("*", value), parent.select(value), "_key", "anti")
+    reason = F.when(F.isnull("_key"), "missing").otherwise("invalid")
+    return unmatched.withColumn("reason", reason).drop("_key")
+
+
 def unassigned_rows(assignments: DataFrame, faculty: DataFrame) -> DataFrame:
-    """Assignments whose person id is blank (``reason`` is missing) or unknown (invalid)."""
-    person = cleaned("faculty_id").alias("_person")
-    unmatched = lookup(assignments.select("*", person), faculty.select(person), "_person", "anti")
-    reason = F.when(F.isnull("_person"), "missing").otherwise("invalid")
-    return unmatched.select(*assignments.columns, reason.alias("reason"))
+    """The assignments without a known person, each with its ``reason``."""
+    return unmatched_rows(assignments, faculty, "faculty_id")
 
 
 def with_departments(records: Records, match_as: Callable[[str], Column] = normalized) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadaudit.functions.hours import hours_in_range, parse_hours
@@ -23,11 +25,20 @@ FLAGS = {
     "time_overlap": rules.TIME_OVERLAP,
     "bad_hours": rules.BAD_HOURS,
 }
+ROW_FLAGS = tuple(flag for flag, rule in FLAGS.items() if rule in rules.ROW_RULES)
 
 # Of a section's rows, the first in this order counts. It depends on the values alone.
 ROW_ORDER = (*ASSIGNMENTS.columns[1:], "section_id")
 
 
+def is_clean(flags: Iterable[str]) -> Column:
+    """Whether none of the flags is set.
+
+    It is a single test, so that Spark does not push its parts down and parse the hours for each.
+    """
+    return ~F.greatest(*flags)
+
+
 def flag_row_rules(records: Records) -> DataFrame:
     """Add parsed ``hours`` and the flags ``unassigned``, ``department_mismatch``, ``bad_hours``.
 

@@ -42,6 +42,16 @@ def rule_bad_hours(spark: SparkSession, folder: str) -> DataFrame:
     return rules.BAD_HOURS.findings(Campus(spark, folder).records)
 
 
+def rule_unknown_course(spark: SparkSession, folder: str) -> DataFrame:
+    """Assignments whose course is blank or unknown, so that their department goes unchecked."""
+    return rules.UNKNOWN_COURSE.findings(Campus(spark, folder).records)
+
+
+def rule_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Assignments whose dates are missing, in the wrong order or more than a year apart."""
+    return rules.BAD_DATES.findings(Campus(spark, folder).records)
+
+
 def rule_mismatch_allowlist(spark: SparkSession, folder: str) -> DataFrame:
     """Department mismatches, except between the departments that the allow-list permits."""
     campus = Campus(spark, folder)
@@ -49,7 +59,7 @@ def rule_mismatch_allowlist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_all(
-    spark: SparkSession, folder: str, rule_list: tuple[rules.Rule, ...] = rules.ALL_RULES
+    spark: SparkSession, folder: str, rule_list: tuple[rules.Rule, ...] = rules.WORKLOAD_RULES
 ) -> DataFrame:
     """All findings against curated people and courses, so repeated records raise no false alarm."""
     campus = Campus(spark, folder)

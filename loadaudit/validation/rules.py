@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loadaudit.frames import literal_table, union_all
 from loadaudit.functions.hours import HOURS_IN_A_WEEK, hours_in_range, parse_hours
 from loadaudit.functions.text import as_column, is_blank, message
-from loadaudit.functions.times import format_minute
+from loadaudit.functions.times import format_minute, has_period
 from loadaudit.schemas import ASSIGNMENTS, TEXT, columns
 from loadaudit.sources.campus import Records
 from loadaudit.validation import detectors
@@ -33,6 +33,11 @@ OVERLAP_TEXT = "FacultyID={}; A={} [{} - {}]; B={} [{} - {}]"
 MISSING_HOURS_TEXT = "Missing hours"
 UNREADABLE_HOURS_TEXT = "Non-numeric hours: {}"
 HOURS_OUT_OF_RANGE_TEXT = "Hours out of range: {}"
+MISSING_COURSE_TEXT = "Missing course code"
+UNKNOWN_COURSE_TEXT = "Unknown course code: {}"
+MISSING_DATE_TEXT = "Missing start or end date"
+EMPTY_PERIOD_TEXT = "End is not after start: {} - {}"
+ENDLESS_PERIOD_TEXT = "Runs for more than a year: {} - {}"
 
 
 @dataclass(frozen=True)
@@ -103,15 +108,36 @@ def _bad_hours(records: Records, max_hours: int = HOURS_IN_A_WEEK) -> DataFrame:
     return described(rows, "section_id", details)
 
 
+def _unknown_course(records: Records) -> DataFrame:
+    rows = detectors.unmatched_rows(records.assignments, records.courses, "course_code")
+    unknown = message(UNKNOWN_COURSE_TEXT, "course_code")
+    details = F.when(F.col("reason") == "missing", MISSING_COURSE_TEXT).otherwise(unknown)
+    return described(rows, "section_id", details)
+
+
+def _bad_dates(records: Records) -> DataFrame:
+    period = [format_minute("start_date"), format_minute("end_date")]
+    details = (
+        F.when(F.isnull("start_date") | F.isnull("end_date"), MISSING_DATE_TEXT)
+        .when(~has_period(), message(EMPTY_PERIOD_TEXT, *period))
+        .when(F.expr("end_date > start_date + INTERVAL 1 YEAR"), message(ENDLESS_PERIOD_TEXT, *period))
+    )
+    return described(records.assignments, "section_id", details).where(F.isnotnull("details"))
+
+
 OVERLOAD = Rule("Overload", "High", _overload)
 UNASSIGNED = Rule("Unassigned", "High", _unassigned)
 DEPARTMENT_MISMATCH = Rule("DepartmentMismatch", "Medium", _department_mismatch)
 DUPLICATE_SECTION = Rule("DuplicateSection", "Medium", _duplicate_section)
 TIME_OVERLAP = Rule("TimeOverlap", "High", _time_overlap)
 BAD_HOURS = Rule("BadHours", "Medium", _bad_hours)
+UNKNOWN_COURSE = Rule("UnknownCourse", "Medium", _unknown_course)
+BAD_DATES = Rule("BadDates", "Medium", _bad_dates)
 
 STANDARD_RULES = (OVERLOAD, UNASSIGNED, DEPARTMENT_MISMATCH, DUPLICATE_SECTION, TIME_OVERLAP)
-ALL_RULES = (*STANDARD_RULES, BAD_HOURS)
+WORKLOAD_RULES = (*STANDARD_RULES, BAD_HOURS)
+# These report the rows that the department rule and the overlap rule have to pass over.
+BLIND_SPOT_RULES = (UNKNOWN_COURSE, BAD_DATES)
 # These judge each assignment on its own, so they also work on a stream or on part of a table.
 ROW_RULES = (UNASSIGNED, DEPARTMENT_MISMATCH, BAD_HOURS)
 

@@ -1,4 +1,6 @@
-"""Every query returns what its SQL definition says, on real, awkward and empty tables."""
+"""Every query returns what its SQL definition says, on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,38 +21,44 @@ WITH_A_PLAN_FOR_HOT_KEYS = [
 ]
 
 
-def check(spark, name, folder):
-    result, wanted = QUERIES[name](spark, folder).toArrow(), expected(name, folder)
-    assert result.column_names == wanted.column_names
-    assert [field.type.id for field in result.schema] == [field.type.id for field in wanted.schema]
-    assert bag(result) == bag(wanted)
-    return result
-
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """The selected queries by name and campus, running side by side in sessions of their own.
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, small_campus, name):
-    assert check(spark, name, small_campus).num_rows > 0
+    On such small tables most of a query's time is planning, which uses a single core.
+    """
 
+    def run(name, folder):
+        return QUERIES[name](spark.newSession(), folder).toArrow()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_campus, name):
-    assert check(spark, name, awkward_campus).num_rows > 0
+    cases = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, campus): pool.submit(run, name, request.getfixturevalue(campus))
+        for name, campus in ((case["name"], case["campus"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_campus, name):
-    check(spark, name, empty_campus)
+@pytest.mark.parametrize("campus", ["small_campus", "awkward_campus", "empty_campus"])
+def test_a_query_equals_its_definition(running, request, campus, name):
+    result, wanted = running[name, campus].result(), expected(name, request.getfixturevalue(campus))
+    assert result.column_names == wanted.column_names
+    assert [field.type.id for field in result.schema] == [field.type.id for field in wanted.schema]
+    assert bag(result) == bag(wanted)
+    assert len(result) > 0 or campus == "empty_campus"
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
-def test_queries_without_a_definition_find_nothing_in_empty_tables(spark, empty_campus, name):
-    rows = bag(QUERIES[name](spark, empty_campus))
+@pytest.mark.parametrize("campus", ["empty_campus"])
+def test_a_query_without_a_definition_finds_nothing_in_empty_tables(running, campus, name):
+    rows = bag(running[name, campus].result())
     with_figures = [row for row in rows if any(value != 0 for value in row[1:])]
     assert with_figures == ([("overview_totals", 1)] if name == "full_refresh" else [])
 
 
 @pytest.mark.parametrize("name", WITH_A_PLAN_FOR_HOT_KEYS)
 def test_with_most_keys_hot_and_nothing_broadcast(spark, settings, awkward_campus, name):
-    settings({SORT_ROWS: 3, PAIR_ROWS: 3, BROADCAST_ROWS: 2})
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    check(spark, name, awkward_campus)
+    settings({SORT_ROWS: 3, PAIR_ROWS: 3, BROADCAST_ROWS: 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert bag(QUERIES[name](spark, awkward_campus)) == bag(expected(name, awkward_campus))

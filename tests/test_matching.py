@@ -8,9 +8,12 @@ import pytest
 
 from loadaudit.frames import literal_table
 from loadaudit.matching import queries
+from loadaudit.matching.typos import suggest_departments
 from loadaudit.operators.similarity import similar_texts
-from loadaudit.schemas import ASSIGNMENTS, TEXT, columns
-from tests.compare import bag, expected, records
+from loadaudit.schemas import ASSIGNMENTS, COURSES, FACULTY, TEXT, columns
+from loadaudit.sources.campus import Campus
+from tests.campuses import person
+from tests.compare import bag, expected, frame, records
 
 
 @pytest.fixture(params=["small_campus", "awkward_campus"])
@@ -75,3 +78,23 @@ def test_near_duplicate_people(spark, folder):
     ]
     assert {pair[3] for pair in pairs} >= {0, 1}
     assert bag(queries.near_duplicate_faculty(spark, folder)) == Counter(pairs)
+
+
+def test_department_spellings(spark, medium_campus):
+    campus = Campus(spark, medium_campus)
+    rows = records(campus.faculty) + records(campus.courses)
+    counts = Counter(name for row in rows if (name := (row.department or "").strip(" ").upper()))
+    wanted = []
+    for name, count in counts.items():
+        common = [other for other in counts if counts[other] >= 5 * count]
+        distance, _, best = min(((edit_distance(name, o), -counts[o], o) for o in common), default=[9] * 3)
+        if distance <= 2:
+            wanted.append((name, best, distance, count, counts[best]))
+    assert wanted
+    assert bag(queries.department_spellings(spark, medium_campus)) == Counter(wanted)
+
+
+def test_only_a_far_more_common_department_is_a_suggestion(spark):
+    names = ["Optics"] * 5 + [" optcs", "Óptics", "Óptics", "Law", "Lab", None, " "]
+    faculty = frame(spark, FACULTY, [person("F1", name) for name in names])
+    assert bag(suggest_departments(faculty, frame(spark, COURSES, []))) == {("OPTCS", "OPTICS", 1, 1, 5): 1}

@@ -7,6 +7,7 @@ from datetime import datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -18,7 +19,7 @@ from loadaudit.frames import literal_table
 from loadaudit.schemas import AVAILABILITY, COURSES, LONG, TEXT, TIMESTAMP, columns
 from loadaudit.sources.campus import Campus
 from loadaudit.sources.csv_files import export_csv, read_export
-from loadaudit.sources.scratch import shared_folder, staged
+from loadaudit.sources.scratch import shared_folder, short_lived_staging, staged
 from loadaudit.sources.store import Append, Clear, Replace, Store
 from tests.campuses import SKIPPED_HOUR
 from tests.compare import bag
@@ -78,6 +79,17 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_short_lived_staging_removes_only_its_own_tables(spark):
+    def exists(rows):
+        return all(Path(urlparse(name).path).exists() for name in rows.inputFiles())
+
+    before = staged(spark.range(3))
+    with short_lived_staging():
+        inside = staged(before)
+        assert exists(inside)
+    assert (exists(before), exists(inside), exists(staged(before))) == (True, False, True)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
