@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadaudit.functions.text import is_among
 from loadaudit.operators.groups import first_per_key, top_per_key
-from loadaudit.operators.joins import lookup
+from loadaudit.operators.joins import lookup, repeat_rows
 from loadaudit.operators.ordered import SUM, OrderedGroups
 from loadaudit.sources.scratch import checkpoint, staged
 
@@ -44,8 +44,8 @@ def recommend_courses(
         .select("faculty_id", "repertoire", circles)
     )
     # Someone who knows n courses finds all they need within the first n + per_person of a chart.
-    ranks = F.explode(F.sequence(F.lit(1).cast("long"), F.col("repertoire") + per_person))
-    entries = lookup(members.withColumn("rank", ranks), _charts(taught, members), [*_CIRCLE, "rank"])
+    looked_at = repeat_rows(members, F.col("repertoire") + per_person, "rank")
+    entries = lookup(looked_at, _charts(taught, members), [*_CIRCLE, "rank"])
     # A person's own courses come in as a circle closer than all others, and are then dropped.
     suggestions = (
         entries.unionByName(taught.withColumn("remoteness", F.lit(-1)), allowMissingColumns=True)

@@ -71,26 +71,23 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left_tiles.join(right_tiles.hint("merge"), tile).drop("_left_band", "_right_band")
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row ``times`` times. A row with very many repeats is produced by many tasks."""
+def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
+    """Each row ``times`` times, with the ``number`` of each copy from 1.
+
+    A row with very many copies is first dealt out in batches, so that many tasks produce them.
+    """
     spark = rows.sparkSession
-    batch = threshold(spark, SORT_ROWS)
-    counted = rows.withColumn("_times", times.cast("long"))
-    total = F.col("_times")
-    batch_starts = F.sequence(F.lit(0).cast("long"), total - 1, F.lit(batch).cast("long"))
-    in_batches = (
-        counted.where(total > batch)
-        .withColumn("_done", F.explode(batch_starts))
-        .repartition(shuffle_partitions(spark), *rows.columns, "_done")
-        .withColumn("_times", F.least(total - F.col("_done"), F.lit(batch)))
-        .drop("_done")
-    )
-    return (
-        counted.where(total.between(1, batch))
-        .unionByName(in_batches)
-        .withColumn("_times", F.explode(F.array_repeat(F.lit(True), total.cast("int"))))
-        .drop("_times")
+    batch = F.lit(threshold(spark, SORT_ROWS)).cast("long")
+    first, last = F.col("_first"), F.col("_last")
+    ranges = rows.withColumns({"_first": F.lit(1).cast("long"), "_last": times.cast("long")})
+    batches = (
+        ranges.where(last > batch)
+        .withColumn("_first", F.explode(F.sequence(first, last, batch)))
+        .withColumn("_last", F.least(last, first + batch - 1))
+        .repartition(shuffle_partitions(spark), *rows.columns, "_first")
     )
+    short_ranges = ranges.where(last.between(1, batch)).unionByName(batches)
+    return short_ranges.select(*rows.columns, F.explode(F.sequence(first, last)).alias(number))
 
 
 def with_each_value(rows: DataFrame, values: DataFrame) -> DataFrame:

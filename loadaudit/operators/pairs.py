@@ -65,8 +65,8 @@ def _pair_up(
     b = _count_copies(hot_right)
     a = b if left is right else _count_copies(hot_left)
     distinct_pairs = hot_join(_as_side(a, keys, "a"), _as_side(b, keys, "b"), keys).where(condition)
-    hot_pairs = repeat_rows(distinct_pairs, F.col("a__copies") * F.col("b__copies"))
-    return ordinary_pairs.unionByName(hot_pairs.drop("a__copies", "b__copies"))
+    hot_pairs = repeat_rows(distinct_pairs, F.col("a__copies") * F.col("b__copies"), "_copy")
+    return ordinary_pairs.unionByName(hot_pairs.drop("a__copies", "b__copies", "_copy"))
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:

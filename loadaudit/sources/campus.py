@@ -38,7 +38,8 @@ class Campus:
     def read(self, table: schemas.Table) -> DataFrame:
         """The whole table, with its declared schema."""
         path = f"{self.folder}/{table.name}"
-        if isinstance(table, schemas.Entity) and not self.has(table):
+        only_csv = not self.has(table) and self._files.contains(f"{table.name}.csv")
+        if only_csv and isinstance(table, schemas.Entity):
             return read_entity_csv(self.spark, f"{path}.csv", table)
         return self.spark.read.schema(table.schema).parquet(f"{path}.parquet")
 

@@ -18,6 +18,11 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._file_system.exists(self._new_path(self._path, name))
 
+    def lacks(self, pattern: str) -> bool:
+        """Whether the folder exists but holds nothing that matches the glob pattern."""
+        matches = self._file_system.globStatus(self._new_path(self._path, pattern))
+        return not matches and self._file_system.exists(self._path)
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._new_path(self._path, name))
         try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from loadaudit.operators.groups import first_per_key
 from loadaudit.sources.scratch import short_lived_staging
 from loadaudit.sources.store import Append, Replace, Store, Write
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live together at ``location``.
@@ -67,6 +70,7 @@ class StreamJob(ABC):
         if stored is None or stored < batch_id:
             with short_lived_staging():
                 self.store.commit(*self.writes(batch, batch_id), batch_id=batch_id)
+            logger.info("Stored batch %d in %s", batch_id, self.store.location)
         elif stored == batch_id:
             # Stored already, but the batch must still run for Spark to rebuild its own state.
             batch.write.format("noop").mode("append").save()

@@ -105,7 +105,7 @@ def test_the_pairs_of_one_key_come_from_many_tasks(spark, like_a_cluster, settin
 
 
 def test_the_repeats_of_one_row_come_from_many_tasks(spark, like_a_cluster):
-    assert largest_task_share(repeat_rows(spark.range(1), F.lit(1_000_000))) < 0.2
+    assert largest_task_share(repeat_rows(spark.range(1), F.lit(1_000_000), "number")) < 0.2
 
 
 def test_a_busy_key_is_not_compared_with_itself_row_by_row(spark):
