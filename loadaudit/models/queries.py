@@ -1,4 +1,4 @@
-"""The models, trained on a folder of raw campus tables with one term held out to judge them by."""
+"""The models, trained on a folder of raw campus tables with one term held out to test them on."""
 
 from __future__ import annotations
 

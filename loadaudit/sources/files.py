@@ -15,13 +15,16 @@ class Folder:
         self._path = self._new_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
     def contains(self, name: str) -> bool:
         return self._file_system.exists(self._new_path(self._path, name))
 
-    def lacks(self, pattern: str) -> bool:
-        """Whether the folder exists but holds nothing that matches the glob pattern."""
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the match of a glob pattern that sorts last, or None if there is none."""
         matches = self._file_system.globStatus(self._new_path(self._path, pattern))
-        return not matches and self._file_system.exists(self._path)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._new_path(self._path, name))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -58,75 +58,98 @@ class Clear:
 Write = Append | Replace | Clear
 
 
+@dataclass(frozen=True)
+class _Entry:
+    """What a manifest says about one table."""
+
+    schema_json: dict[str, Any]
+    parts: list[str]
+    folders_by: str | None = None
+    as_csv: bool = False
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.schema_json).toNullable()
+
+
 class Store:
     """The tables at ``location`` as they were when it was opened, plus its own commits."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._manifests = Folder(spark, f"{self.location}/manifests")
-        self.version = self._latest_version()
-        self._tables: dict[str, dict[str, Any]] = {}
+        self.version = 0
         self.notes: dict[str, Any] = {}
-        if self.version:
-            manifest = json.loads(self._manifests.read_text(_manifest_name(self.version)))
-            self._tables, self.notes = manifest["tables"], manifest["notes"]
+        self._entries: dict[str, _Entry] = {}
+        self._manifests = Folder(spark, f"{self.location}/manifests")
+        if latest := self._manifests.last_match("*.json"):
+            manifest = json.loads(self._manifests.read_text(latest))
+            self.version, self.notes = manifest["version"], manifest["notes"]
+            self._entries = {table: _Entry(**entry) for table, entry in manifest["tables"].items()}
 
     def __contains__(self, table: str) -> bool:
-        return table in self._tables
+        return table in self._entries
 
     @property
     def tables(self) -> list[str]:
-        return list(self._tables)
+        return list(self._entries)
 
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table's files now, for tools that read them directly."""
-        parts = self._tables[table]["parts"] if table in self else []
+        parts = self._entries[table].parts if table in self else []
         return [f"{self.location}/{part}" for part in parts]
 
     def read(self, table: str, only: list[str] | None = None) -> DataFrame:
         """The table's rows. Of a Parquet table in folders, ``only`` picks the values to read."""
         if table not in self:
             raise KeyError(f"There is no table {table!r} in {self.location}")
-        layout = self._tables[table]
-        schema = StructType.fromJson(layout["schema"])
-        if only is not None and (layout["as_csv"] or not layout["folders_by"]):
+        entry, paths = self._entries[table], self.paths(table)
+        if only is not None and (entry.as_csv or not entry.folders_by):
             raise ValueError(f"{table!r} is not a Parquet table in folders")
-        if not layout["parts"]:
-            return literal_table(self.spark, [], schema)
-        if layout["as_csv"]:
-            return read_export(self.spark, self.paths(table), schema)
-        if not layout["folders_by"]:
-            return self.spark.read.schema(schema).parquet(*self.paths(table))
-        label = f"{layout['folders_by']}_folder"
-        rows = self.spark.read.schema(schema.add(label, "string")).parquet(*self.paths(table))
+        if not paths:
+            return literal_table(self.spark, [], entry.schema)
+        if entry.as_csv:
+            return read_export(self.spark, paths, entry.schema)
+        if not entry.folders_by:
+            return self.spark.read.schema(entry.schema).parquet(*paths)
+        label = f"{entry.folders_by}_folder"
+        rows = self.spark.read.schema(entry.schema.add(label, "string")).parquet(*paths)
         if only is not None:
             rows = rows.where(F.col(label).isin([folder_label(F.lit(value)) for value in only]))
         return rows.drop(label)
 
     def commit(self, *writes: Write, **notes: Any) -> None:
         """Carry out the writes side by side, then make them and the notes visible at once."""
-        version = self.version + 1
-        layouts = in_parallel(*(partial(self._write, write, version) for write in writes))
-        tables = self._tables | {write.table: layout for write, layout in zip(writes, layouts)}
-        manifest = {"tables": tables, "notes": self.notes | notes}
-        self._manifests.publish_text(_manifest_name(version), json.dumps(manifest))
-        self.version, self._tables, self.notes = version, tables, manifest["notes"]
-
-    def _write(self, write: Write, version: int) -> dict[str, Any]:
+        tables = [write.table for write in writes]
+        if len(set(tables)) < len(tables):
+            raise ValueError(f"A commit can write each table only once, not {tables}")
+        written = in_parallel(*(partial(self._write, write) for write in writes))
+        entries = self._entries | dict(zip(tables, written))
+        version, notes = self.version + 1, self.notes | notes
+        manifest = {"version": version, "notes": notes, "tables": entries}
+        self._manifests.publish_text(f"{version:010d}.json", json.dumps(manifest, default=asdict))
+        self.version, self.notes, self._entries = version, notes, entries
+
+    def _write(self, write: Write) -> _Entry:
         if isinstance(write, Clear):
-            return _layout(write.schema, [])
-        part = f"{write.table}/{version:08d}-{uuid.uuid4().hex[:8]}"
+            return _Entry(write.schema.jsonValue(), [])
+        if isinstance(write, Replace):
+            return self._replace(write)
+        if write.table in self:
+            return self._append(write)
+        return self._replace(Replace(write.table, write.rows))
+
+    def _append(self, write: Append) -> _Entry:
+        entry, part = self._entries[write.table], self._new_part(write.table)
+        if entry.as_csv or entry.folders_by:
+            raise ValueError(f"{write.table!r} can only be replaced")
+        rows = write.rows.select(*entry.schema.fieldNames()).to(entry.schema)
+        rows.write.parquet(f"{self.location}/{part}")
+        return replace(entry, parts=[*entry.parts, part])
+
+    def _replace(self, write: Replace) -> _Entry:
+        part = self._new_part(write.table)
         path = f"{self.location}/{part}"
-        if isinstance(write, Append):
-            if write.table not in self:
-                return self._write(Replace(write.table, write.rows), version)
-            layout = self._tables[write.table]
-            if layout["as_csv"] or layout["folders_by"]:
-                raise ValueError(f"{write.table!r} can only be replaced")
-            write.rows.to(StructType.fromJson(layout["schema"])).write.parquet(path)
-            return layout | {"parts": [*layout["parts"], part]}
-
         if write.as_csv:
             export_csv(write.rows, path, write.folders_by)
         elif write.folders_by:
@@ -135,29 +158,8 @@ class Store:
             labelled.write.partitionBy(label).parquet(path)
         else:
             write.rows.write.parquet(path)
-        return _layout(write.rows.schema, [part], write.folders_by, write.as_csv)
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last without listing them all."""
-        present, absent = 0, 1
-        while self._manifests.contains(_manifest_name(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._manifests.contains(_manifest_name(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
-
-
-def _layout(
-    schema: StructType, parts: list[str], folders_by: str | None = None, as_csv: bool = False
-) -> dict[str, Any]:
-    """A table's entry in a manifest."""
-    stored_schema = schema.toNullable().jsonValue()
-    return {"schema": stored_schema, "parts": parts, "folders_by": folders_by, "as_csv": as_csv}
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:08d}.json"
+        return _Entry(write.rows.schema.jsonValue(), [part], write.folders_by, write.as_csv)
+
+    def _new_part(self, table: str) -> str:
+        """The suffix keeps a second attempt apart from what a stopped one left behind."""
+        return f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"

@@ -138,7 +138,7 @@ STANDARD_RULES = (OVERLOAD, UNASSIGNED, DEPARTMENT_MISMATCH, DUPLICATE_SECTION,
 WORKLOAD_RULES = (*STANDARD_RULES, BAD_HOURS)
 # These report the rows that the department rule and the overlap rule have to pass over.
 BLIND_SPOT_RULES = (UNKNOWN_COURSE, BAD_DATES)
-# These judge each assignment on its own, so they also work on a stream or on part of a table.
+# These check each assignment on its own, so they also work on a stream or on part of a table.
 ROW_RULES = (UNASSIGNED, DEPARTMENT_MISMATCH, BAD_HOURS)
 
 

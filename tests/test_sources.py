@@ -58,11 +58,23 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
     assert Store(spark, tmp_path).notes == {"winner": 1}
 
 
-def test_the_latest_of_any_number_of_versions_is_found(spark, tmp_path):
+def test_the_latest_version_is_found_even_after_old_manifests_expire(spark, tmp_path):
     for version in range(19):
         store = Store(spark, tmp_path)
         assert store.version == version
         store.commit()
+    for manifest in sorted(tmp_path.glob("manifests/*.json"))[:-1]:
+        manifest.unlink()
+    assert Store(spark, tmp_path).version == 19
+
+
+def test_writes_that_would_lose_data_are_refused(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    with pytest.raises(ValueError, match="only once"):
+        store.commit(Append("a", spark.range(1)), Append("a", spark.range(2)))
+    store.commit(Append("a", spark.range(1)))
+    with pytest.raises(PySparkException):
+        store.commit(Append("a", spark.range(1).toDF("other")))
 
 
 def test_a_table_in_folders_keeps_its_values_and_reads_only_those_asked_for(spark, tmp_path):
