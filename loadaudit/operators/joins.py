@@ -32,15 +32,13 @@ def lookup(
     if how in ("semi", "anti"):
         other = other.select(*keys).distinct()
 
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
-    if not nulls_match:
-        joined = left.join(right, ["_key_hash", *keys], how)
-    else:
-        right = right.withColumnsRenamed({key: f"_other{key}" for key in ["_key_hash", *keys]})
-        same_hash = F.col("_key_hash") == F.col("_other_key_hash")
-        joined = left.join(right, [same_hash, *(F.equal_null(k, f"_other{k}") for k in keys)], how)
-    return joined.select(*rows.columns, *(name for name in other.columns if name not in keys))
+    renamed = {key: f"_other_{key}" for key in keys}
+    left = rows.withColumn("_left_hash", F.xxhash64(*keys))
+    right = other.withColumnsRenamed(renamed).withColumn("_right_hash", F.xxhash64(*renamed.values()))
+    equals = "<=>" if nulls_match else "="
+    tests = ["_left_hash = _right_hash", *(f"`{key}` {equals} `{renamed[key]}`" for key in keys)]
+    joined = left.join(right, F.expr(" AND ".join(tests)), how)
+    return joined.drop("_left_hash", "_right_hash", *renamed.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

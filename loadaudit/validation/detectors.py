@@ -142,4 +142,5 @@ def overlapping_pairs(assignments: DataFrame) -> DataFrame:
 
 def _as_stored(pairs: DataFrame) -> DataFrame:
     sides = [f"{side}_{name}" for side in "ab" for name in ("section", "start", "end")]
-    return pairs.select(F.col("a_faculty_id").alias("faculty_id"), *sides)
+    # Side a's id is never null. Naming b's too keeps the sides alike, so they share one shuffle.
+    return pairs.select(F.coalesce("a_faculty_id", "b_faculty_id").alias("faculty_id"), *sides)

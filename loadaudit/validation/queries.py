@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadaudit.curation.dimensions import curate_courses, curate_faculty
 from loadaudit.functions.text import collated
 from loadaudit.sources.campus import Campus, Records
+from loadaudit.sources.scratch import staged
 from loadaudit.validation import detectors, flags, rules
 
 _WITH_DEPARTMENTS = ("section_id", "faculty_id", "course_code", *detectors.DEPARTMENTS)
@@ -63,7 +64,8 @@ def validate_all(
 ) -> DataFrame:
     """All findings against curated people and courses, so repeated records raise no false alarm."""
     campus = Campus(spark, folder)
-    faculty, courses = curate_faculty(campus.faculty), curate_courses(campus.courses)
+    # Three rules read the people, who are therefore curated once beforehand.
+    faculty, courses = staged(curate_faculty(campus.faculty)), curate_courses(campus.courses)
     return rules.validate(Records(campus.assignments, faculty, courses), rule_list)
 
 

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadaudit.frames import literal_table, union_all
+from loadaudit.frames import in_parallel, literal_table, union_all
 from loadaudit.functions.hours import HOURS_IN_A_WEEK, hours_in_range, parse_hours
 from loadaudit.functions.text import as_column, is_blank, message
 from loadaudit.functions.times import format_minute, has_period
@@ -158,4 +158,5 @@ def validate(
     """The findings of any list of rules, a caller's own included, as one plan."""
     if not rules:
         return literal_table(records.assignments.sparkSession, [], FINDINGS)
-    return union_all(rule.findings(records, keep) for rule in rules)
+    # A rule may run a job to choose its plan, which need not hold up the other rules.
+    return union_all(in_parallel(*(partial(rule.findings, records, keep) for rule in rules)))

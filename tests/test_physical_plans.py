@@ -72,6 +72,12 @@ def test_a_rule_reads_only_its_columns_and_sums_before_it_shuffles(spark, small_
     assert "partial_sum" in plan
 
 
+def test_both_sides_of_the_overlap_rule_share_one_shuffle(spark, small_campus, plan_of):
+    findings = QUERIES["rule_time_overlap"](spark, small_campus)
+    findings.collect()
+    assert "ReusedExchange" in plan_of(findings)
+
+
 @pytest.mark.parametrize("name", ["overview_totals", "audit_sample", "cover_candidates"])
 def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(spark, small_campus, plan_of, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, small_campus)))
