@@ -32,6 +32,7 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder for the results"},
     "--log": {"required": True, "help": "location of the audit log"},
     "--drop": {"required": True, "help": "folder with deliveries named <entity>/<name>.csv"},
+    "--csv": {"help": "new folder to export the whole result to"},
     "--run-time": {
         "type": datetime.fromisoformat,
         "help": "the time that names the run, by default now; repeat it to resume a stopped run",
@@ -59,9 +60,10 @@ def _parser() -> ArgumentParser:
         return subparser
 
     add("list", _list)
-    query = add("query", _query, "--input")
+    query = add("query", _query, "--input", "--csv")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
-    query.add_argument("--csv", help="new folder to export the whole result to")
+    sql = add("sql", _sql, "--input", "--csv")
+    sql.add_argument("statement", help="such as 'SELECT * FROM campus_faculty LIMIT 5'")
     add("intake", _intake, "--drop", "--output")
     watch = add("watch", _watch, "--input", "--drop", "--output")
     watch.add_argument("--every", help="such as '1 minute'; without it, take what is there and stop")
@@ -94,6 +96,13 @@ def _show(result: DataFrame) -> None:
     result.show(_SHOWN_ROWS, truncate=80)
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.csv:
+        export_csv(result, options.csv)
+    else:
+        _show(result)
+
+
 def _list(options: Namespace) -> None:
     """List the ready-made queries."""
     for package in PACKAGES:
@@ -104,11 +113,14 @@ def _list(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run one ready-made query, and show its first rows or export it."""
-    result = all_queries()[options.name](_session(options), options.input)
-    if options.csv:
-        export_csv(result, options.csv)
-    else:
-        _show(result)
+    _deliver(all_queries()[options.name](_session(options), options.input), options)
+
+
+def _sql(options: Namespace) -> None:
+    """Ask a question in Spark SQL about the input tables."""
+    campus = Campus(_session(options), options.input)
+    campus.create_views()
+    _deliver(campus.spark.sql(options.statement), options)
 
 
 def _intake(options: Namespace) -> None:

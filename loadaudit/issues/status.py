@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadaudit.functions.text import collated
+from loadaudit.functions.text import collated, is_among, normalized
 from loadaudit.operators.joins import lookup
 from loadaudit.sources.campus import Records
-from loadaudit.validation.rules import WORKLOAD_RULES, Rule, validate
+from loadaudit.sources.scratch import checkpoint
+from loadaudit.validation.detectors import valid_intervals
+from loadaudit.validation.rules import TIME_OVERLAP, WORKLOAD_RULES, Rule, validate
 
 OPEN = "Open"
 CLOSED = "Closed"
@@ -50,7 +53,8 @@ def close_requested(issues: DataFrame, requests: DataFrame) -> DataFrame:
 
 def close_resolved(issues: DataFrame, records: Records, rules: Sequence[Rule] = WORKLOAD_RULES) -> DataFrame:
     """The issues, with each open one closed if one of ``rules`` logged it but finds it no more."""
-    current = with_problem(validate(records, rules)).select(*PROBLEM, F.lit(True).alias("_current"))
+    findings = validate(records, [_for_rechecking(rule, issues) for rule in rules])
+    current = with_problem(findings).select(*PROBLEM, F.lit(True).alias("_current"))
     checked = F.lit(False)
     for rule in rules:
         same_rule = F.col("_rule_name") == collated(F.lit(rule.name))
@@ -59,6 +63,21 @@ def close_resolved(issues: DataFrame, records: Records, rules: Sequence[Rule] =
     return _close_where(matched, checked & F.isnull("_current")).select(*issues.columns)
 
 
+def _for_rechecking(rule: Rule, issues: DataFrame) -> Rule:
+    """Overlaps can far outnumber the rows, so only sections that open issues name are paired again."""
+
+    def among_named_sections(records: Records) -> DataFrame:
+        own_issues = issues.where(is_open() & is_among("rule_name", [rule.name], collated))
+        pieces = own_issues.select(F.explode(F.split("row_key", r"\|")).alias("piece"))
+        named = pieces.select(normalized("piece").alias("_piece"))
+        # A section id may itself contain the sign that joins a pair, so it goes by its first piece.
+        first_piece = normalized(F.substring_index("section_id", "|", 1))
+        rows = lookup(records.assignments.withColumn("_piece", first_piece), named, "_piece", "semi")
+        return rule.detect(records._replace(assignments=checkpoint(valid_intervals(rows))))
+
+    return replace(rule, detect=among_named_sections) if rule == TIME_OVERLAP else rule
+
+
 def _close_where(issues: DataFrame, condition: Column) -> DataFrame:
     status = F.when(is_open() & condition, CLOSED).otherwise(F.col("status"))
     return issues.withColumn("status", status)

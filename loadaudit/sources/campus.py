@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadaudit import schemas
 from loadaudit.sources.csv_files import read_entity_csv
-from loadaudit.sources.files import Folder
+from loadaudit.sources.files import Folder, arriving_files
 
 
 class Records(NamedTuple):
@@ -32,25 +32,34 @@ class Campus:
         self.folder = str(folder).rstrip("/")
 
     def has(self, table: schemas.Table) -> bool:
-        """Whether the folder holds the table as Parquet."""
-        return self._files.contains(f"{table.name}.parquet")
+        """Whether the folder holds the table in a form that can be read."""
+        return self._files.contains(f"{table.name}.parquet") or self._is_csv(table)
 
     def read(self, table: schemas.Table) -> DataFrame:
         """The whole table, with its declared schema."""
         path = f"{self.folder}/{table.name}"
-        only_csv = not self.has(table) and self._files.contains(f"{table.name}.csv")
-        if only_csv and isinstance(table, schemas.Entity):
+        if self._is_csv(table):
             return read_entity_csv(self.spark, f"{path}.csv", table)
         return self.spark.read.schema(table.schema).parquet(f"{path}.parquet")
 
+    def create_views(self) -> None:
+        """Make each table in the folder a view of its own name, for questions in SQL."""
+        for table in filter(self.has, schemas.TABLES):
+            self.read(table).createOrReplaceTempView(table.name)
+
     def stream(self, table: schemas.Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the Parquet files that it has now or gains later."""
-        reader = self.spark.readStream.schema(table.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = arriving_files(self.spark, files_per_batch).schema(table.schema)
         # A stream cannot be opened on a plain file, but a pattern may match either kind.
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 
+    def _is_csv(self, table: schemas.Table) -> bool:
+        return (
+            isinstance(table, schemas.Entity)
+            and self._files.contains(f"{table.name}.csv")
+            and not self._files.contains(f"{table.name}.parquet")
+        )
+
     @cached_property
     def _files(self) -> Folder:
         return Folder(self.spark, self.folder)

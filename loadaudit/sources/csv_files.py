@@ -16,6 +16,8 @@ SPREADSHEET_ROWS = 1_048_576
 # Quotes are doubled inside quoted fields, and padding is part of a value.
 DIALECT = {
     "escape": '"',
+    # Left unset, this is the NUL character, which the parser then drops from the data.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

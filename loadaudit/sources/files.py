@@ -1,10 +1,18 @@
-"""Small files on whatever file system Spark is set up for: HDFS, an object store or a disk."""
+"""Files on whatever file system Spark is set up for: HDFS, an object store or a disk."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes every new file, however old its modification time is."""
+    # By default Spark silently skips a file that is a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class Folder:

@@ -19,10 +19,9 @@ from loadaudit.schemas import (
     FACULTY,
     INTAKE_LINES,
     ISSUE_LOG,
+    TABLES,
 )
 
-TABLES = (*ENTITIES, ALLOWLIST, ISSUE_LOG, CLOSURES, CHANGES, INTAKE_LINES)
-
 # A local time that does not exist in the zone of the test session.
 SKIPPED_HOUR = datetime(2023, 3, 12, 2, 30, 59, 999_999)
 

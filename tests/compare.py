@@ -7,7 +7,7 @@ import duckdb
 
 from loadaudit.definitions import sql_definition
 from loadaudit.frames import literal_table
-from tests.campuses import TABLES
+from loadaudit.schemas import TABLES
 
 
 def frame(spark, table, rows):

@@ -6,14 +6,16 @@ import pytest
 from loadaudit.issues import queries as issue_queries
 from loadaudit.issues import reports
 from loadaudit.issues.log import IssueLog
-from loadaudit.issues.status import OPEN_VIEW
+from loadaudit.issues.status import OPEN_VIEW, close_resolved
 from loadaudit.plans import queries
 from loadaudit.plans.queries import RUN_TIME
 from loadaudit.plans.validation import ValidationRun
+from loadaudit.schemas import ASSIGNMENTS, ISSUE_LOG
 from loadaudit.sources.campus import Campus
 from loadaudit.sources.files import Folder
 from loadaudit.validation.rules import BAD_HOURS, DUPLICATE_SECTION, STANDARD_RULES, TIME_OVERLAP
-from tests.compare import bag, expected, records
+from tests.campuses import assignment
+from tests.compare import bag, expected, frame, records
 
 
 @pytest.fixture
@@ -105,6 +107,20 @@ def test_closing_twice_changes_nothing_and_shows_in_the_view(spark, campus):
     assert bag(spark.table(OPEN_VIEW)) == bag(still_open)
 
 
+def test_an_overlap_stays_open_while_it_lasts_however_its_ids_are_typed(spark, campus):
+    period = (datetime(2023, 9, 4), datetime(2023, 9, 18))
+    rows = [assignment(section, "F1", "P1", "1", *period) for section in (" a ", "B|c", "")]
+    rows.append(assignment("D", "F2", "P1", "1", *period))
+    statuses = {" A |b|C  ": "Open", "| a": "Open", "A|B|c": "Closed", "B|c|D": "Closed", None: "Closed"}
+    issues = [
+        (issue_id, "timeoverlap ", "High", ASSIGNMENTS.name, row_key, "", None, "Open")
+        for issue_id, row_key in enumerate(statuses)
+    ]
+    now = campus.records._replace(assignments=frame(spark, ASSIGNMENTS, rows))
+    after = close_resolved(frame(spark, ISSUE_LOG, issues), now, [TIME_OVERLAP])
+    assert bag(after.select("row_key", "status")) == Counter(statuses.items())
+
+
 def test_an_unset_filter_shows_every_issue(campus):
     assert bag(reports.browse(campus.issue_log)) == bag(campus.issue_log)
 

@@ -110,7 +110,7 @@ def test_a_cluster_must_name_a_shared_folder(master):
 
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
-    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "N", "é", "#", ""]
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "N", "é", "#", "\0", "\N{BYTE ORDER MARK}", ""]
     texts = [None, "null", "x" * 70_000, *map("".join, product(pieces, repeat=3))]
     times = [None, SKIPPED_HOUR, datetime(1, 1, 1), datetime(1582, 10, 10), datetime.max]
     draw = random.Random(1)

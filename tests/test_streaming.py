@@ -1,5 +1,6 @@
 """Streams give the batch result however the rows are cut into batches and restarts."""
 
+import os
 import zlib
 from collections import defaultdict
 
@@ -14,7 +15,7 @@ from loadaudit.sources.campus import Campus
 from loadaudit.sources.deliveries import watch_lines
 from loadaudit.sources.files import Folder
 from loadaudit.sources.store import Store
-from loadaudit.streaming.assignments import TermOverloads
+from loadaudit.streaming.assignments import DuplicateSections, TermOverloads
 from loadaudit.streaming.intake import CheckedIntake
 from loadaudit.streaming.job import RunningTable
 from tests.campuses import assignment, awkward_tables, person, write_table
@@ -87,6 +88,16 @@ def test_a_total_that_falls_back_leaves_the_overload_list(spark, tmp_path):
     assert job.catch_up(stream).isEmpty()
 
 
+def test_a_file_that_was_written_years_ago_still_counts(spark, tmp_path):
+    job = DuplicateSections(spark, tmp_path / "job")
+    deliver(tmp_path, ASSIGNMENTS, 0, [assignment("S1", "F1")])
+    stream = Campus(spark, tmp_path).stream(ASSIGNMENTS)
+    assert job.catch_up(stream).isEmpty()
+    deliver(tmp_path, ASSIGNMENTS, 1, [assignment("s1 ", "F2")])
+    os.utime(tmp_path / f"{ASSIGNMENTS.name}.parquet" / "1.parquet", (10**9, 10**9))
+    assert bag(job.catch_up(stream)) == {("S1", 2): 1}
+
+
 def test_a_drop_folder_is_taken_file_by_file(spark, awkward_campus, tmp_path):
     campus, files = Campus(spark, awkward_campus), defaultdict(dict)
     for name, number, line in awkward_tables()[INTAKE_LINES]:
