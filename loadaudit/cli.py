@@ -60,8 +60,9 @@ def _parser() -> ArgumentParser:
         return subparser
 
     add("list", _list)
-    query = add("query", _query, "--input", "--csv")
+    query = add("query", _query, "--input", "--csv", "--run-time")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
+    query.add_argument("--location", help="where a query that stores tables keeps them between runs")
     sql = add("sql", _sql, "--input", "--csv")
     sql.add_argument("statement", help="such as 'SELECT * FROM campus_faculty LIMIT 5'")
     add("intake", _intake, "--drop", "--output")
@@ -113,7 +114,11 @@ def _list(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run one ready-made query, and show its first rows or export it."""
-    _deliver(all_queries()[options.name](_session(options), options.input), options)
+    query = all_queries()[options.name]
+    given = {name: value for name in ("location", "run_time") if (value := getattr(options, name))}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unknown))}")
+    _deliver(query(_session(options), options.input, **given), options)
 
 
 def _sql(options: Namespace) -> None:

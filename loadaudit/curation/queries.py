@@ -1,4 +1,8 @@
-"""Curation of a folder of campus tables. Stored results go to the session's shared folder."""
+"""Curation of a folder of campus tables.
+
+Tables are stored at ``location``, replacing those of an earlier run, or else in a new store in the
+session's shared folder.
+"""
 
 from __future__ import annotations
 
@@ -6,34 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadaudit.curation import changes, sections, tables
 from loadaudit.sources.campus import Campus
-from loadaudit.sources.scratch import scratch_store
+from loadaudit.sources.scratch import output_store
 from loadaudit.sources.store import Replace
 
 
-def curate_faculty(spark: SparkSession, folder: str) -> DataFrame:
+def curate_faculty(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store and return the clean table of people, one row each."""
-    store = scratch_store(spark, "curated")
+    store = output_store(spark, location)
     store.commit(*tables.faculty_writes(Campus(spark, folder).faculty))
     return store.read(tables.FACULTY)
 
 
-def curate_courses(spark: SparkSession, folder: str) -> DataFrame:
+def curate_courses(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store and return the clean table of courses, one row each."""
-    store = scratch_store(spark, "curated")
+    store = output_store(spark, location)
     store.commit(*tables.course_writes(Campus(spark, folder).courses))
     return store.read(tables.COURSES)
 
 
-def curate_availability(spark: SparkSession, folder: str) -> DataFrame:
+def curate_availability(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store and return the merged weekly slots; invalid ones go to a quarantine."""
-    campus, store = Campus(spark, folder), scratch_store(spark, "curated")
+    campus, store = Campus(spark, folder), output_store(spark, location)
     store.commit(*tables.availability_writes(campus.availability, campus.faculty))
     return store.read(tables.AVAILABILITY)
 
 
-def curate_assignments(spark: SparkSession, folder: str) -> DataFrame:
+def curate_assignments(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store and return the clean table of sections; excluded rows go to a quarantine."""
-    store = scratch_store(spark, "curated")
+    store = output_store(spark, location)
     store.commit(*tables.section_writes(Campus(spark, folder).records))
     return store.read(tables.SECTIONS)
 
@@ -43,17 +47,17 @@ def curation_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return sections.reconcile(sections.row_outcomes(Campus(spark, folder).records))
 
 
-def merge_assignment_changes(spark: SparkSession, folder: str) -> DataFrame:
+def merge_assignment_changes(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Apply the registrar's edits to a stored copy of the assignments, and return it."""
     campus = Campus(spark, folder)
-    table = changes.AssignmentTable(scratch_store(spark, "assignments"))
+    table = changes.AssignmentTable(output_store(spark, location))
     table.create(campus.assignments)
     table.merge(campus.changes)
     return table.read()
 
 
-def assignment_history(spark: SparkSession, folder: str) -> DataFrame:
+def assignment_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store and return who held each edited section, and from when to when."""
-    store = scratch_store(spark, "history")
+    store = output_store(spark, location)
     store.commit(Replace("history", changes.section_history(Campus(spark, folder).changes)))
     return store.read("history")

@@ -14,14 +14,7 @@ from loadaudit.functions.text import cleaned, is_blank, normalized
 from loadaudit.operators.groups import first_per_key
 from loadaudit.schemas import ASSIGNMENTS
 from loadaudit.sources.campus import Records
-from loadaudit.validation.flags import (
-    FLAGS,
-    ROW_FLAGS,
-    ROW_ORDER,
-    flag_duplicates,
-    flag_row_rules,
-    is_clean,
-)
+from loadaudit.validation.flags import FLAGS, ROW_FLAGS, ROW_ORDER, flag_duplicates, flag_row_rules, is_clean
 
 KEPT = "Kept"
 # A row that breaks several of these is excluded for the first.

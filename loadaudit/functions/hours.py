@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadaudit.functions.text import as_column
+from loadaudit.schemas import CAP
 
 HOURS_TYPE = "decimal(10,2)"
 TOTAL_TYPE = "decimal(20,2)"
@@ -31,7 +32,7 @@ def total_hours(hours: Column | str = "hours") -> Column:
     return F.coalesce(F.sum(hours), F.lit(0)).cast(TOTAL_TYPE)
 
 
-def exceeds_cap(hours: Column | str, cap: Column | str = "max_load_hours_per_week") -> Column:
+def exceeds_cap(hours: Column | str, cap: Column | str = CAP) -> Column:
     """Whether hours are strictly above the cap. False if either is null."""
     return F.coalesce(as_column(hours) > as_column(cap), F.lit(False))
 

@@ -1,6 +1,7 @@
 """Upkeep of, and reports on, the issue log in a folder of campus tables.
 
-The folder is only read. Changed logs and exports go to the session's shared folder.
+The folder is only read. Changed logs and exports go to ``location``, or else to a new place in the
+session's shared folder.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from loadaudit.issues.log import IssueLog
 from loadaudit.schemas import ISSUE_LOG
 from loadaudit.sources.campus import Campus
 from loadaudit.sources.csv_files import export_csv, read_export
-from loadaudit.sources.scratch import scratch_folder, scratch_store
+from loadaudit.sources.scratch import output_folder, output_store
 from loadaudit.sources.store import Replace
 from loadaudit.validation.rules import validate
 
@@ -31,39 +32,41 @@ def not_yet_logged(spark: SparkSession, folder: str) -> DataFrame:
     return status.not_yet_logged(validate(campus.records), campus.issue_log)
 
 
-def issue_close(spark: SparkSession, folder: str) -> DataFrame:
+def issue_close(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The stored log after closing every open issue that someone asked to close."""
     campus = Campus(spark, folder)
-    log = IssueLog.scratch_copy(campus.issue_log)
+    log = IssueLog.starting_from(campus.issue_log, location)
     log.close(campus.closures)
     return log.read()
 
 
-def issue_auto_close(spark: SparkSession, folder: str) -> DataFrame:
+def issue_auto_close(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The stored log after closing every open issue whose problem has left the data."""
     campus = Campus(spark, folder)
-    log = IssueLog.scratch_copy(campus.issue_log)
+    log = IssueLog.starting_from(campus.issue_log, location)
     log.close_resolved(campus.records)
     return log.read()
 
 
-def issue_log_compact(spark: SparkSession, folder: str) -> DataFrame:
+def issue_log_compact(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store and return one row per problem, however many runs logged it."""
-    store = scratch_store(spark, "problems")
+    store = output_store(spark, location)
     store.commit(Replace("problems", reports.compact(Campus(spark, folder).issue_log)))
     return store.read("problems")
 
 
-def export_issue_log(spark: SparkSession, folder: str) -> DataFrame:
+def export_issue_log(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Export the log as CSV evidence, and return what reads back from the files."""
-    target = scratch_folder(spark, "issue-export")
+    target = output_folder(spark, location)
     export_csv(Campus(spark, folder).issue_log, target)
     return read_export(spark, target, ISSUE_LOG.schema)
 
 
-def export_exceptions_by_department(spark: SparkSession, folder: str) -> DataFrame:
+def export_exceptions_by_department(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
     """Export the open issues into one CSV folder per department, and return what reads back."""
-    campus, target = Campus(spark, folder), scratch_folder(spark, "department-export")
+    campus, target = Campus(spark, folder), output_folder(spark, location)
     people, courses = curate_faculty(campus.faculty), curate_courses(campus.courses)
     routed = tracing.open_issues_by_department(campus.issue_log, campus.assignments, people, courses)
     export_csv(routed, target, folders_by="department")

@@ -9,9 +9,9 @@ from loadaudit.functions.hours import exceeds_cap, total_hours
 from loadaudit.functions.text import cleaned
 from loadaudit.operators.components import connected_components
 from loadaudit.operators.joins import lookup
-from loadaudit.reports.faculty import term_loads
+from loadaudit.reports.loads import term_loads
+from loadaudit.schemas import CAP
 from loadaudit.sources.scratch import staged
-from loadaudit.validation.detectors import CAP
 
 
 def identity_clusters(people: DataFrame) -> DataFrame:

@@ -18,9 +18,7 @@ _MIN_EXAMPLES = 5
 _DEFAULT_HOURS = 3.0
 
 
-def impute_hours(
-    assignments: DataFrame, courses: DataFrame, held_out_term: str | None = None
-) -> DataFrame:
+def impute_hours(assignments: DataFrame, courses: DataFrame, held_out_term: str | None = None) -> DataFrame:
     """``predicted_hours`` for the rows with bad hours, whose ``hours`` are shown as null.
 
     A row gets the median hours of the good rows that share its most telling clue, if there are

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from loadaudit.functions.hours import exceeds_cap
 from loadaudit.functions.times import SEASONS
 from loadaudit.models.history import Horizon, with_history
+from loadaudit.schemas import CAP
 from loadaudit.sources.scratch import checkpoint
-from loadaudit.validation.detectors import CAP
 
 _REGULARIZATION = 1e-4
 _MAX_ITERATIONS = 25

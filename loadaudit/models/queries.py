@@ -43,9 +43,7 @@ def faculty_load_segments(spark: SparkSession, folder: str) -> DataFrame:
     return load_segments(CuratedCampus(spark, folder).sections)
 
 
-def course_recommendations(
-    spark: SparkSession, folder: str, term: str | None = TARGET_TERM
-) -> DataFrame:
+def course_recommendations(spark: SparkSession, folder: str, term: str | None = TARGET_TERM) -> DataFrame:
     """Five further courses that each person could teach, learned without the held-out term."""
     campus = CuratedCampus(spark, folder)
     return recommend_courses(campus.sections, campus.people, campus.courses, term)

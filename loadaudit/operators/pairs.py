@@ -30,9 +30,7 @@ def keyed_pairs(rows: DataFrame, keys: Sequence[str], condition: Column) -> Data
     return _pair_up(rows, rows, keys, condition, tiled_join)
 
 
-def overlap_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column
-) -> DataFrame:
+def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
     """The pairs that meet ``condition`` and in which each period starts before the other ends.
 
     Both sides need ``start`` before ``end``, as dates or timestamps. The periods of a busy key

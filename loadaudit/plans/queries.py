@@ -1,7 +1,7 @@
-"""The jobs, run on a folder of campus tables with their outputs in the session's shared folder.
+"""The jobs, run on a folder of campus tables, which is only read.
 
-Because the input folder is only read, these also serve as rehearsals on real data. To keep the
-outputs, call the job itself with a location, or use the command line.
+Outputs go to ``location``, where a later start picks up from what is stored. Without one they go
+to a new place in the session's shared folder, which makes the run a rehearsal on real data.
 """
 
 from __future__ import annotations
@@ -21,47 +21,49 @@ from loadaudit.plans.revalidation import finding_changes
 from loadaudit.plans.validation import ValidationRun
 from loadaudit.schemas import ASSIGNMENTS, FACULTY
 from loadaudit.sources.campus import Campus
-from loadaudit.sources.scratch import scratch_folder, scratch_store
+from loadaudit.sources.scratch import output_folder, output_store
 from loadaudit.validation.rules import STANDARD_RULES
 
 # A fixed default, so that a rehearsal on the same data gives the same log.
 RUN_TIME = datetime(2024, 1, 1, 6)
 
 
-def csv_intake(spark: SparkSession, folder: str) -> DataFrame:
+def csv_intake(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Load the deliveries of all four entities; return each file's loaded and rejected lines."""
-    store = scratch_store(spark, "intake")
+    store = output_store(spark, location)
     load_deliveries(store, Campus(spark, folder).intake_lines)
     return store.read(FILES)
 
 
-def csv_ingest_assignments(spark: SparkSession, folder: str) -> DataFrame:
+def csv_ingest_assignments(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Load the delivered assignments as typed rows, dirty values included, and return them."""
-    store = scratch_store(spark, "intake")
+    store = output_store(spark, location)
     load_deliveries(store, Campus(spark, folder).intake_lines, [ASSIGNMENTS])
     return store.read(raw_table(ASSIGNMENTS))
 
 
-def upsert_faculty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_faculty_deliveries(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Upsert the delivered staff records into the curated people; say what happened to each."""
-    campus, store = Campus(spark, folder), scratch_store(spark, "people")
-    store.commit(*tables.faculty_writes(campus.faculty))
+    campus, store = Campus(spark, folder), output_store(spark, location)
+    if tables.FACULTY not in store:
+        store.commit(*tables.faculty_writes(campus.faculty))
     load_deliveries(store, campus.intake_lines, [FACULTY])
     return tables.apply_faculty_deliveries(store, store.read(raw_table(FACULTY)))
 
 
-def validation_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def validation_run(
+    spark: SparkSession, folder: str, location: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Check all assignments with the standard rules, and return the log with the new issues."""
-    campus, location = Campus(spark, folder), scratch_folder(spark, "issue-log")
-    return ValidationRun(campus.records, run_time).execute(location, campus.issue_log).read()
+    campus = Campus(spark, folder)
+    run = ValidationRun(campus.records, run_time)
+    return run.execute(output_folder(spark, location), campus.logged_history).read()
 
 
-def validation_rerun_guarded(
-    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
-) -> DataFrame:
-    """The issues added by two runs a week apart that both skip every known problem."""
+def validation_rerun_guarded(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """A rehearsal of two runs a week apart that skip every known problem; the issues they add."""
     campus = Campus(spark, folder)
-    log = IssueLog.scratch_copy(campus.issue_log)
+    log = IssueLog.starting_from(campus.issue_log)
     is_new = F.col("issue_id") > log.highest_id
     for time in (run_time, run_time + timedelta(weeks=1)):
         log = ValidationRun(campus.records, time, guarded=STANDARD_RULES).execute(log.location)
@@ -74,7 +76,7 @@ def validation_resume(spark: SparkSession, folder: str, run_time: datetime = RUN
     Returns each rule's earlier and new issues, which must be those of one undisturbed run.
     """
     campus = Campus(spark, folder)
-    log = IssueLog.scratch_copy(campus.issue_log)
+    log = IssueLog.starting_from(campus.issue_log)
     new_id = F.when(F.col("issue_id") > log.highest_id, F.col("issue_id"))
     ValidationRun(campus.records, run_time, rules_per_commit=2).advance(log)
     for _ in range(2):
@@ -91,10 +93,12 @@ def validation_resume(spark: SparkSession, folder: str, run_time: datetime = RUN
     )
 
 
-def issue_log_rebuild(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def issue_log_rebuild(
+    spark: SparkSession, folder: str, location: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Empty the log and refill it from the current data; return each rule's range of ids."""
     campus = Campus(spark, folder)
-    log = IssueLog.scratch_copy(campus.issue_log)
+    log = IssueLog.starting_from(campus.issue_log, location)
     log.clear()
     issues = ValidationRun(campus.records, run_time).execute(log.location).read()
     return issues.groupBy("rule_name", "severity").agg(
@@ -110,12 +114,14 @@ def revalidate_changes(spark: SparkSession, folder: str) -> DataFrame:
     return finding_changes(campus.records, campus.changes)
 
 
-def full_refresh(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, folder: str, location: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Run the whole process, and return the number of rows in each of its thirteen results."""
-    return refresh(spark, folder, scratch_folder(spark, "refresh"), run_time)
+    return refresh(spark, folder, output_folder(spark, location), run_time)
 
 
-def erp_import_export(spark: SparkSession, folder: str) -> DataFrame:
+def erp_import_export(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Write the curated tables as a planning system's import files; return the control totals."""
-    campus, store = CuratedCampus(spark, folder), scratch_store(spark, "import-files")
+    campus, store = CuratedCampus(spark, folder), output_store(spark, location)
     return export_import_files(store, campus.sections, campus.people, campus.courses)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadaudit.operators.joins import lookup
-from loadaudit.reports.faculty import term_loads
+from loadaudit.reports.loads import term_loads
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadaudit.curation.view import CuratedCampus
 from loadaudit.reports import courses, estimates, faculty, overview, problems
-from loadaudit.sources.scratch import scratch_store
+from loadaudit.sources.scratch import output_store
 from loadaudit.sources.store import Replace
 from loadaudit.validation.flags import flag_all_rules
 
@@ -119,9 +119,9 @@ def mismatch_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return problems.mismatch_matrix(raw.assignments, campus.people, campus.courses, raw.allowlist)
 
 
-def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Distinct people and courses under every dashboard filter, from stored sketches."""
-    campus, store = CuratedCampus(spark, folder), scratch_store(spark, "sketches")
+    campus, store = CuratedCampus(spark, folder), output_store(spark, location)
     store.commit(Replace("reach", estimates.reach_sketches(campus.sections, campus.courses)))
     return estimates.reach_by_filter(store.read("reach"))
 

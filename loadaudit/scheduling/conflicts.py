@@ -9,8 +9,8 @@ from loadaudit.functions.hours import TOTAL_TYPE, exceeds_cap
 from loadaudit.functions.times import has_period
 from loadaudit.operators.joins import lookup
 from loadaudit.operators.periods import label_chains, mark_largest_disjoint_set, peak_level
+from loadaudit.schemas import CAP
 from loadaudit.sources.scratch import checkpoint
-from loadaudit.validation.detectors import CAP
 
 _PERSON = ["faculty_id"]
 

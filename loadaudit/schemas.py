@@ -19,6 +19,9 @@ INTEGER = IntegerType()
 LONG = LongType()
 TIMESTAMP = TimestampNTZType()
 
+# The column of the people table that holds the most hours a person may teach in a week.
+CAP = "max_load_hours_per_week"
+
 
 def columns(**types: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""

@@ -62,9 +62,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def build_session(
-    local_cores: int | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` of this machine, or else where spark-submit points."""
     builder = SparkSession.builder.appName("loadaudit").config(map=SESSION_DEFAULTS)
     if local_cores:

@@ -34,9 +34,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/loadaudit/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_store(spark: SparkSession, purpose: str) -> Store:
-    """An empty store in the shared folder, for a job that was given no output location."""
-    return Store(spark, scratch_folder(spark, purpose))
+def output_folder(spark: SparkSession, location: str | None) -> str:
+    """The location that a job was given, or else an unused path in the shared folder."""
+    return location or scratch_folder(spark, "output")
+
+
+def output_store(spark: SparkSession, location: str | None) -> Store:
+    """The store in ``output_folder``."""
+    return Store(spark, output_folder(spark, location))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from loadaudit.functions.hours import exceeds_cap
 from loadaudit.operators.joins import lookup
 from loadaudit.operators.pairs import overlap_join
-from loadaudit.reports.problems import hours_by_row
+from loadaudit.reports.loads import hours_by_row
+from loadaudit.schemas import CAP
 from loadaudit.sources.campus import Records
 from loadaudit.sources.scratch import staged
 from loadaudit.sources.store import Append, Write
 from loadaudit.streaming.job import AggregateJob, AppendJob, StreamJob
-from loadaudit.validation.detectors import CAP, booked_periods, section_counts
+from loadaudit.validation.detectors import booked_periods, section_counts
 from loadaudit.validation.rules import ROW_RULES, validate
 
 

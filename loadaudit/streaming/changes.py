@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadaudit.curation.changes import AssignmentTable
 from loadaudit.functions.hours import total_hours
-from loadaudit.reports.problems import hours_by_row
+from loadaudit.reports.loads import hours_by_row
 from loadaudit.sources.scratch import staged
 from loadaudit.sources.store import Write
 from loadaudit.streaming.job import RunningTable, StreamJob

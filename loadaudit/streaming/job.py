@@ -48,7 +48,6 @@ class StreamJob(ABC):
         """Take a batch ``every`` interval, such as ``"1 minute"``, or else only what is there now."""
         plan = self.transform(*streams)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        self._batch_schema = plan.schema
         return (
             plan.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.location}/checkpoint")
@@ -62,7 +61,7 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         if "batch_id" not in self.store.notes:
             # Nothing has arrived yet. An empty batch before the first creates the tables.
-            self._store_batch(literal_table(self.store.spark, [], self._batch_schema), -1)
+            self._store_batch(literal_table(self.store.spark, [], self.transform(*streams).schema), -1)
         return self.read()
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:

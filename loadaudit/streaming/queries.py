@@ -11,25 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from loadaudit.curation.dimensions import curate_faculty
 from loadaudit.schemas import ASSIGNMENTS, CHANGES, CLOSURES, INTAKE_LINES, ISSUE_LOG
 from loadaudit.sources.campus import Campus
-from loadaudit.sources.scratch import scratch_folder
-from loadaudit.streaming.assignments import (
-    DoubleBookings,
-    DuplicateSections,
-    RowFindings,
-    TermOverloads,
-)
+from loadaudit.sources.scratch import output_folder
+from loadaudit.streaming.assignments import DoubleBookings, DuplicateSections, RowFindings, TermOverloads
 from loadaudit.streaming.changes import LiveLoads
 from loadaudit.streaming.intake import CheckedIntake
 from loadaudit.streaming.issues import TimelyClosures, WeeklyIssueCounts
 
 
 def _open(spark: SparkSession, folder: str, location: str | None) -> tuple[Campus, str]:
-    return Campus(spark, folder), location or scratch_folder(spark, "stream")
+    return Campus(spark, folder), output_folder(spark, location)
 
 
-def stream_intake_validation(
-    spark: SparkSession, folder: str, location: str | None = None
-) -> DataFrame:
+def stream_intake_validation(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Load and check each assignment file as it arrives; one row of counts per file."""
     campus, location = _open(spark, folder, location)
     job = CheckedIntake(spark, location, campus.faculty, campus.courses)
@@ -50,9 +43,7 @@ def stream_overload(spark: SparkSession, folder: str, location: str | None = Non
     return job.catch_up(campus.stream(ASSIGNMENTS))
 
 
-def stream_duplicate_sections(
-    spark: SparkSession, folder: str, location: str | None = None
-) -> DataFrame:
+def stream_duplicate_sections(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The live list of repeated section ids."""
     campus, location = _open(spark, folder, location)
     return DuplicateSections(spark, location).catch_up(campus.stream(ASSIGNMENTS))
@@ -76,9 +67,7 @@ def stream_issue_counts(spark: SparkSession, folder: str, location: str | None =
     return WeeklyIssueCounts(spark, location).catch_up(campus.stream(ISSUE_LOG))
 
 
-def stream_issue_closures(
-    spark: SparkSession, folder: str, location: str | None = None
-) -> DataFrame:
+def stream_issue_closures(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The close requests made within thirty days of their issue, matched as both arrive."""
     campus, location = _open(spark, folder, location)
     job = TimelyClosures(spark, location)

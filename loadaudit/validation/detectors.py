@@ -16,9 +16,9 @@ from loadaudit.functions.text import cleaned, collated, is_blank, normalized, va
 from loadaudit.functions.times import has_period
 from loadaudit.operators.joins import lookup
 from loadaudit.operators.pairs import keyed_pairs, overlap_join
+from loadaudit.schemas import CAP
 from loadaudit.sources.campus import Records
 
-CAP = "max_load_hours_per_week"
 DEPARTMENTS = ("faculty_department", "course_department")
 
 
@@ -29,9 +29,7 @@ def with_caps(assignments: DataFrame, faculty: DataFrame) -> DataFrame:
     return lookup(assignments.withColumn("_person", person), caps, "_person").drop("_person")
 
 
-def overloaded_totals(
-    assignments: DataFrame, faculty: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
+def overloaded_totals(assignments: DataFrame, faculty: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per person, cap and ``by`` columns, the summed ``hours`` where they are above the cap.
 
     Unreadable hours are skipped and negative ones count. A person recorded twice with one cap has

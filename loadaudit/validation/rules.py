@@ -17,7 +17,7 @@ from loadaudit.frames import in_parallel, literal_table, union_all
 from loadaudit.functions.hours import HOURS_IN_A_WEEK, hours_in_range, parse_hours
 from loadaudit.functions.text import as_column, is_blank, message
 from loadaudit.functions.times import format_minute, has_period
-from loadaudit.schemas import ASSIGNMENTS, TEXT, columns
+from loadaudit.schemas import ASSIGNMENTS, CAP, TEXT, columns
 from loadaudit.sources.campus import Records
 from loadaudit.validation import detectors
 
@@ -68,7 +68,7 @@ def described(rows: DataFrame, row_key: Column | str, details: Column) -> DataFr
 
 def _overload(records: Records) -> DataFrame:
     totals = detectors.overloaded_totals(records.assignments, records.faculty)
-    return described(totals, "faculty_id", message(OVERLOAD_TEXT, "hours", detectors.CAP))
+    return described(totals, "faculty_id", message(OVERLOAD_TEXT, "hours", CAP))
 
 
 def _unassigned(records: Records) -> DataFrame:
@@ -152,9 +152,7 @@ def bad_hours_above(max_hours: int) -> Rule:
     return replace(BAD_HOURS, detect=partial(_bad_hours, max_hours=max_hours))
 
 
-def validate(
-    records: Records, rules: Sequence[Rule] = STANDARD_RULES, keep: Sequence[str] = ()
-) -> DataFrame:
+def validate(records: Records, rules: Sequence[Rule] = STANDARD_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """The findings of any list of rules, a caller's own included, as one plan."""
     if not rules:
         return literal_table(records.assignments.sparkSession, [], FINDINGS)

@@ -99,7 +99,7 @@ def test_misuse_is_refused(spark, campus, tmp_path):
 
 
 def test_closing_twice_changes_nothing_and_shows_in_the_view(spark, campus):
-    log, closed = IssueLog.scratch_copy(campus.issue_log), expected("issue_close", campus.folder)
+    log, closed = IssueLog.starting_from(campus.issue_log), expected("issue_close", campus.folder)
     for _ in range(2):
         log.close(campus.closures)
         assert bag(IssueLog(spark, log.location).read()) == bag(closed)
