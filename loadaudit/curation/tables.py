@@ -1,4 +1,4 @@
-"""The curated tables in a store, each beside a quarantine of the rows that it left out.
+"""The curated tables in a store, with quarantines of the slots and assignments left out.
 
 The functions return writes, so that a caller can replace one table or all four in one commit.
 """
@@ -25,14 +25,17 @@ SECTIONS_QUARANTINE = "quarantined_assignments"
 
 
 def faculty_writes(faculty: DataFrame) -> list[Write]:
+    """One row per person."""
     return [Replace(FACULTY, curate_faculty(faculty))]
 
 
 def course_writes(courses: DataFrame) -> list[Write]:
+    """One row per course."""
     return [Replace(COURSES, curate_courses(courses))]
 
 
 def availability_writes(availability: DataFrame, faculty: DataFrame) -> list[Write]:
+    """The merged slots, and the invalid rows as they were stored, each with its reason."""
     checked = check_slots(availability, faculty)
     invalid = checked.where(F.isnotnull("reason")).select(*schemas.AVAILABILITY.columns, "reason")
     return [Replace(AVAILABILITY, merge_slots(checked)), Replace(AVAILABILITY_QUARANTINE, invalid)]

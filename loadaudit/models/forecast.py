@@ -64,5 +64,7 @@ def _next_total(totals: Sequence[float]) -> float:
     if len(totals) < year or not totals[-year]:
         return sum(totals) / len(totals)
     comparable = [(then, now) for then, now in zip(totals, totals[year:]) if then and now]
-    growth = sum(now for _, now in comparable) / sum(then for then, _ in comparable) if comparable else 1
-    return totals[-year] * growth**_GROWTH_DAMPING
+    if not comparable:
+        return totals[-year]
+    year_before, latest = map(sum, zip(*comparable))
+    return totals[-year] * (latest / year_before) ** _GROWTH_DAMPING

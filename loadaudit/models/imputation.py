@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadaudit.frames import in_parallel
 from loadaudit.functions.hours import hours_in_range, parse_hours
 from loadaudit.functions.text import cleaned, is_among
 from loadaudit.functions.times import meeting_columns
 from loadaudit.operators.joins import lookup
-from loadaudit.sources.scratch import checkpoint
+from loadaudit.sources.scratch import checkpoint, staged
 
 # What tells about a row's hours, the most telling first.
 _CLUES = ("weekly_minutes", "course", "contact_hours_per_week")
@@ -48,10 +51,11 @@ def impute_hours(assignments: DataFrame, courses: DataFrame, held_out_term: str
     )
     # An exact percentile keeps one counter per distinct value, and good hours have 16,800 at most.
     median = F.percentile("hours", 0.5, F.col("count"))
+    trusted = F.when(F.sum("count") >= _MIN_EXAMPLES, median)
+    by_clue = (examples.groupBy(clue).agg(trusted.alias(f"by_{clue}")) for clue in _CLUES)
     wanted = lookup(described.where(~is_example), catalog, "course", "left")
-    for clue in _CLUES:
-        trusted = F.when(F.sum("count") >= _MIN_EXAMPLES, median).alias(f"by_{clue}")
-        wanted = lookup(wanted, examples.groupBy(clue).agg(trusted), clue, "left")
+    for clue, medians in zip(_CLUES, in_parallel(*(partial(staged, table) for table in by_clue))):
+        wanted = lookup(wanted, medians, clue, "left")
     guesses = [*(f"by_{clue}" for clue in _CLUES), examples.agg(median).scalar(), F.lit(_DEFAULT_HOURS)]
     predicted = F.coalesce(*guesses).alias("predicted_hours")
     return wanted.select("section_id", "course_code", "term", "hours", predicted)

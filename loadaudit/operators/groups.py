@@ -44,14 +44,14 @@ def mark_surplus(rows: DataFrame, key: Column, order: Order, name: str) -> DataF
     meet, so no task sees more of a hot key than one partition's share.
     """
     sort_order = _sort_order(order)
-    loses = F.row_number().over(Window.partitionBy("_hash", "_key", "_heat").orderBy(*sort_order)) > 1
+    loses = F.row_number().over(Window.partitionBy("_hash", "_key", "_contest").orderBy(*sort_order)) > 1
     return (
-        rows.withColumns({"_key": key, "_heat": F.spark_partition_id()})
+        rows.withColumns({"_key": key, "_contest": F.spark_partition_id()})
         .withColumn("_hash", F.xxhash64("_key"))
         .withColumn(name, loses)
-        .withColumn("_heat", F.when(F.col(name), F.col("_heat")))
+        .withColumn("_contest", F.when(F.col(name), F.col("_contest")))
         .withColumn(name, F.col(name) | loses)
-        .drop("_hash", "_key", "_heat")
+        .drop("_hash", "_key", "_contest")
     )
 
 

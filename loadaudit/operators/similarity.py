@@ -11,8 +11,10 @@ a long prefix, the same step is applied to what lies inside the gaps.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +28,16 @@ _INTACT_PIECES = 3
 # An edit distance is slow to compute, so a bucket is divided sooner than other groups are.
 _CROWDED_BUCKET = 200
 
-# A gap: its first piece, the piece after its last, and how much longer it is in the probing text.
-Gap = tuple[int, int, int]
+
+class Gap(NamedTuple):
+    """Adjacent pieces that are left out, and how much longer they are in the probing text."""
+
+    first: int
+    after: int
+    growth: int
+
+
+Layout = list[Gap]
 
 
 def similar_texts(
@@ -45,7 +55,7 @@ def similar_texts(
     """
     growths = range(-max_distance if probe_may_be_shorter else 0, max_distance + 1)
     probe_layouts = _gap_layouts(max_distance, growths)
-    index_layouts = [gaps for gaps in probe_layouts if not any(gap[2] for gap in gaps)]
+    index_layouts = [gaps for gaps in probe_layouts if not any(gap.growth for gap in gaps)]
     crowd = min(threshold(indexed.sparkSession, PAIR_ROWS), _CROWDED_BUCKET)
 
     def unfiled(side: DataFrame, name: str) -> DataFrame:
@@ -78,27 +88,28 @@ def _share_bucket(index: DataFrame, probes: DataFrame, keys: Sequence[str]) -> D
     return probes.drop("rest").join(filed, ["bucket", *keys]).drop("bucket")
 
 
-def _gap_layouts(max_distance: int, growths: range) -> list[tuple[Gap, ...]]:
+def _gap_layouts(max_distance: int, growths: range) -> list[Layout]:
     """Every choice of edited pieces, with every way in which the edits can change their lengths."""
     pieces = max_distance + _INTACT_PIECES
     layouts = []
     for edited in combinations(range(pieces), max_distance):
         firsts = [piece for piece in edited if piece - 1 not in edited]
         afters = [piece + 1 for piece in edited if piece + 1 not in edited]
-        unused = ((pieces, pieces, 0),) * (max_distance - len(firsts))
+        # Empty gaps at the end give all layouts the same number of gaps.
+        padding = [Gap(pieces, pieces, 0)] * (max_distance - len(firsts))
         for changes in product(range(-max_distance, max_distance + 1), repeat=len(firsts)):
             if sum(map(abs, changes)) <= max_distance and sum(changes) in growths:
-                layouts.append((*zip(firsts, afters, changes), *unused))
+                layouts.append([*map(Gap, firsts, afters, changes), *padding])
     return layouts
 
 
-def _file_by_gaps(texts: DataFrame, layouts: list[tuple[Gap, ...]]) -> DataFrame:
+def _file_by_gaps(texts: DataFrame, layouts: list[Layout]) -> DataFrame:
     """One row per layout, with ``rest`` cut down to the gaps and all else added to ``bucket``."""
     gap_count = len(layouts[0])
     pieces = gap_count + _INTACT_PIECES
-    literal = ", ".join(f"array{sum(gaps, ())}" for gaps in layouts)
-    layout = F.col("layout")
-    gaps = [[layout[3 * gap + field] for field in range(3)] for gap in range(gap_count)]
+    as_json = json.dumps([[gap._asdict() for gap in layout] for layout in layouts])
+    all_layouts = F.from_json(F.lit(as_json), "array<array<struct<first:int,after:int,growth:int>>>")
+    gaps = [[F.col("layout")[gap][field] for field in Gap._fields] for gap in range(gap_count)]
 
     def cut(piece: Column, moved: Column) -> Column:
         return (F.col("indexed_length") * piece / pieces).cast("int") + moved
@@ -106,6 +117,7 @@ def _file_by_gaps(texts: DataFrame, layouts: list[tuple[Gap, ...]]) -> DataFrame
     def between(start: Column, end: Column) -> Column:
         return F.substring("rest", start + 1, end - start)
 
+    # Walk along the text: what lies between gaps is signature, and each gap moves all that follows.
     signature, inside, possible = [F.col("indexed_length")], [], F.col("indexed_length") >= 0
     position = moved = F.lit(0)
     for first, after, growth in gaps:
@@ -117,7 +129,7 @@ def _file_by_gaps(texts: DataFrame, layouts: list[tuple[Gap, ...]]) -> DataFrame
     signature.append(between(position, F.length("rest")))
 
     return (
-        texts.withColumn("layout", F.explode(F.expr(f"array({literal})")))
+        texts.withColumn("layout", F.explode(all_layouts))
         .withColumn("indexed_length", F.length("rest") - moved)
         .where(possible)
         .withColumns({"bucket": F.xxhash64("bucket", *signature), "rest": F.concat(*inside)})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadaudit.frames import in_parallel, labelled, union_all
 from loadaudit.functions.times import format_time_of_day, has_period, meeting_columns, term_number
 from loadaudit.operators.joins import lookup
-from loadaudit.sources.scratch import checkpoint
+from loadaudit.sources.scratch import checkpoint, staged
 from loadaudit.sources.store import Replace, Store
 
 REJECTS = "rejects"
@@ -140,7 +140,7 @@ def _check(rows: DataFrame, fields: Sequence[Field], accepted: Mapping[str, Data
             dangling = (length > 0) & F.isnull(found)
             faults.append(F.when(dangling, f"{field.name} is not in {field.refers_to}"))
     names = [field.name for field in fields]
-    return checkpoint(records.select(*names, F.coalesce(*faults).alias("reason")))
+    return staged(records.select(*names, F.coalesce(*faults).alias("reason")))
 
 
 def _control_totals(store: Store, layout: Mapping[str, Sequence[Field]]) -> DataFrame:

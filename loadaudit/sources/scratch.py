@@ -53,8 +53,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but through a Parquet table that is removed when Spark exits.
 
-    Loops use this. A checkpoint inherits the size estimate of its plan, which multiplies with
-    every join of every pass, whereas a table tells the optimizer its true size.
+    A checkpoint inherits the size estimate of its plan, which multiplies with every join, whereas a
+    table tells the optimizer its true size. Loops need that. So does a small summary of a large
+    table: Spark can then see that it may be broadcast, and spare the other side its shuffle.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")

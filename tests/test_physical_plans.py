@@ -13,6 +13,7 @@ from loadaudit.operators.pairs import overlap_join
 from loadaudit.operators.periods import count_overlaps
 from loadaudit.session import PAIR_ROWS
 from loadaudit.sources.campus import Campus
+from loadaudit.sources.deliveries import read_lines
 from loadaudit.sources.store import Store
 
 QUERIES = all_queries()
@@ -90,6 +91,13 @@ def test_a_report_on_one_term_skips_the_other_folders(spark, small_campus, tmp_p
     assert re.search(r"PartitionFilters: \[[^]]*FALL_2023", plan)
 
 
+def test_numbering_the_lines_of_a_large_file_does_not_shuffle_them(spark, settings, tmp_path, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    (tmp_path / "courses").mkdir()
+    (tmp_path / "courses" / "1.csv").write_text("a made-up line\n" * 50_000)
+    assert "hashpartitioning" not in plan_of(read_lines(spark, str(tmp_path)))
+
+
 def test_a_lookup_in_a_grouped_table_splits_its_hot_key(spark, like_a_cluster, plan_of):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
     facts = spark.range(60_000, numPartitions=16).select(key, F.md5(F.col("id").cast("string")).alias("text"))
