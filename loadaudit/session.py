@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +63,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one block, those of the settings that the session's owner has not chosen."""
+    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_choices:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_choices:
+            spark.conf.unset(name)
+
+
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` of this machine, or else where spark-submit points."""
     builder = SparkSession.builder.appName("loadaudit").config(map=SESSION_DEFAULTS)

@@ -42,13 +42,17 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Add a file that appears whole or not at all. An existing file is never replaced."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> str:
+        """Add a file that appears whole or not at all, and return its URI. None is ever replaced."""
         draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         target = self._new_path(self._path, name)
         if self.contains(name) or not self._file_system.rename(draft, target):
             raise FileExistsError(target.toString())
+        return self._file_system.makeQualified(target).toUri().toString()

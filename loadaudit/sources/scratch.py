@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadaudit.session import unless_set
 from loadaudit.sources.store import Store
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -75,3 +78,13 @@ def short_lived_staging() -> Iterator[None]:
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
+
+
+def staged_result(job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of many staged steps and stage its result, keeping nothing else on disk.
+
+    Each step's shuffle files go as soon as the step is written, and the steps go at the end.
+    """
+    outside = copy_context()
+    with short_lived_staging(), unless_set(SparkSession.active(), _RELEASE_SHUFFLES):
+        return outside.run(staged, job())
