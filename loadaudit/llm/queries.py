@@ -7,18 +7,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadaudit.llm.decontamination import Decontamination, questions_and_answers
 from loadaudit.llm.language import LanguageProfiles, learn_profiles, with_language
 from loadaudit.llm.mixing import Mixture, repeating_weights
+from loadaudit.llm.near_duplicates import NearDuplicates
+from loadaudit.llm.neighbours import NeighbourSearch
 from loadaudit.llm.rows import text_or_empty
 from loadaudit.llm.secret_ledger import BASE_RULES, SecretLedger
 from loadaudit.llm.sharding import shuffle_into_shards, write_shards
+from loadaudit.llm.surrogates import Surrogates
 from loadaudit.llm.token_counts import with_token_counts
 from loadaudit.llm.url_filter import UrlRule, judge_urls
 from loadaudit.sources.scratch import output_folder, output_store
 
+SURROGATE_SECRET = "spark.loadaudit.surrogateSecret"
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 SHARDS = 16
+QUERY_SPACING = 20
 MIXTURE = Mixture(repeating_weights([5, 2, 1]), volume=1.5, max_copies=2)
 URL_RULES = (
     UrlRule("allow", "org", "/"),
@@ -43,6 +49,10 @@ def training_profiles(docs: DataFrame) -> LanguageProfiles:
     return learn_profiles(docs.where(~is_held_out()))
 
 
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    return questions_and_answers(read_table(spark, folder, "benchmark"))
+
+
 def secret_spans(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Where each document holds credentials, as ``kind:start:end``. ``location`` keeps the ledger.
 
@@ -65,6 +75,16 @@ def secret_spans(spark: SparkSession, folder: str, location: str | None = None)
     )
 
 
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with look-alikes in place of its personal data.
+
+    The key is the setting ``spark.loadaudit.surrogateSecret``. Its default is public and only good
+    for trials, since whoever knows the key can test guesses of the originals.
+    """
+    key = spark.conf.get(SURROGATE_SECRET, "public trial key")
+    return Surrogates(key.encode()).rewrite(_texts(spark, folder))
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows the context window."""
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -97,11 +117,21 @@ def shard_manifest(spark: SparkSession, folder: str, location: str | None = None
     )
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the smallest id among its exact and near copies."""
+    return NearDuplicates().classes(_texts(spark, folder))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule or terms."""
     return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document that holds a benchmark item, once per item. Clean documents have no row."""
+    return Decontamination().leaks(_texts(spark, folder), benchmark_items(spark, folder))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's target."""
     plan = MIXTURE.plan(read_table(spark, folder, "documents"))
@@ -109,5 +139,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return NeighbourSearch(count=20).search(embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), embeddings)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
