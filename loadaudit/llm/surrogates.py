@@ -34,11 +34,9 @@ _ENTITY = ["kind", "value"]
 _CLAIM = ["kind", "surrogate"]
 _NUMBERS = ("card", "national_id", "phone")
 
-# After the first round an entity draws several candidates at once. One that finds its format full
-# gets a longer surrogate, one character more in every further round.
-_DRAWS_PER_ROUND = 16
-_ROUNDS_IN_FORMAT = 3
-_MAX_ROUNDS = 24
+# Most entities keep the one candidate of the first round. The others then draw several at once.
+_DRAWS_PER_ROUND = 64
+_MAX_ROUNDS = 40
 
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]{0,40}+(?:-\p{Lu}[\p{L}\p{M}]{1,40}+)?"
 _WORD_START, _WORD_END = r"(?=\p{Lu})(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -106,22 +104,26 @@ class Surrogates:
         """Give each distinct ``kind`` and ``value`` its ``surrogate``.
 
         Candidates that are real or taken are struck out. If several entities want the same one,
-        the first by value gets it and the others draw again.
+        the first by value gets it and the others draw again. An entity that finds all of its many
+        candidates struck out has run out of its format, and goes on with one character more.
         """
         is_given = F.col("kind") == "given_name"
         swaps = F.create_map(*(F.lit(name) for pair in self._given_surrogates.items() for name in pair))
         assigned = [entities.where(is_given).withColumn("surrogate", swaps[F.col("value")])]
         real = entities.withColumn("surrogate", F.col("value"))
-        waiting = entities.where(~is_given)
+        waiting = entities.where(~is_given).withColumn("growth", F.lit(0))
         for turn in range(_MAX_ROUNDS):
             if waiting.isEmpty():
                 return union_all(assigned)
             drawn = staged(self._candidates(waiting, turn))
             taken = lookup(union_all([real, *assigned]), drawn, _CLAIM, "semi")
-            free = lookup(drawn, taken, _CLAIM, "anti").where(~F.col("surrogate").isin(list(self._given_surrogates)))
-            wishes = first_per_key(free, _ENTITY, ["draw"]).drop("draw")
-            assigned.append(staged(first_per_key(wishes, _CLAIM, ["value"])))
-            waiting = staged(lookup(waiting, assigned[-1], _ENTITY, "anti"))
+            is_free = F.isnull("taken") & ~F.col("surrogate").isin(list(self._given_surrogates))
+            checked = lookup(drawn, taken.select(*_CLAIM, F.lit(True).alias("taken")), _CLAIM, "left")
+            wishes = staged(first_per_key(checked.withColumn("free", is_free), _ENTITY, [F.desc("free"), "draw"]))
+            winners = first_per_key(wishes.where("free"), _CLAIM, ["value"])
+            assigned.append(staged(winners.select(*_ENTITY, "surrogate")))
+            growth = F.col("growth") + (~F.col("free") & F.lit(turn > 0)).cast("int")
+            waiting = staged(lookup(wishes, assigned[-1], _ENTITY, "anti").select(*_ENTITY, growth.alias("growth")))
         raise RuntimeError("The corpus holds more IP addresses than there are unused ones to stand in")
 
     def _edits(self, docs: DataFrame) -> DataFrame:
@@ -158,9 +160,8 @@ class Surrogates:
 
     def _candidates(self, entities: DataFrame, turn: int) -> DataFrame:
         """Each entity with each ``surrogate`` that it draws in this round."""
-        kind, value, seed = F.col("kind"), F.col("value"), F.col("seed")
-        growth = max(turn - _ROUNDS_IN_FORMAT + 1, 0)
-        more_letters, more_digits = F.lit(("na" * growth)[:growth]), F.lit("0" * growth)
+        kind, value, seed, growth = map(F.col, ("kind", "value", "seed", "growth"))
+        more_letters, more_digits = F.rpad(F.lit(""), growth, "na"), F.repeat(F.lit("0"), growth)
         draws = F.sequence(F.lit(1), F.lit(_DRAWS_PER_ROUND if turn else 1))
         domain = F.substring_index(value, "@", -1)
         seeded = entities.withColumn("draw", F.explode(draws)).withColumns(
@@ -178,12 +179,12 @@ class Surrogates:
         digits = _redrawn(F.concat(value, more_digits), seed)
         surrogate = (
             F.when(kind == "email", email)
-            .when(kind == "ip", _redrawn_ip(value, seed, keep_widths=not growth))
+            .when(kind == "ip", _redrawn_ip(value, seed, keep_widths=growth == 0))
             .when(kind == "family_name", F.concat(_redrawn(F.concat(stem, more_letters), seed), ending))
             .when(kind == "card", _card_like(value, digits))
             .otherwise(digits)
         )
-        return seeded.select(*_ENTITY, "draw", surrogate.alias("surrogate"))
+        return seeded.select(*_ENTITY, "growth", "draw", surrogate.alias("surrogate"))
 
 
 def keyed_hash(key: bytes, message: Column) -> Column:
@@ -227,10 +228,10 @@ def _redrawn(text: Column, seed: Column) -> Column:
     return F.array_join(F.transform(_characters(text), redraw), "")
 
 
-def _redrawn_ip(address: Column, seed: Column, keep_widths: bool) -> Column:
+def _redrawn_ip(address: Column, seed: Column, keep_widths: Column) -> Column:
     def redraw(octet: Column, place: Column) -> Column:
-        low = F.element_at(F.lit([0, 10, 100]), F.length(octet)) if keep_widths else F.lit(0)
-        high = F.element_at(F.lit([10, 100, 256]), F.length(octet)) if keep_widths else F.lit(256)
+        low = F.when(keep_widths, F.element_at(F.lit([0, 10, 100]), F.length(octet))).otherwise(0)
+        high = F.when(keep_widths, F.element_at(F.lit([10, 100, 256]), F.length(octet))).otherwise(256)
         return (low + F.pmod(F.xxhash64(seed, place), high - low)).cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), redraw), ".")
