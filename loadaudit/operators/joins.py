@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from loadaudit.session import PAIR_ROWS, SORT_ROWS, shuffle_partitions, threshold
-from loadaudit.sources.scratch import staged
+from loadaudit.frames import in_parallel, union_all
+from loadaudit.operators.groups import find_hot_keys
+from loadaudit.session import FAN_OUT_ROWS, PAIR_ROWS, SORT_ROWS, shuffle_partitions, threshold
+from loadaudit.sources.scratch import checkpoint, staged
+
+# Tiles are much smaller than a task could manage, so that they spread evenly when hashed to tasks.
+_BANDS_PER_TASK = 8
 
 
 def lookup(
@@ -46,10 +53,10 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
     Each key's rows are cut into bands on either side, and every two bands meet in a tile of their
     own. Tasks are thus balanced by the pairs they produce, which adaptive execution, looking at
-    input sizes only, cannot do.
+    input sizes only, cannot do. Equal rows share a band, so use ``count_copies`` if they are many.
     """
     spark = left.sparkSession
-    bands = F.ceil(F.count("*") / threshold(spark, PAIR_ROWS))
+    bands = F.ceil(F.count("*") / math.ceil(threshold(spark, PAIR_ROWS) / _BANDS_PER_TASK))
     left_bands = left.groupBy(*keys).agg(bands.alias("_left_bands"))
     right_bands = right.groupBy(*keys).agg(bands.alias("_right_bands"))
     grid = staged(lookup(left_bands, right_bands, keys))
@@ -69,6 +76,38 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left_tiles.join(right_tiles.hint("merge"), tile).drop("_left_band", "_right_band")
 
 
+def multiplying_join(rows: DataFrame, *others: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+    """Inner joins to one table after another, each on its keys, where every side may repeat a key.
+
+    A ``lookup`` serves the rows that find only a few partners, since a task's output then follows
+    its input. The others are joined in tiles, with copies counted first and multiplied back last.
+    """
+    spark = rows.sparkSession
+    few = threshold(spark, FAN_OUT_ROWS)
+    crowded = []
+    for hot_keys in in_parallel(*(partial(find_hot_keys, other, keys, few) for other, keys in others)):
+        if hot_keys:
+            rows, hot = hot_keys.split(rows)
+            crowded.append(hot)
+    for other, keys in others:
+        rows = lookup(rows, other, keys)
+    if not crowded:
+        return rows
+
+    product = count_copies(union_all(crowded), "_times")
+    for other, keys in others:
+        partners = count_copies(lookup(other, product, keys, "semi"), "_copies")
+        tiles = tiled_join(product, partners, keys)
+        product = checkpoint(tiles.withColumn("_times", F.expr("_times * _copies")).drop("_copies"))
+    spread = product.repartition(shuffle_partitions(spark), *rows.columns)
+    return rows.unionByName(repeat_rows(spread, F.col("_times"), "_copy").drop("_times", "_copy"))
+
+
+def count_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Each distinct row with the number of its copies, computed now."""
+    return checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias(name)))
+
+
 def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
     """Each row ``times`` times, with the ``number`` of each copy from 1.
 

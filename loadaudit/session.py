@@ -40,6 +40,7 @@ _LOCAL_DEFAULTS = {
 
 SORT_ROWS = "spark.loadaudit.sortRows"
 PAIR_ROWS = "spark.loadaudit.pairRows"
+FAN_OUT_ROWS = "spark.loadaudit.fanOutRows"
 BROADCAST_ROWS = "spark.loadaudit.broadcastRows"
 
 # These thresholds choose between plans that give the same result; none of them limits a result.
@@ -48,6 +49,8 @@ THRESHOLDS = {
     SORT_ROWS: 10_000,
     # Rows of one key that a single task may compare two by two. Larger groups are tiled.
     PAIR_ROWS: 2_000,
+    # Partners that a row may find in a plain join. Keys with more are tiled.
+    FAN_OUT_ROWS: 16,
     # Entries of a short list, such as the hot keys, that may be sent to every executor.
     BROADCAST_ROWS: 100_000,
 }
