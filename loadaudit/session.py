@@ -7,6 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Late rows always count, so stream state never expires and has to live on disk.
+STREAM_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -19,11 +27,7 @@ SESSION_DEFAULTS = {
     # Above 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Late rows always count, so stream state never expires and has to live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STREAM_STATE_DEFAULTS,
     # Loops and streams run the same stages again and again, which can then share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -29,6 +29,11 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._file_system.exists(self._new_path(self._path, name))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern."""
+        found = self._file_system.globStatus(self._new_path(self._path, pattern))
+        return [status.getPath().getName() for status in found or []]
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the match of a glob pattern that sorts last, or None if there is none."""
         matches = self._file_system.globStatus(self._new_path(self._path, pattern))

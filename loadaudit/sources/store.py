@@ -7,19 +7,20 @@ published last, says which folders make up each table::
     <location>/<table>/<version>-<suffix>/   Parquet or CSV files, written by Spark
     <location>/manifests/<version>.json      the tables' folders and the job's notes
 
-A job that stops early leaves only folders that no manifest names. Nothing is ever deleted. A
-store has one writer at a time.
+A job that stops early leaves only folders that no manifest names. Nothing is ever deleted, but
+``superseded`` lists what may go. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,13 +29,23 @@ from loadaudit.functions.text import folder_label
 from loadaudit.sources.csv_files import export_csv, read_export
 from loadaudit.sources.files import Folder
 
+_SPLIT = "split"
+# The end of a file's path: its part of a table, with the folder of its split if it has one.
+_PART_OF_FILE = rf"(\d{{10}}-[0-9a-f]{{8}}(?:/{_SPLIT}=-?\d+)?)/[^/]+$"
+
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a Parquet table, creating it if it is missing."""
+    """Add rows to a Parquet table, creating it if it is missing.
+
+    Each value of the integer ``split_by`` gets a folder of its own, which can later be read or
+    rewritten alone. Those of the table's ``paths`` that are ``in_place_of`` leave the table.
+    """
 
     table: str
     rows: DataFrame
+    split_by: Column | None = None
+    in_place_of: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -99,19 +110,53 @@ class Store:
         parts = self._entries[table].parts if table in self else []
         return [f"{self.location}/{part}" for part in parts]
 
-    def read(self, table: str, only: list[str] | None = None) -> DataFrame:
+    def splits(self, table: str) -> dict[int, list[str]]:
+        """The ``paths`` of a table that was always appended to with ``split_by``, by that value."""
+        folders: dict[int, list[str]] = {}
+        for path in self.paths(table):
+            name, _, value = path.rpartition("/")[2].partition("=")
+            if name != _SPLIT:
+                raise ValueError(f"{path} was not written in splits")
+            folders.setdefault(int(value), []).append(path)
+        return folders
+
+    def superseded(self) -> list[str]:
+        """The folders that no table uses now. They can be expired while no job is running."""
+        unused = []
+        for table in self.tables:
+            current = set(self.paths(table))
+            partly_used = {path.rpartition("/")[0] for path in current}
+            waiting = [f"{self.location}/{table}"]
+            for folder in waiting:
+                for name in Folder(self.spark, folder).matches("[^_.]*"):
+                    if (path := f"{folder}/{name}") not in current:
+                        (waiting if path in partly_used else unused).append(path)
+        return unused
+
+    def read_folders(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the ``paths`` of a table that can be appended to."""
+        schema = self._entries[table].schema
+        if not paths:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_with_folder(self, table: str) -> DataFrame:
+        """The rows of a table that can be appended to, each with its ``folder`` among the ``paths``."""
+        file = F.col("_metadata.file_path") if self.paths(table) else F.lit("")
+        folder = F.concat(F.lit(f"{self.location}/{table}/"), F.regexp_extract(file, _PART_OF_FILE, 1))
+        return self.read(table).withColumn("folder", folder)
+
+    def read(self, table: str, only: Sequence[Column | str] | None = None) -> DataFrame:
         """The table's rows. Of a Parquet table in folders, ``only`` picks the values to read."""
         if table not in self:
             raise KeyError(f"There is no table {table!r} in {self.location}")
         entry, paths = self._entries[table], self.paths(table)
         if only is not None and (entry.as_csv or not entry.folders_by):
             raise ValueError(f"{table!r} is not a Parquet table in folders")
-        if not paths:
-            return literal_table(self.spark, [], entry.schema)
-        if entry.as_csv:
+        if paths and entry.as_csv:
             return read_export(self.spark, paths, entry.schema)
-        if not entry.folders_by:
-            return self.spark.read.schema(entry.schema).parquet(*paths)
+        if not paths or not entry.folders_by:
+            return self.read_folders(table, paths)
         label = f"{entry.folders_by}_folder"
         rows = self.spark.read.schema(entry.schema.add(label, "string")).parquet(*paths)
         if only is not None:
@@ -135,17 +180,26 @@ class Store:
             return _Entry(write.schema.jsonValue(), [])
         if isinstance(write, Replace):
             return self._replace(write)
-        if write.table in self:
-            return self._append(write)
-        return self._replace(Replace(write.table, write.rows))
+        return self._append(write)
 
     def _append(self, write: Append) -> _Entry:
-        entry, part = self._entries[write.table], self._new_part(write.table)
+        entry = self._entries.get(write.table) or _Entry(write.rows.schema.jsonValue(), [])
         if entry.as_csv or entry.folders_by:
             raise ValueError(f"{write.table!r} can only be replaced")
+        leaving = set(write.in_place_of)
+        if not leaving.issubset(self.paths(write.table)):
+            raise ValueError(f"Only folders of {write.table!r} can leave it")
+        part = self._new_part(write.table)
+        path = f"{self.location}/{part}"
         rows = write.rows.select(*entry.schema.fieldNames()).to(entry.schema)
-        rows.write.parquet(f"{self.location}/{part}")
-        return replace(entry, parts=[*entry.parts, part])
+        if write.split_by is None:
+            rows.write.parquet(path)
+            added = [part]
+        else:
+            _write_in_folders(rows, _SPLIT, write.split_by, path)
+            added = [f"{part}/{name}" for name in Folder(self.spark, path).matches(f"{_SPLIT}=*")]
+        staying = [old for old in entry.parts if f"{self.location}/{old}" not in leaving]
+        return replace(entry, parts=[*staying, *added])
 
     def _replace(self, write: Replace) -> _Entry:
         part = self._new_part(write.table)
@@ -153,9 +207,7 @@ class Store:
         if write.as_csv:
             export_csv(write.rows, path, write.folders_by)
         elif write.folders_by:
-            label = f"{write.folders_by}_folder"
-            labelled = write.rows.withColumn(label, folder_label(write.folders_by))
-            labelled.write.partitionBy(label).parquet(path)
+            _write_in_folders(write.rows, f"{write.folders_by}_folder", folder_label(write.folders_by), path)
         else:
             write.rows.write.parquet(path)
         return _Entry(write.rows.schema.jsonValue(), [part], write.folders_by, write.as_csv)
@@ -163,3 +215,8 @@ class Store:
     def _new_part(self, table: str) -> str:
         """The suffix keeps a second attempt apart from what a stopped one left behind."""
         return f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def _write_in_folders(rows: DataFrame, name: str, value: Column, path: str) -> None:
+    """Without the rebalance, every task would write a small file into every folder."""
+    rows.withColumn(name, value).hint("rebalance", name).write.partitionBy(name).parquet(path)
