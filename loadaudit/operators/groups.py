@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadaudit.frames import literal_table
-from loadaudit.session import BROADCAST_ROWS, threshold
+from loadaudit.session import BROADCAST_ROWS, SORT_ROWS, threshold
 from loadaudit.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -40,19 +40,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 def mark_surplus(rows: DataFrame, key: Column, order: Order, name: str) -> DataFrame:
     """Keep all rows, adding a flag that is false for exactly one per key: the first in ``order``.
 
-    A key's rows first compete with those from the same input partition, and only the winners
-    meet, so no task sees more of a hot key than one partition's share.
+    Ordinary keys are shuffled once. A hot key's rows first compete with those from the same input
+    partition, and only the winners meet, so no task sees more than one partition's share of it.
     """
     sort_order = _sort_order(order)
-    loses = F.row_number().over(Window.partitionBy("_hash", "_key", "_contest").orderBy(*sort_order)) > 1
-    return (
-        rows.withColumns({"_key": key, "_contest": F.spark_partition_id()})
-        .withColumn("_hash", F.xxhash64("_key"))
-        .withColumn(name, loses)
+
+    def loses(*contest: str) -> Column:
+        return F.row_number().over(Window.partitionBy("_hash", "_key", *contest).orderBy(*sort_order)) > 1
+
+    keyed = rows.withColumn("_key", key).withColumn("_hash", F.xxhash64("_key"))
+    hot_keys = find_hot_keys(keyed, ["_key"], threshold(rows.sparkSession, SORT_ROWS))
+    if hot_keys is None:
+        return keyed.select(*rows.columns, loses().alias(name))
+    ordinary, hot = hot_keys.split(keyed.withColumn("_contest", F.spark_partition_id()))
+    in_two_stages = (
+        hot.withColumn(name, loses("_contest"))
         .withColumn("_contest", F.when(F.col(name), F.col("_contest")))
-        .withColumn(name, F.col(name) | loses)
-        .drop("_hash", "_key", "_contest")
+        .withColumn(name, F.col(name) | loses("_contest"))
     )
+    return ordinary.withColumn(name, loses()).unionByName(in_two_stages).select(*rows.columns, name)
 
 
 @dataclass(frozen=True)

@@ -6,19 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadaudit.frames import literal_table
+from loadaudit.operators.joins import lookup
+from loadaudit.operators.ordered import SUM, OrderedGroups
 from loadaudit.schemas import INTEGER, LONG, columns
+from loadaudit.session import BROADCAST_ROWS, threshold
 from loadaudit.sources.scratch import checkpoint
 
+_BLOCK = ["_rank", "_partition"]
 _SHIFTS = columns(_rank=INTEGER, _partition=INTEGER, _shift=LONG)
 
 
 def number_rows(rows: DataFrame, name: str, first: int, rank: Column) -> tuple[DataFrame, int]:
     """Number the rows from ``first`` without gaps; return them and how many there are.
 
-    Rows of a lower ``rank``, an integer with few values and no nulls, get lower numbers. Nothing
-    is shuffled: rows are numbered where they lie and then shifted. The checkpoint fixes their
-    places, so a retried task gives the same numbers. Only one count per partition and rank is
-    collected and broadcast.
+    Rows of a lower ``rank``, an integer without nulls, get lower numbers. Rows are numbered where
+    they lie, and each block of one partition and rank is then shifted. The checkpoint fixes their
+    places, so a retried task gives the same numbers. If the blocks are few enough to broadcast,
+    nothing is shuffled.
     """
     placed = checkpoint(
         rows.withColumn("_rank", rank.cast("int"))
@@ -26,13 +30,19 @@ def number_rows(rows: DataFrame, name: str, first: int, rank: Column) -> tuple[D
         .withColumn("_partition", F.spark_partition_id())
         .withColumn("_place", F.monotonically_increasing_id())
     )
-    blocks = placed.groupBy("_rank", "_partition").agg(F.min("_place"), F.count("*")).collect()
-    shifts, following = [], first
-    for block_rank, partition, first_place, size in sorted(blocks):
-        shifts.append((block_rank, partition, following - first_place))
-        following += size
-    shift_table = F.broadcast(literal_table(rows.sparkSession, shifts, _SHIFTS))
-    numbered = placed.join(shift_table, ["_rank", "_partition"]).select(
-        (F.col("_place") + F.col("_shift")).alias(name), *rows.columns
-    )
-    return numbered, following - first
+    blocks = placed.groupBy(*_BLOCK).agg(F.min("_place").alias("first_place"), F.count("*").alias("size"))
+    most = threshold(rows.sparkSession, BROADCAST_ROWS)
+    listed = blocks.orderBy(*_BLOCK).limit(most + 1).collect()
+    if len(listed) <= most:
+        entries, count = [], 0
+        for block_rank, partition, first_place, size in listed:
+            entries.append((block_rank, partition, first + count - first_place))
+            count += size
+        shifts = F.broadcast(literal_table(rows.sparkSession, entries, _SHIFTS))
+    else:
+        line = OrderedGroups.of(checkpoint(blocks.withColumn("line", F.lit(0))), ["line"], _BLOCK)
+        shift = first + F.col("end") - F.col("size") - F.col("first_place")
+        shifts = line.through("end", SUM, "size").rows().select(*_BLOCK, shift.alias("_shift"))
+        count = placed.count()
+    number = (F.col("_place") + F.col("_shift")).alias(name)
+    return lookup(placed, shifts, _BLOCK).select(number, *rows.columns), count

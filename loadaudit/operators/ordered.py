@@ -70,11 +70,16 @@ class OrderedGroups:
         """Add the fold of ``value`` over the group's later rows; null if there are none."""
         return self._running(name, fold, value, F.desc, -1)
 
-    def rows(self) -> DataFrame:
-        """All rows, with the columns added so far."""
+    def rows(self, facts: DataFrame | None = None) -> DataFrame:
+        """All rows, with the columns added so far and those of ``facts``, at most one row per key.
+
+        Ordinary groups take their facts while they are together anyway, at no further shuffle.
+        """
+        ordinary = self.ordinary if facts is None else self.ordinary.join(facts, list(self.keys), "left")
         if self.sliced is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.sliced.drop("_slice"))
+            return ordinary
+        sliced = self.sliced if facts is None else lookup(self.sliced, facts, self.keys, "left")
+        return ordinary.unionByName(sliced.drop("_slice"))
 
     def _running(
         self,

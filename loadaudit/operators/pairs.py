@@ -1,7 +1,8 @@
 """Pairs of rows that share a key, optionally only those whose periods overlap.
 
 A pair has the keys, then the other columns of its left row as ``a_<name>`` and those of its
-right row as ``b_<name>``. Repeated rows repeat their pairs.
+right row as ``b_<name>``. Repeated rows repeat their pairs. Rows that agree in the column named
+``apart`` make no pair, and a mass of them is not even compared.
 """
 
 from __future__ import annotations
@@ -13,30 +14,35 @@ from pyspark.sql import functions as F
 
 from loadaudit.functions.times import epoch_micros
 from loadaudit.operators.groups import find_hot_keys
-from loadaudit.operators.joins import lookup, repeat_rows, tiled_join
+from loadaudit.operators.joins import count_copies, lookup, repeat_rows, tiled_join
+from loadaudit.operators.numbering import number_rows
 from loadaudit.session import PAIR_ROWS, threshold
-from loadaudit.sources.scratch import checkpoint
+from loadaudit.sources.scratch import staged
 
 OVERLAP = "a_start < b_end AND b_start < a_end"
 
 HotJoin = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
-def keyed_pairs(rows: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+def keyed_pairs(
+    rows: DataFrame, keys: Sequence[str], condition: Column, apart: str | None = None
+) -> DataFrame:
     """Every two rows of one key that meet ``condition``.
 
     The work grows with the square of a key's rows, so this is for results that do too.
     """
-    return _pair_up(rows, rows, keys, condition, tiled_join)
+    return _pair_up(rows, rows, keys, condition, apart, tiled_join)
 
 
-def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+def overlap_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, apart: str | None = None
+) -> DataFrame:
     """The pairs that meet ``condition`` and in which each period starts before the other ends.
 
     Both sides need ``start`` before ``end``, as dates or timestamps. The periods of a busy key
     are compared only with those near them in time.
     """
-    return _pair_up(left, right, keys, F.expr(OVERLAP) & condition, _join_on_time_cells)
+    return _pair_up(left, right, keys, F.expr(OVERLAP) & condition, apart, _join_on_time_cells)
 
 
 def pairs_of_small_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,8 +56,15 @@ def _as_side(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
 
 
 def _pair_up(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, hot_join: HotJoin
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    condition: Column,
+    apart: str | None,
+    hot_join: HotJoin,
 ) -> DataFrame:
+    if apart:
+        condition &= F.col(f"a_{apart}") != F.col(f"b_{apart}")
     hot_keys = find_hot_keys(right, keys, threshold(right.sparkSession, PAIR_ROWS))
     if hot_keys is None:
         return pairs_of_small_groups(left, right, keys).where(condition)
@@ -60,15 +73,38 @@ def _pair_up(
     ordinary_right, hot_right = hot_keys.split(right)
     ordinary_pairs = pairs_of_small_groups(ordinary_left, ordinary_right, keys).where(condition)
     # Copies of a row are compared once, and multiplied back only if they have a partner.
-    b = _count_copies(hot_right)
-    a = b if left is right else _count_copies(hot_left)
-    distinct_pairs = hot_join(_as_side(a, keys, "a"), _as_side(b, keys, "b"), keys).where(condition)
+    b = count_copies(hot_right, "_copies")
+    a = b if left is right else count_copies(hot_left, "_copies")
+    a, b, meeting = _keep_apart(a, b, keys, apart) if apart else (a, b, [])
+    on = [*keys, *meeting]
+    distinct_pairs = hot_join(_as_side(a, on, "a"), _as_side(b, on, "b"), on).where(condition).drop(*meeting)
     hot_pairs = repeat_rows(distinct_pairs, F.col("a__copies") * F.col("b__copies"), "_copy")
     return ordinary_pairs.unionByName(hot_pairs.drop("a__copies", "b__copies", "_copy"))
 
 
-def _count_copies(rows: DataFrame) -> DataFrame:
-    return checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+def _keep_apart(
+    a: DataFrame, b: DataFrame, keys: Sequence[str], apart: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with further join keys, on which a very common ``apart`` value never meets itself.
+
+    Such values are numbered from 1, and all others are 0. Two different numbers meet once: at the
+    highest bit in which they differ. The zeros meet each other at a bit that no number has.
+    """
+    value = [*keys, apart]
+    common = b.groupBy(*value).count().where(F.col("count") > threshold(b.sparkSession, PAIR_ROWS))
+    numbers, count = number_rows(common.select(*value), "_number", 1, F.lit(0))
+    if not count:
+        return a, b, []
+    bit, number, spare_bit = F.col("_bit"), F.coalesce("_number", F.lit(0)), count.bit_length()
+    own_branch = F.call_function("shiftright", number, bit)
+
+    def with_branch(rows: DataFrame, branch: Column) -> DataFrame:
+        bits = F.sequence(F.lit(0), F.when(number == 0, spare_bit).otherwise(spare_bit - 1))
+        at_each_bit = lookup(rows, numbers, value, "left").withColumn("_bit", F.explode(bits))
+        return staged(at_each_bit.withColumn("_branch", branch).drop("_number"))
+
+    other_branch = own_branch.bitwiseXOR((bit < spare_bit).cast("long"))
+    return with_branch(a, own_branch), with_branch(b, other_branch), ["_bit", "_branch"]
 
 
 def _join_on_time_cells(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
