@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -144,4 +145,17 @@ CHANGES = Table(
 
 INTAKE_LINES = Table("intake_lines", columns(file_name=TEXT, line_no=LONG, line=TEXT))
 
-TABLES = (*ENTITIES, ALLOWLIST, ISSUE_LOG, CLOSURES, CHANGES, INTAKE_LINES)
+IMPORT_FIELDS = Table(
+    "erp_import_fields",
+    columns(
+        field_id=LONG,
+        file_name=TEXT,
+        field_name=TEXT,
+        source_column=TEXT,
+        required=BooleanType(),
+        max_length=INTEGER,
+        refers_to=TEXT,
+    ),
+)
+
+TABLES = (*ENTITIES, ALLOWLIST, ISSUE_LOG, CLOSURES, CHANGES, INTAKE_LINES, IMPORT_FIELDS)

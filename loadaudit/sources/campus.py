@@ -13,11 +13,15 @@ from loadaudit.sources.files import Folder, arriving_files
 
 
 class Records(NamedTuple):
-    """The three tables that validation and curation work on."""
+    """The three tables that validation and curation work on.
+
+    Teaching between two departments on the ``allowlist``, if there is one, is no mismatch.
+    """
 
     assignments: DataFrame
     faculty: DataFrame
     courses: DataFrame
+    allowlist: DataFrame | None = None
 
 
 class Campus:
@@ -108,3 +112,7 @@ class Campus:
     @property
     def records(self) -> Records:
         return Records(self.assignments, self.faculty, self.courses)
+
+    @property
+    def records_with_allowlist(self) -> Records:
+        return self.records._replace(allowlist=self.allowlist)

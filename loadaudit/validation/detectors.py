@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadaudit.functions.hours import TOTAL_TYPE, exceeds_cap, parse_hours
 from loadaudit.functions.text import cleaned, collated, is_blank, normalized, values_differ
 from loadaudit.functions.times import has_period
-from loadaudit.operators.joins import lookup
+from loadaudit.operators.joins import lookup, multiplying_join
 from loadaudit.operators.pairs import keyed_pairs, overlap_join
 from loadaudit.schemas import CAP
 from loadaudit.sources.campus import Records
@@ -26,7 +26,7 @@ def with_caps(assignments: DataFrame, faculty: DataFrame) -> DataFrame:
     """Each assignment once per record of its person, with that record's weekly cap."""
     person = collated("faculty_id")
     caps = faculty.select(person.alias("_person"), CAP)
-    return lookup(assignments.withColumn("_person", person), caps, "_person").drop("_person")
+    return multiplying_join(assignments.withColumn("_person", person), (caps, ["_person"])).drop("_person")
 
 
 def overloaded_totals(assignments: DataFrame, faculty: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -61,12 +61,8 @@ def with_departments(records: Records, match_as: Callable[[str], Column] = norma
     person, course = match_as("faculty_id").alias("_person"), match_as("course_code").alias("_course")
     people = records.faculty.select(person, F.col("department").alias("faculty_department"))
     courses = records.courses.select(course, F.col("department").alias("course_department"))
-    return (
-        records.assignments.select("*", person, course)
-        .transform(lookup, people, "_person")
-        .transform(lookup, courses, "_course")
-        .drop("_person", "_course")
-    )
+    keyed = records.assignments.select("*", person, course)
+    return multiplying_join(keyed, (people, ["_person"]), (courses, ["_course"])).drop("_person", "_course")
 
 
 def mismatches_as_typed(records: Records, match_as: Callable[[str], Column] = normalized) -> DataFrame:
@@ -74,12 +70,12 @@ def mismatches_as_typed(records: Records, match_as: Callable[[str], Column] = no
     return with_departments(records, match_as).where(values_differ(*DEPARTMENTS))
 
 
-def mismatches(records: Records, allowlist: DataFrame | None = None) -> DataFrame:
-    """Department mismatches with the departments normalized, less the pairs on ``allowlist``."""
+def mismatches(records: Records) -> DataFrame:
+    """Department mismatches with the departments normalized, less the pairs on the allow-list."""
     found = mismatches_as_typed(records).withColumns({name: normalized(name) for name in DEPARTMENTS})
-    if allowlist is None:
+    if records.allowlist is None:
         return found
-    return lookup(found, allowed_pairs(allowlist), DEPARTMENTS, "anti")
+    return lookup(found, allowed_pairs(records.allowlist), DEPARTMENTS, "anti")
 
 
 def allowed_pairs(allowlist: DataFrame) -> DataFrame:
@@ -123,7 +119,7 @@ def booked_periods(assignments: DataFrame) -> DataFrame:
 def section_pairs(assignments: DataFrame) -> DataFrame:
     """Every two sections of one person, once. The result grows with the square of a load."""
     in_order = F.col("a_id") < F.col("b_id")
-    return _as_stored(keyed_pairs(booked_periods(assignments), ["person"], in_order))
+    return _as_stored(keyed_pairs(booked_periods(assignments), ["person"], in_order, apart="id"))
 
 
 def overlapping_pairs(assignments: DataFrame) -> DataFrame:
@@ -132,7 +128,7 @@ def overlapping_pairs(assignments: DataFrame) -> DataFrame:
     Back-to-back sections do not overlap, and neither do two rows of one section.
     """
     periods = booked_periods(assignments)
-    pairs = overlap_join(periods, periods, ["person"], F.col("a_id") < F.col("b_id"))
+    pairs = overlap_join(periods, periods, ["person"], F.col("a_id") < F.col("b_id"), apart="id")
     return _as_stored(pairs).withColumns(
         {"overlap_start": F.greatest("a_start", "b_start"), "overlap_end": F.least("a_end", "b_end")}
     )

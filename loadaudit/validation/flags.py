@@ -30,6 +30,13 @@ ROW_FLAGS = tuple(flag for flag, rule in FLAGS.items() if rule in rules.ROW_RULE
 # Of a section's rows, the first in this order counts. It depends on the values alone.
 ROW_ORDER = (*ASSIGNMENTS.columns[1:], "section_id")
 
+_ANY_PAIR_DIFFERS = "_home.low != _host.high OR _home.high != _host.low"
+_ANY_PAIR_IS_FORBIDDEN = """
+    exists(_home, home -> exists(_host, host ->
+        home.name != host.name AND NOT array_contains(home.admitted_to, host.name)
+    ))
+"""
+
 
 def is_clean(flags: Iterable[str]) -> Column:
     """Whether none of the flags is set.
@@ -45,62 +52,80 @@ def flag_row_rules(records: Records) -> DataFrame:
     A person or course recorded several times mismatches if any of the records does.
     """
     person, course = normalized("faculty_id").alias("_person"), normalized("course_code").alias("_course")
-    # All of a key's departments are equal exactly if the lowest and the highest are.
-    department = cleaned("department")
-    span = F.struct(F.min(department).alias("low"), F.max(department).alias("high"))
-    people = records.faculty.groupBy(person).agg(span.alias("_home"))
-    courses = records.courses.groupBy(course).agg(span.alias("_host"))
-    mismatch = F.expr("coalesce(_home.low != _host.high OR _home.high != _host.low, false)")
+    if records.allowlist is None:
+        people, courses = _department_span(records.faculty, person), _department_span(records.courses, course)
+        mismatch = _ANY_PAIR_DIFFERS
+    else:
+        listed = _listed_departments(records.allowlist)
+        people = _deciding_departments(records.faculty, person, listed)
+        courses = _deciding_departments(records.courses, course, listed)
+        mismatch = _ANY_PAIR_IS_FORBIDDEN
     return (
         records.assignments.select("*", person, course, parse_hours().alias("hours"))
-        .transform(lookup, people, "_person", "left")
-        .transform(lookup, courses, "_course", "left")
+        .transform(lookup, people.toDF("_person", "_home"), "_person", "left")
+        .transform(lookup, courses.toDF("_course", "_host"), "_course", "left")
         .select(
             *records.assignments.columns,
             "hours",
             (is_blank("faculty_id") | F.isnull("_home")).alias("unassigned"),
-            mismatch.alias("department_mismatch"),
+            F.coalesce(F.expr(mismatch), F.lit(False)).alias("department_mismatch"),
             (~hours_in_range("hours")).alias("bad_hours"),
         )
     )
 
 
+def _department_span(table: DataFrame, key: Column) -> DataFrame:
+    """Each key's lowest and highest department. All of them are equal exactly if these are."""
+    department = cleaned("department")
+    return table.groupBy(key).agg(F.struct(F.min(department).alias("low"), F.max(department).alias("high")))
+
+
+def _listed_departments(allowlist: DataFrame) -> DataFrame:
+    """Each ``name`` on either side of the allow-list, with the departments it is ``admitted_to``."""
+    pairs = detectors.allowed_pairs(allowlist).toDF("name", "host")
+    both_sides = pairs.unionByName(pairs.select(F.col("host").alias("name")), allowMissingColumns=True)
+    return both_sides.groupBy("name").agg(F.sort_array(F.collect_list("host")).alias("admitted_to"))
+
+
+def _deciding_departments(table: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
+    """Each key's listed departments and the span of its others, so the allow-list bounds their number."""
+    named = lookup(table.select(key, cleaned("department")).toDF("key", "name"), listed, "name", "left")
+    department = F.struct("name", F.coalesce("admitted_to", F.array()).alias("admitted_to"))
+    unlisted = F.when(F.isnull("admitted_to") & F.isnotnull("name"), department)
+    span = F.array_compact(F.array(F.min(unlisted), F.max(unlisted)))
+    on_list = F.collect_set(F.when(F.isnotnull("admitted_to"), department))
+    return named.groupBy("key").agg(F.concat(on_list, span))
+
+
 def flag_duplicates(assignments: DataFrame) -> DataFrame:
     """Add ``duplicate_section`` for all but a section's first row. Blank ids form one section."""
     return mark_surplus(assignments, cleaned("section_id"), ROW_ORDER, "duplicate_section")
 
 
-def flag_overlaps(assignments: DataFrame) -> DataFrame:
-    """Add ``time_overlap`` for the rows on either side of an overlapping pair."""
+def _flag_loads(records: Records) -> DataFrame:
+    """Add ``overload``, and ``time_overlap`` for the rows on either side of an overlapping pair."""
+    rows = records.assignments
+    overloaded = (
+        detectors.overloaded_totals(rows, records.faculty)
+        .select(F.col("faculty_id").alias("person"), F.lit(True).alias("overload"))
+        .distinct()
+    )
+    keyed = rows.withColumn("person", collated("faculty_id"))
     comparable = detectors.has_person_and_period() & F.isnotnull("section_id")
-    periods = assignments.where(comparable).withColumns(
-        {
-            "person": collated("faculty_id"),
-            "id": collated("section_id"),
-            "start": F.col("start_date"),
-            "end": F.col("end_date"),
-        }
+    periods = keyed.where(comparable).withColumns(
+        {"id": collated("section_id"), "start": F.col("start_date"), "end": F.col("end_date")}
     )
-    marked = mark_overlaps(periods, ["person"], "time_overlap")
-    others = assignments.where(~comparable).withColumn("time_overlap", F.lit(False))
-    return marked.select(*others.columns).unionByName(others)
+    marked = mark_overlaps(periods, ["person"], "time_overlap", overloaded)
+    others = lookup(keyed.where(~comparable), overloaded, "person", "left")
+    flags = ["overload", "time_overlap"]
+    flagged = marked.unionByName(others, allowMissingColumns=True)
+    return flagged.select(*rows.columns, *flags).fillna(False, flags)
 
 
 def flag_all_rules(records: Records) -> DataFrame:
     """The assignments with one boolean column for each of ``FLAGS``."""
-    overloaded = (
-        detectors.overloaded_totals(records.assignments, records.faculty)
-        .select(F.col("faculty_id").alias("_person"), F.lit(True).alias("overload"))
-        .distinct()
-    )
-    rows = flag_duplicates(flag_overlaps(records.assignments))
-    return (
-        flag_row_rules(records._replace(assignments=rows))
-        .withColumn("_person", collated("faculty_id"))
-        .transform(lookup, overloaded, "_person", "left")
-        .withColumn("overload", F.isnotnull("overload"))
-        .select(*records.assignments.columns, *FLAGS)
-    )
+    rows = flag_duplicates(_flag_loads(records))
+    return flag_row_rules(records._replace(assignments=rows)).select(*records.assignments.columns, *FLAGS)
 
 
 def tag_assignments(records: Records) -> DataFrame:
@@ -108,3 +133,8 @@ def tag_assignments(records: Records) -> DataFrame:
     by_name = sorted((rule.name, flag) for flag, rule in FLAGS.items())
     tags = F.array_compact(F.array(*(F.when(F.col(flag), name) for name, flag in by_name)))
     return flag_all_rules(records).select(*records.assignments.columns, tags.alias("rules"))
+
+
+def flags_of_tags(tagged: DataFrame) -> DataFrame:
+    """The rows of ``tag_assignments`` with the flag columns again."""
+    return tagged.withColumns({flag: F.array_contains("rules", rule.name) for flag, rule in FLAGS.items()})

@@ -78,9 +78,9 @@ def _unassigned(records: Records) -> DataFrame:
     return described(rows, "faculty_id", details)
 
 
-def _department_mismatch(records: Records, allowlist: DataFrame | None = None) -> DataFrame:
+def _department_mismatch(records: Records) -> DataFrame:
     details = message(MISMATCH_TEXT, *detectors.DEPARTMENTS, "faculty_id", "course_code")
-    return described(detectors.mismatches(records, allowlist), "section_id", details)
+    return described(detectors.mismatches(records), "section_id", details)
 
 
 def _duplicate_section(records: Records) -> DataFrame:
@@ -138,13 +138,17 @@ STANDARD_RULES = (OVERLOAD, UNASSIGNED, DEPARTMENT_MISMATCH, DUPLICATE_SECTION,
 WORKLOAD_RULES = (*STANDARD_RULES, BAD_HOURS)
 # These report the rows that the department rule and the overlap rule have to pass over.
 BLIND_SPOT_RULES = (UNKNOWN_COURSE, BAD_DATES)
-# These check each assignment on its own, so they also work on a stream or on part of a table.
+# These check each assignment on its own, so they also work on a batch or any part of a table.
 ROW_RULES = (UNASSIGNED, DEPARTMENT_MISMATCH, BAD_HOURS)
 
 
 def mismatch_unless_allowed(allowlist: DataFrame) -> Rule:
     """The department rule without the permitted pairs, which are directed and not transitive."""
-    return replace(DEPARTMENT_MISMATCH, detect=partial(_department_mismatch, allowlist=allowlist))
+
+    def detect(records: Records) -> DataFrame:
+        return _department_mismatch(records._replace(allowlist=allowlist))
+
+    return replace(DEPARTMENT_MISMATCH, detect=detect)
 
 
 def bad_hours_above(max_hours: int) -> Rule:
