@@ -6,6 +6,8 @@ counts, by ``changed_at`` and then ``change_id``, so neither arrival order nor r
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from loadaudit.operators.groups import first_per_key
 from loadaudit.operators.joins import lookup
 from loadaudit.operators.ordered import MIN, OrderedGroups
 from loadaudit.schemas import ASSIGNMENTS, CHANGES
+from loadaudit.sources.buckets import BucketedTable
 from loadaudit.sources.scratch import checkpoint, staged
-from loadaudit.sources.store import Append, Clear, Replace, Store, Write
+from loadaudit.sources.store import Append, Clear, Store
 
 DELETE = "delete"
 
@@ -74,61 +77,64 @@ def section_history(changes: DataFrame) -> DataFrame:
     )
 
 
+class Merge(NamedTuple):
+    """What some edits do to the stored assignments: the writes, and the rows that go and come."""
+
+    rewrites: list[Append]
+    quarantine: Append
+    going: DataFrame
+    coming: DataFrame
+
+
 class AssignmentTable:
     """A stored copy of the assignments that takes edits.
 
     Each section's deciding edit is kept beside the rows, deletes included, so an older edit that
-    arrives later cannot undo a newer one. ``merge`` rewrites the rows. ``recording`` only files
-    the edits, which is cheap enough for every batch of a stream, and ``read`` applies them.
+    arrives later cannot undo a newer one. Both lie in buckets by section, and edits read and
+    rewrite only the buckets of the sections that they name.
     """
 
     ROWS = "assignments"
-    MERGED = "merged_edits"
-    PENDING = "pending_edits"
+    EDITS = "merged_edits"
     QUARANTINE = "quarantined_edits"
 
     def __init__(self, store: Store):
         self.store = store
+        self._rows = BucketedTable(store, self.ROWS, cleaned("section_id"))
+        self._edits = BucketedTable(store, self.EDITS, cleaned("section_id"))
 
     def create(self, assignments: DataFrame) -> None:
         """Store the starting rows, unless the table exists already."""
         if self.ROWS not in self.store:
             self.store.commit(
-                Replace(self.ROWS, assignments.withColumn("change_id", F.lit(None).cast("long"))),
-                *(Clear(name, CHANGES.schema) for name in (self.MERGED, self.PENDING, self.QUARANTINE)),
+                self._rows.appending(assignments.withColumn("change_id", F.lit(None).cast("long"))),
+                *(Clear(name, CHANGES.schema) for name in (self.EDITS, self.QUARANTINE)),
             )
 
     def read(self) -> DataFrame:
         """The rows after every edit so far."""
-        rows = self.store.read(self.ROWS)
-        return merge_changes(rows, self._edits()) if self.store.paths(self.PENDING) else rows
+        return self.store.read(self.ROWS)
 
     def quarantined(self) -> DataFrame:
         """The edits that could not be applied because they name no section, each once."""
         return self.store.read(self.QUARANTINE).distinct()
 
     def merge(self, changes: DataFrame) -> None:
-        """Rewrite the rows with these edits and all pending ones, in one commit."""
-        edits = checkpoint(latest_edits(self._edits().unionByName(changes)))
-        self.store.commit(
-            Replace(self.ROWS, merge_changes(self.store.read(self.ROWS), edits)),
-            Replace(self.MERGED, edits),
-            Clear(self.PENDING, CHANGES.schema),
+        """Apply these edits in one commit."""
+        merge = self.merging(changes)
+        self.store.commit(*merge.rewrites, merge.quarantine)
+
+    def merging(self, changes: DataFrame) -> Merge:
+        """Prepare these edits for a caller that has more to put into the same commit."""
+        buckets = self._rows.buckets_of(changes)
+        rows = self._rows.read(buckets)
+        edits = staged(latest_edits(self._edits.read(buckets).unionByName(changes)))
+        return Merge(
+            [
+                self._rows.replacing(buckets, merge_changes(rows, edits)),
+                self._edits.replacing(buckets, edits),
+            ],
             Append(self.QUARANTINE, changes.where(is_blank("section_id"))),
+            going=edited_by(rows, changes),
+            coming=new_rows(edited_by(edits, changes)),
         )
-
-    def recording(self, changes: DataFrame) -> list[Write]:
-        """The writes that file these edits without rewriting any row."""
-        return [
-            Append(self.PENDING, latest_edits(changes)),
-            Append(self.QUARANTINE, changes.where(is_blank("section_id"))),
-        ]
-
-    def effect_of(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the sections that these edits name: as they are, and as they will be."""
-        earlier = staged(edited_by(self._edits(), changes))
-        current = merge_changes(edited_by(self.store.read(self.ROWS), changes), earlier)
-        return current, new_rows(earlier.unionByName(changes))
-
-    def _edits(self) -> DataFrame:
-        return self.store.read(self.MERGED).unionByName(self.store.read(self.PENDING))

@@ -12,15 +12,16 @@ from loadaudit.operators.joins import lookup
 from loadaudit.operators.pairs import overlap_join
 from loadaudit.reports.loads import hours_by_row
 from loadaudit.schemas import CAP
+from loadaudit.sources.buckets import BucketedTable
 from loadaudit.sources.campus import Records
 from loadaudit.sources.scratch import staged
 from loadaudit.sources.store import Append, Write
-from loadaudit.streaming.job import AggregateJob, AppendJob, StreamJob
+from loadaudit.streaming.job import AggregateJob, StreamJob
 from loadaudit.validation.detectors import booked_periods, section_counts
 from loadaudit.validation.rules import ROW_RULES, validate
 
 
-class RowFindings(AppendJob):
+class RowFindings(StreamJob):
     """The findings of the row rules, against people and courses that stand still. No state."""
 
     table = "findings"
@@ -29,8 +30,12 @@ class RowFindings(AppendJob):
         super().__init__(spark, location)
         self._faculty, self._courses = faculty, courses
 
-    def transform(self, assignments: DataFrame) -> DataFrame:
-        return validate(Records(assignments, self._faculty, self._courses), ROW_RULES)
+    def writes(self, batch: DataFrame, batch_id: int) -> Sequence[Write]:
+        findings = validate(Records(batch, self._faculty, self._courses), ROW_RULES)
+        return [self.compacting(Append(self.table, findings), batch_id)]
+
+    def read(self) -> DataFrame:
+        return self.store.read(self.table)
 
 
 class TermOverloads(AggregateJob):
@@ -71,7 +76,8 @@ class DoubleBookings(StreamJob):
     """Each pair of a person's overlapping sections, stored once when the second one arrives.
 
     The periods seen so far are a table, not stream state. State is kept per key on one task,
-    whereas ``overlap_join`` can spread a very busy person over the cluster.
+    whereas ``overlap_join`` can spread a very busy person over the cluster. Periods and pairs lie
+    in buckets by person, and a batch reads only the buckets of its own people.
     """
 
     PERIODS = "periods"
@@ -83,26 +89,21 @@ class DoubleBookings(StreamJob):
 
     def writes(self, batch: DataFrame, batch_id: int) -> Sequence[Write]:
         arrived = staged(batch.distinct())
+        seen = BucketedTable(self.store, self.PERIODS, F.col("faculty_id"))
+        raised = BucketedTable(self.store, self.PAIRS, F.col("faculty_id"))
         if self.PERIODS not in self.store:
-            pairs = self._pairs(arrived, arrived)
-        else:
-            pairs = self._pairs(arrived, staged(self._seen_around(arrived).unionByName(arrived)))
-            raised = lookup(self.read(), arrived, "faculty_id", "semi")
-            pairs = lookup(pairs, raised, pairs.columns, "anti")
-        return [Append(self.PERIODS, arrived), Append(self.PAIRS, pairs)]
+            return [seen.appending(arrived), raised.appending(self._pairs(arrived, arrived))]
+        buckets = seen.buckets_of(arrived)
+        earlier = lookup(seen.read(buckets), arrived, "faculty_id", "semi")
+        known = lookup(raised.read(buckets), arrived, "faculty_id", "semi")
+        pairs = self._pairs(arrived, staged(earlier.unionByName(arrived)))
+        return [seen.appending(arrived), raised.appending(lookup(pairs, known, pairs.columns, "anti"))]
 
     def read(self) -> DataFrame:
         return self.store.read(self.PAIRS)
 
-    def _seen_around(self, arrived: DataFrame) -> DataFrame:
-        """The same people's stored periods. The time range lets Parquet skip past terms."""
-        earliest, latest = (arrived.agg(bound).scalar() for bound in (F.min("start"), F.max("end")))
-        seen = self.store.read(self.PERIODS)
-        in_range = seen.where((F.col("end") > earliest) & (F.col("start") < latest))
-        return lookup(in_range, arrived, "faculty_id", "semi")
-
     @staticmethod
     def _pairs(arrived: DataFrame, others: DataFrame) -> DataFrame:
-        overlaps = overlap_join(arrived, others, ["faculty_id"], F.col("a_id") != F.col("b_id"))
+        overlaps = overlap_join(arrived, others, ["faculty_id"], F.lit(True), apart="id")
         first, second = F.least("a_id", "b_id"), F.greatest("a_id", "b_id")
         return overlaps.select("faculty_id", first.alias("a_section"), second.alias("b_section")).distinct()

@@ -18,7 +18,7 @@ from loadaudit.streaming.job import RunningTable, StreamJob
 class LiveLoads(StreamJob):
     """A stored copy of the assignments under a stream of edits, and each person's load per term.
 
-    A batch rewrites neither table. It files its edits, and adds to the loads the difference
+    A batch rewrites the buckets of the sections that it edits, and adds to the loads the difference
     between the rows that come and the rows that go. ``assignments`` is used on the first start.
     """
 
@@ -31,10 +31,9 @@ class LiveLoads(StreamJob):
             self.store.commit(self._loads.write(_add_up(_signed(self.assignments.read(), 1))))
 
     def writes(self, batch: DataFrame, batch_id: int) -> Sequence[Write]:
-        changes = staged(batch)
-        going, coming = self.assignments.effect_of(changes)
-        difference = _add_up(_signed(going, -1).unionByName(_signed(coming, 1)))
-        return [*self.assignments.recording(changes), self._loads.write(difference)]
+        merge = self.assignments.merging(staged(batch))
+        difference = _add_up(_signed(merge.going, -1).unionByName(_signed(merge.coming, 1)))
+        return [*merge.rewrites, self.compacting(merge.quarantine, batch_id), self._loads.write(difference)]
 
     def read(self) -> DataFrame:
         """Rows and hours per person and term, for those who have any rows."""

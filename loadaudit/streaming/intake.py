@@ -36,7 +36,8 @@ class CheckedIntake(StreamJob):
         checked = check_new_files(self.store, lines, [ASSIGNMENTS])
         records = Records(checked.accepted(ASSIGNMENTS), self._faculty, self._courses)
         findings = validate(records, ROW_RULES, keep=["file_name", "line_no"])
-        return [*intake_writes(checked), Append(self.FINDINGS, findings)]
+        appends = [*intake_writes(checked), Append(self.FINDINGS, findings)]
+        return [self.compacting(write, batch_id) for write in appends]
 
     def read(self) -> DataFrame:
         """Per file, its loaded and rejected lines and the number of findings of each rule."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadaudit.issues.reports import weekly_counts
 from loadaudit.operators.joins import lookup
+from loadaudit.sources.buckets import BucketedTable
 from loadaudit.sources.scratch import staged
 from loadaudit.sources.store import Append, Write
 from loadaudit.streaming.job import AggregateJob, StreamJob
@@ -30,7 +31,7 @@ class TimelyClosures(StreamJob):
 
     Either side may be any time late, so a join of the two streams could never drop its state, and
     would keep a flood of requests for one issue on one task. What has been seen is a table
-    instead, of which a batch reads only the time range that it could match.
+    instead, of which a batch reads only the buckets and the time range that it could match.
     """
 
     SEEN = "seen"
@@ -49,16 +50,18 @@ class TimelyClosures(StreamJob):
 
     def writes(self, batch: DataFrame, batch_id: int) -> Sequence[Write]:
         arrived = staged(batch.distinct())
+        history = BucketedTable(self.store, self.SEEN, F.col("issue_id"))
         if self.SEEN not in self.store:
-            return [Append(self.SEEN, arrived), Append(self.MATCHES, self._match(arrived, arrived))]
+            return [history.appending(arrived), Append(self.MATCHES, self._match(arrived, arrived))]
 
         earliest, latest = (arrived.agg(bound).scalar() for bound in (F.min("at"), F.max("at")))
         in_reach = F.col("at").between(earliest - self._within, latest + self._within)
-        seen = staged(lookup(self.store.read(self.SEEN).where(in_reach), arrived, "issue_id", "semi"))
+        nearby = history.read(history.buckets_of(arrived)).where(in_reach)
+        seen = staged(lookup(nearby, arrived, "issue_id", "semi"))
         # A redelivered request is an exact copy, so it is among the events in reach.
         fresh = staged(arrived.subtract(seen))
         matches = self._match(fresh, fresh.unionByName(seen)).unionByName(self._match(seen, fresh))
-        return [Append(self.SEEN, fresh), Append(self.MATCHES, matches)]
+        return [history.appending(fresh), self.compacting(Append(self.MATCHES, matches), batch_id)]
 
     def read(self) -> DataFrame:
         return self.store.read(self.MATCHES)

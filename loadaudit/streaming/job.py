@@ -13,11 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadaudit.frames import literal_table
 from loadaudit.operators.groups import first_per_key
+from loadaudit.session import STREAM_STATE_DEFAULTS, unless_set
 from loadaudit.sources.scratch import short_lived_staging
 from loadaudit.sources.store import Append, Replace, Store, Write
 
 logger = logging.getLogger(__name__)
 
+_FOLDERS_PER_MERGE = 4
+
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live together at ``location``.
@@ -48,13 +51,14 @@ class StreamJob(ABC):
         """Take a batch ``every`` interval, such as ``"1 minute"``, or else only what is there now."""
         plan = self.transform(*streams)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            plan.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.location}/checkpoint")
-            .foreachBatch(self._store_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        with unless_set(plan.sparkSession, STREAM_STATE_DEFAULTS):
+            return (
+                plan.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.store.location}/checkpoint")
+                .foreachBatch(self._store_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take everything that has arrived since the last start, and return the result."""
@@ -64,6 +68,20 @@ class StreamJob(ABC):
             self._store_batch(literal_table(self.store.spark, [], self.transform(*streams).schema), -1)
         return self.read()
 
+    def compacting(self, write: Append, batch_id: int) -> Append:
+        """A batch's append that also merges the table's newest folders when they are due.
+
+        Four folders of like size become one, as in counting in base four. After n batches a table
+        has at most 3 log4(n) folders, and no row has been rewritten more than log4(n) times.
+        """
+        due, batches = 0, batch_id + 1
+        while batches and batches % _FOLDERS_PER_MERGE == 0:
+            due, batches = due + _FOLDERS_PER_MERGE - 1, batches // _FOLDERS_PER_MERGE
+        if not (folders := self.store.paths(write.table)[::-1][:due]):
+            return write
+        rows = self.store.read_folders(write.table, folders).unionByName(write.rows)
+        return Append(write.table, rows, in_place_of=folders)
+
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.store.notes.get("batch_id")
         if stored is None or stored < batch_id:
@@ -101,18 +119,6 @@ class RunningTable:
         return self.combine(rows) if len(self.store.paths(self.name)) > 1 else rows
 
 
-class AppendJob(StreamJob):
-    """A job whose ``transform`` emits each result row once."""
-
-    table: str
-
-    def writes(self, batch: DataFrame, batch_id: int) -> Sequence[Write]:
-        return [Append(self.table, batch)]
-
-    def read(self) -> DataFrame:
-        return self.store.read(self.table)
-
-
 class AggregateJob(StreamJob):
     """A job whose ``transform`` aggregates by ``keys``. Each key's newest row is its result."""
 

@@ -6,12 +6,13 @@ from loadaudit.curation import tables
 from loadaudit.curation.changes import AssignmentTable
 from loadaudit.curation.sections import curate_sections
 from loadaudit.plans.queries import revalidate_changes
-from loadaudit.schemas import ASSIGNMENTS, AVAILABILITY, FACULTY
+from loadaudit.schemas import ALLOWLIST, ASSIGNMENTS, AVAILABILITY, CHANGES, FACULTY
 from loadaudit.sources.campus import Campus, Records
 from loadaudit.sources.deliveries import CheckedLines
 from loadaudit.sources.store import Store
-from tests.campuses import person
+from tests.campuses import SKIPPED_HOUR, awkward_tables, person, write_campus
 from tests.compare import bag, expected, frame, records
+from tests.plain import PlainCampus
 
 
 @pytest.fixture
@@ -25,10 +26,21 @@ def store(spark, tmp_path):
 
 
 def test_row_order_and_exact_repeats_do_not_matter(campus):
-    doubled = Records(*(table.union(table).repartition(5) for table in campus.records))
+    doubled = Records(*(table.union(table).repartition(5) for table in campus.records[:3]))
     assert bag(curate_sections(doubled)) == bag(expected("curate_assignments", campus.folder))
 
 
+@pytest.mark.parametrize("guests", [[], ["Midwifery"], ["Midwifery", "Languages & Letters", " none", None]])
+def test_a_section_stays_only_if_all_its_department_pairs_are_permitted(spark, tmp_path, guests):
+    pairs = [(guest, "Foundation Studies") for guest in guests]
+    pairs += [(host.lower(), guest) for guest, host in pairs]
+    folder = write_campus(tmp_path, awkward_tables() | {ALLOWLIST: pairs * 2})
+    kept = {row.section_id for row in records(curate_sections(Campus(spark, folder).records_with_allowlist))}
+    plain = PlainCampus(folder)
+    lenient, strict = ({row.section_id for row in plain.sections(allow)} for allow in (True, False))
+    assert kept == lenient and (kept > strict) == bool(guests)
+
+
 def test_every_excluded_assignment_is_in_quarantine_after_a_repeated_run(campus, store):
     for _ in range(2):
         store.commit(*tables.section_writes(campus.records))
@@ -77,7 +89,7 @@ def test_older_edits_that_come_later_undo_nothing(campus, store):
     merged = bag(expected("merge_assignment_changes", campus.folder))
 
     table.merge(campus.changes.where("hour(changed_at) >= 4"))
-    store.commit(*table.recording(campus.changes.where("hour(changed_at) < 4")))
+    table.merge(campus.changes.where("hour(changed_at) < 4"))
     assert bag(table.read()) == merged
     table.create(campus.assignments)
     table.merge(campus.changes)
@@ -86,6 +98,19 @@ def test_older_edits_that_come_later_undo_nothing(campus, store):
     assert bag(table.quarantined()) == Counter(without_section)
 
 
+def test_an_edit_reads_and_rewrites_only_the_bucket_of_its_section(spark, campus, store):
+    table = AssignmentTable(store)
+    table.create(campus.assignments)
+    before = set(store.paths(table.ROWS))
+    merge = table.merging(frame(spark, CHANGES, [(1, "delete", SKIPPED_HOUR, " é7")]))
+    store.commit(*merge.rewrites)
+    (rewritten,) = before - set(store.paths(table.ROWS))
+    assert len(before) > 16 and store.superseded() == [rewritten]
+    assert all(f"{rewritten}/" in file for file in merge.going.inputFiles())
+    assert bag(table.read().drop("change_id")) == bag(campus.assignments) - bag(merge.going.drop("change_id"))
+    assert not merge.going.isEmpty()
+
+
 @pytest.mark.parametrize("folder", ["small_campus", "awkward_campus"])
 def test_revalidation_equals_two_whole_runs(spark, request, folder):
     folder = request.getfixturevalue(folder)

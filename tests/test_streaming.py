@@ -9,12 +9,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from loadaudit.catalog import queries_of
+from loadaudit.curation.changes import AssignmentTable
 from loadaudit.plans.intake import raw_table
 from loadaudit.schemas import ASSIGNMENTS, CHANGES, CLOSURES, FACULTY, INTAKE_LINES, ISSUE_LOG
+from loadaudit.session import STREAM_STATE_DEFAULTS
+from loadaudit.sources.buckets import BucketedTable
 from loadaudit.sources.campus import Campus
 from loadaudit.sources.deliveries import watch_lines
 from loadaudit.sources.files import Folder
-from loadaudit.sources.store import Store
+from loadaudit.sources.store import Append, Store
 from loadaudit.streaming.assignments import DuplicateSections, TermOverloads
 from loadaudit.streaming.intake import CheckedIntake
 from loadaudit.streaming.job import RunningTable
@@ -75,6 +78,9 @@ def test_three_deliveries_and_two_crashes(spark, awkward_campus, tmp_path, monke
     queries_of("streaming")[name](spark, str(folder), str(tmp_path / "job"))
     assert bag(take_delivery(2)) == bag(expected(name, awkward_campus))
     assert Store(spark, tmp_path / "job").notes["batch_id"] == 2
+    if name == "stream_changes_load":
+        stored = Store(spark, tmp_path / "job").read(AssignmentTable.ROWS)
+        assert bag(stored) == bag(expected("merge_assignment_changes", awkward_campus))
 
 
 def test_a_total_that_falls_back_leaves_the_overload_list(spark, tmp_path):
@@ -122,3 +128,24 @@ def test_a_running_table_is_compacted_without_changing(spark, tmp_path):
         table.store.commit(table.write(spark.range(size).groupBy("id").count()))
         assert len(table.store.paths("counts")) <= 2
         assert set(bag(table.read())) == {(key, size - key) for key in range(size)}
+
+
+def test_many_batches_leave_few_folders_and_all_their_rows(spark, tmp_path):
+    job = DuplicateSections(spark, tmp_path)
+    store, by_key = job.store, BucketedTable(job.store, "by_key", F.col("id") % 2)
+    for batch_id in range(21):
+        rows = spark.range(batch_id, batch_id + 1, numPartitions=1)
+        store.commit(job.compacting(Append("plain", rows), batch_id), by_key.appending(rows))
+        assert len(store.paths("plain")) <= 6 and max(map(len, store.splits("by_key").values())) <= 4
+    assert bag(store.read("plain")) == bag(store.read("by_key")) == bag(spark.range(21))
+    assert bag(by_key.read(by_key.buckets_of(spark.range(1)))) == bag(spark.range(0, 21, 2))
+
+
+def test_state_lies_on_disk_in_a_session_that_chose_no_store(spark, tmp_path):
+    plain = spark.newSession()
+    for name in STREAM_STATE_DEFAULTS:
+        plain.conf.unset(name)
+    deliver(tmp_path, ASSIGNMENTS, 0, [assignment("S1", "F1")])
+    DuplicateSections(plain, tmp_path / "job").catch_up(Campus(plain, tmp_path).stream(ASSIGNMENTS))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert [plain.conf.get(name, None) for name in STREAM_STATE_DEFAULTS] == [None, None]
