@@ -15,8 +15,7 @@ from loadaudit.issues import reports, status, tracing
 from loadaudit.issues.log import IssueLog
 from loadaudit.schemas import ISSUE_LOG
 from loadaudit.sources.campus import Campus
-from loadaudit.sources.csv_files import export_csv, read_export
-from loadaudit.sources.scratch import output_folder, output_store
+from loadaudit.sources.scratch import output_store
 from loadaudit.sources.store import Replace
 from loadaudit.validation.rules import validate
 
@@ -57,20 +56,20 @@ def issue_log_compact(spark: SparkSession, folder: str, location: str | None = N
 
 def export_issue_log(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Export the log as CSV evidence, and return what reads back from the files."""
-    target = output_folder(spark, location)
-    export_csv(Campus(spark, folder).issue_log, target)
-    return read_export(spark, target, ISSUE_LOG.schema)
+    store = output_store(spark, location)
+    store.commit(Replace(ISSUE_LOG.name, Campus(spark, folder).issue_log, as_csv=True))
+    return store.read(ISSUE_LOG.name)
 
 
 def export_exceptions_by_department(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
     """Export the open issues into one CSV folder per department, and return what reads back."""
-    campus, target = Campus(spark, folder), output_folder(spark, location)
+    campus, store = Campus(spark, folder), output_store(spark, location)
     people, courses = curate_faculty(campus.faculty), curate_courses(campus.courses)
     routed = tracing.open_issues_by_department(campus.issue_log, campus.assignments, people, courses)
-    export_csv(routed, target, folders_by="department")
-    return read_export(spark, target, routed.schema)
+    store.commit(Replace("exceptions", routed, folders_by="department", as_csv=True))
+    return store.read("exceptions")
 
 
 def exception_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from loadaudit.plans.validation import ValidationRun
 from loadaudit.schemas import ASSIGNMENTS, ISSUE_LOG
 from loadaudit.sources.campus import Campus
 from loadaudit.sources.files import Folder
+from loadaudit.sources.store import Store
 from loadaudit.validation.rules import BAD_HOURS, DUPLICATE_SECTION, STANDARD_RULES, TIME_OVERLAP
 from tests.campuses import assignment
 from tests.compare import bag, expected, frame, records
@@ -146,3 +147,25 @@ def test_the_audit_sample_takes_all_issues_of_a_rare_rule(campus):
     drawn = Counter(issue.rule_name for issue in records(reports.audit_sample(campus.issue_log, 10)))
     assert None in sizes
     assert drawn == {name: min(size, 10) for name, size in sizes.items()}
+
+
+def test_closing_an_issue_rewrites_only_its_own_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(IssueLog, "ids_per_folder", 10)
+    history = [(issue_id, "Overload", *[None] * 5, "Open") for issue_id in range(1, 40)]
+    location = f"{tmp_path}/audit log"
+    log = IssueLog.starting_from(frame(spark, ISSUE_LOG, history), location)
+    before = set(Store(spark, location).paths(ISSUE_LOG.name))
+    for _ in range(2):
+        log.close(spark.range(25, 26).toDF("issue_id"))
+    store = Store(spark, location)
+    assert len(before) == 4 and len(before & set(store.paths(ISSUE_LOG.name))) == 3
+    assert len(store.superseded()) == 1
+    statuses = {issue.issue_id: issue.status for issue in records(log.read())}
+    assert statuses == dict.fromkeys(range(1, 40), "Open") | {25: "Closed"} and log.read().count() == 39
+
+
+@pytest.mark.parametrize("name", ["export_issue_log", "export_exceptions_by_department"])
+def test_an_export_can_run_again_at_the_same_location(spark, awkward_campus, tmp_path, name):
+    for _ in range(2):
+        exported = getattr(issue_queries, name)(spark, awkward_campus, f"{tmp_path}/export")
+    assert bag(exported) == bag(expected(name, awkward_campus))
