@@ -9,7 +9,7 @@ from loadaudit.frames import labelled, union_all
 from loadaudit.functions.text import cleaned
 from loadaudit.inspection.keys import orphan_keys
 from loadaudit.operators.groups import first_per_key
-from loadaudit.operators.joins import lookup
+from loadaudit.operators.joins import lookup, multiplying_join
 from loadaudit.operators.pairs import keyed_pairs
 from loadaudit.operators.similarity import similar_texts
 from loadaudit.sources.campus import Records
@@ -47,7 +47,8 @@ def suggest_keys(records: Records) -> DataFrame:
 def suggest_departments(faculty: DataFrame, courses: DataFrame, max_distance: int = 2) -> DataFrame:
     """Department names that are a few edits from a far more common one, which is the suggestion.
 
-    One misspelt department makes a mismatch of every section of that person or course.
+    One misspelt department makes a mismatch of every section of that person or course. If the
+    nearest common name is a misspelling too, its own suggestion is followed, and so on to the end.
     """
     names = union_all(table.select(cleaned("department").alias("text")) for table in (faculty, courses))
     spellings = staged(names.dropna().groupBy("text").count().withColumn("scope", F.lit("campus")))
@@ -60,7 +61,16 @@ def suggest_departments(faculty: DataFrame, courses: DataFrame, max_distance: in
         .transform(lookup, counts.toDF("suggestion", "suggestion_records"), "suggestion")
         .where(F.col("suggestion_records") >= _FAR_MORE_COMMON * F.col("records"))
     )
-    return first_per_key(weighed, ["department"], ["distance", F.desc("suggestion_records"), "suggestion"])
+    nearest_first = ["distance", F.desc("suggestion_records"), "suggestion"]
+    steps = staged(first_per_key(weighed, ["department"], nearest_first))
+    onward = steps.select(F.col("department").alias("via"), "suggestion", "suggestion_records")
+    ended, moving = [], steps
+    # Each step leads to a name several times as common, so a chain has few of them.
+    while not ended or not moving.isEmpty():
+        ended.append(lookup(moving, onward.select(F.col("via").alias("suggestion")), "suggestion", "anti"))
+        moving = moving.drop("suggestion_records").withColumnRenamed("suggestion", "via")
+        moving = staged(lookup(moving, onward, "via").select(*steps.columns))
+    return union_all(ended).withColumn("distance", F.levenshtein("department", "suggestion"))
 
 
 def near_duplicate_people(people: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -76,10 +86,11 @@ def near_duplicate_people(people: DataFrame, max_distance: int = 2) -> DataFrame
     names = checkpoint(named.select(*name).distinct())
     similar = similar_texts(names, names, ["department"], max_distance, probe_may_be_shorter=False)
     pairs = similar.where("length(indexed_text) < length(probing_text) OR indexed_text < probing_text")
-    for side in ("indexed", "probing"):
-        bearers = named.toDF(f"{side}_id", "department", f"{side}_text")
-        pairs = lookup(pairs, bearers, ["department", f"{side}_text"])
-    return pairs.select(
+    bearers = [
+        (named.toDF(f"{side}_id", "department", f"{side}_text"), ["department", f"{side}_text"])
+        for side in ("indexed", "probing")
+    ]
+    return multiplying_join(checkpoint(pairs), *bearers).select(
         F.least("indexed_id", "probing_id").alias("a_faculty_id"),
         F.greatest("indexed_id", "probing_id").alias("b_faculty_id"),
         "department",

@@ -98,3 +98,10 @@ def test_only_a_far_more_common_department_is_a_suggestion(spark):
     names = ["Optics"] * 5 + [" optcs", "Óptics", "Óptics", "Law", "Lab", None, " "]
     faculty = frame(spark, FACULTY, [person("F1", name) for name in names])
     assert bag(suggest_departments(faculty, frame(spark, COURSES, []))) == {("OPTCS", "OPTICS", 1, 1, 5): 1}
+
+
+def test_a_misspelling_is_never_the_suggestion(spark):
+    names = ["Physics"] * 100 + ["Physic"] * 5 + ["Physi"]
+    faculty = frame(spark, FACULTY, [person("F1", name) for name in names])
+    suggested = suggest_departments(faculty, frame(spark, COURSES, []))
+    assert set(bag(suggested)) == {("PHYSIC", "PHYSICS", 1, 5, 100), ("PHYSI", "PHYSICS", 2, 1, 100)}
