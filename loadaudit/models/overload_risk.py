@@ -31,14 +31,19 @@ _FEATURES = (
 )
 
 
-def overload_risk(sections: DataFrame, people: DataFrame, horizon: Horizon) -> DataFrame:
+def overload_risk(
+    sections: DataFrame, people: DataFrame, horizon: Horizon, example_terms: int | None = None
+) -> DataFrame:
     """Everyone with a positive cap: their ``risk`` for the target term, and if it came true.
 
-    Each of the last four past terms gives one example per person, which sees only earlier terms.
+    Each past term but the first gives one example per person, which sees only the terms before it.
+    ``example_terms`` limits the examples to so many of the latest terms; by default all are used.
     """
+    if example_terms is not None and example_terms < 1:
+        raise ValueError("Learning needs the examples of at least one term")
     capped = people.where(F.col(CAP) > 0).select("faculty_id", CAP)
     series = checkpoint(with_history(capped, sections, "faculty_id", horizon))
-    past_terms = list(range(max(1, horizon.length - len(SEASONS)), horizon.length))
+    past_terms = list(range(horizon.length - 1, 0, -1))[:example_terms]
     was_overloaded = exceeds_cap(F.col("history")[F.col("place")]).cast("double")
     examples = checkpoint(
         _as_of(series, past_terms, horizon).select(

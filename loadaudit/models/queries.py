@@ -23,11 +23,15 @@ def impute_bad_hours(spark: SparkSession, folder: str, term: str | None = TARGET
 
 
 def overload_risk_model(
-    spark: SparkSession, folder: str, first_term: str = FIRST_TERM, term: str = TARGET_TERM
+    spark: SparkSession,
+    folder: str,
+    first_term: str = FIRST_TERM,
+    term: str = TARGET_TERM,
+    example_terms: int | None = None,
 ) -> DataFrame:
     """Each person's risk of being overloaded in a term, learned from the terms before it."""
     campus = CuratedCampus(spark, folder)
-    return overload_risk(campus.sections, campus.people, Horizon(first_term, term))
+    return overload_risk(campus.sections, campus.people, Horizon(first_term, term), example_terms)
 
 
 def course_hours_forecast(

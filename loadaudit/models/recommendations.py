@@ -13,10 +13,12 @@ from loadaudit.functions.text import is_among
 from loadaudit.operators.groups import first_per_key, top_per_key
 from loadaudit.operators.joins import lookup, repeat_rows
 from loadaudit.operators.ordered import SUM, OrderedGroups
+from loadaudit.session import BROADCAST_ROWS, threshold
 from loadaudit.sources.scratch import checkpoint, staged
 
 _PROPAGATION_PASSES = 2
 _CIRCLE = ("remoteness", "circle")
+_PLACE = (*_CIRCLE, "rank")
 
 
 def recommend_courses(
@@ -45,7 +47,7 @@ def recommend_courses(
     )
     # Someone who knows n courses finds all they need within the first n + per_person of a chart.
     looked_at = repeat_rows(members, F.col("repertoire") + per_person, "rank")
-    entries = lookup(looked_at, _charts(taught, members), [*_CIRCLE, "rank"])
+    entries = _chart_entries(looked_at, _charts(taught, members))
     # A person's own courses come in as a circle closer than all others, and are then dropped.
     suggestions = (
         entries.unionByName(taught.withColumn("remoteness", F.lit(-1)), allowMissingColumns=True)
@@ -57,6 +59,20 @@ def recommend_courses(
     return best.select("faculty_id", "position", "course_code")
 
 
+def _chart_entries(looked_at: DataFrame, charts: DataFrame) -> DataFrame:
+    """The course at each place that someone looks at.
+
+    Everyone looks at the first places of the same few department and campus charts. As many of
+    those as may be broadcast are, and only the other places are joined through a shuffle.
+    """
+    is_wide = F.col("remoteness") > 0
+    wide_charts = charts.where(is_wide & (F.col("rank") == 1)).count()
+    head_length = threshold(charts.sparkSession, BROADCAST_ROWS) // max(wide_charts, 1)
+    in_head = is_wide & (F.col("rank") <= head_length)
+    heads = lookup(looked_at.where(in_head), F.broadcast(charts.where(in_head)), _PLACE)
+    return heads.unionByName(lookup(looked_at.where(~in_head), charts.where(~in_head), _PLACE))
+
+
 def _charts(taught: DataFrame, members: DataFrame) -> DataFrame:
     """Each circle's courses with their ``rank``, the one with the most instructors first."""
     rarity = (-F.count("*")).alias("rarity")
