@@ -11,13 +11,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loadaudit.catalog import PACKAGES, all_queries, queries_of
+from loadaudit.curation.view import EVERYTHING, Selection
 from loadaudit.issues.log import IssueLog
 from loadaudit.issues.reports import exception_summary
+from loadaudit.plans.erp import layout_of
 from loadaudit.plans.intake import FILES, load_deliveries
 from loadaudit.plans.refresh import refresh
 from loadaudit.plans.validation import ValidationRun
+from loadaudit.schemas import ASSIGNMENTS, ENTITIES, IMPORT_FIELDS
 from loadaudit.session import build_session
-from loadaudit.sources.campus import Campus
+from loadaudit.sources.campus import Campus, Records
 from loadaudit.sources.csv_files import export_csv
 from loadaudit.sources.deliveries import read_lines, watch_lines
 from loadaudit.sources.store import Store
@@ -33,11 +36,18 @@ _OPTIONS = {
     "--log": {"required": True, "help": "location of the audit log"},
     "--drop": {"required": True, "help": "folder with deliveries named <entity>/<name>.csv"},
     "--csv": {"help": "new folder to export the whole result to"},
+    "--allowlist": {"action": "store_true", "help": "accept teaching between permitted departments"},
     "--run-time": {
         "type": datetime.fromisoformat,
         "help": "the time that names the run, by default now; repeat it to resume a stopped run",
     },
 }
+_FILTERS = {
+    "--term": "terms",
+    "--department": "departments",
+    "--course": "course_codes",
+    "--person": "faculty_ids",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -63,23 +73,28 @@ def _parser() -> ArgumentParser:
     query = add("query", _query, "--input", "--csv", "--run-time")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("--location", help="where a query that stores tables keeps them between runs")
+    query.add_argument("--field-list", action="store_true", help="lay out import files as the input says")
+    for option, name in _FILTERS.items():
+        query.add_argument(option, dest=name, action="append", help="narrow a report; may be repeated")
     sql = add("sql", _sql, "--input", "--csv")
     sql.add_argument("statement", help="such as 'SELECT * FROM campus_faculty LIMIT 5'")
     add("intake", _intake, "--drop", "--output")
     watch = add("watch", _watch, "--input", "--drop", "--output")
     watch.add_argument("--every", help="such as '1 minute'; without it, take what is there and stop")
-    validate = add("validate", _validate, "--input", "--log", "--run-time")
+    validate = add("validate", _validate, "--input", "--log", "--run-time", "--allowlist")
     validate.add_argument("--also", nargs="+", default=[], choices=_OPTIONAL_RULES, help="further rules")
-    validate.add_argument("--allowlist", action="store_true", help="skip permitted mismatches")
     validate.add_argument("--only-new", action="store_true", help="skip all logged problems")
-    close = add("close", _close, "--input", "--log")
+    close = add("close", _close, "--input", "--log", "--allowlist")
     close.add_argument("--resolved", action="store_true", help="close what the data no longer has")
-    whole = add("refresh", _refresh, "--input", "--output", "--run-time")
+    whole = add("refresh", _refresh, "--input", "--output", "--run-time", "--allowlist")
     whole.add_argument("--drop", help=_OPTIONS["--drop"]["help"])
+    whole.add_argument("--all-entities", action="store_true", help="also take people, courses and slots")
+    whole.add_argument("--chair-reports", action="store_true", help="also publish the chairs' reports")
     export = add("export", _export, "--output")
     export.add_argument("store", help="location of a store, such as an audit log")
     export.add_argument("table", help="name of a table in that store")
     export.add_argument("--by", metavar="COLUMN", help="write one subfolder per value")
+    add("superseded", _superseded).add_argument("store", help="location of a store")
     return parser
 
 
@@ -93,6 +108,10 @@ def _run_time(options: Namespace) -> datetime:
     return run_time
 
 
+def _records(campus: Campus, options: Namespace) -> Records:
+    return campus.records_with_allowlist if options.allowlist else campus.records
+
+
 def _show(result: DataFrame) -> None:
     result.show(_SHOWN_ROWS, truncate=80)
 
@@ -116,9 +135,14 @@ def _query(options: Namespace) -> None:
     """Run one ready-made query, and show its first rows or export it."""
     query = all_queries()[options.name]
     given = {name: value for name in ("location", "run_time") if (value := getattr(options, name))}
+    spark = _session(options)
+    if (only := Selection(**{name: getattr(options, name) for name in _FILTERS.values()})) != EVERYTHING:
+        given["only"] = only
+    if options.field_list:
+        given["layout"] = layout_of(Campus(spark, options.input).read(IMPORT_FIELDS))
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unknown))}")
-    _deliver(query(_session(options), options.input, **given), options)
+        raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unknown)).replace('only', 'filters')}")
+    _deliver(query(spark, options.input, **given), options)
 
 
 def _sql(options: Namespace) -> None:
@@ -151,11 +175,8 @@ def _validate(options: Namespace) -> None:
     """Check the assignments and append the findings to an audit log."""
     campus = Campus(_session(options), options.input)
     chosen = [*rules.STANDARD_RULES, *(_OPTIONAL_RULES[name] for name in options.also)]
-    if options.allowlist:
-        lenient = rules.mismatch_unless_allowed(campus.allowlist)
-        chosen[chosen.index(rules.DEPARTMENT_MISMATCH)] = lenient
     guarded = chosen if options.only_new else ValidationRun.guarded
-    run = ValidationRun(campus.records, _run_time(options), chosen, guarded)
+    run = ValidationRun(_records(campus, options), _run_time(options), chosen, guarded)
     _show(exception_summary(run.execute(options.log, campus.logged_history).read()))
 
 
@@ -164,7 +185,7 @@ def _close(options: Namespace) -> None:
     campus = Campus(_session(options), options.input)
     log = IssueLog(campus.spark, options.log, create=False)
     if options.resolved:
-        log.close_resolved(campus.records)
+        log.close_resolved(_records(campus, options), [*rules.STANDARD_RULES, *_OPTIONAL_RULES.values()])
     else:
         log.close(campus.closures)
     _show(exception_summary(log.read()))
@@ -173,10 +194,25 @@ def _close(options: Namespace) -> None:
 def _refresh(options: Namespace) -> None:
     """Run the whole process: intake, validation, curation, dashboards and exports."""
     spark = _session(options)
-    lines = read_lines(spark, options.drop) if options.drop else None
-    _show(refresh(spark, options.input, options.output, _run_time(options), lines))
+    counts = refresh(
+        spark,
+        options.input,
+        options.output,
+        _run_time(options),
+        read_lines(spark, options.drop) if options.drop else None,
+        entities=ENTITIES if options.all_entities else [ASSIGNMENTS],
+        allowlist=Campus(spark, options.input).allowlist if options.allowlist else None,
+        chair_reports=options.chair_reports,
+    )
+    _show(counts)
 
 
 def _export(options: Namespace) -> None:
     """Export a stored table as CSV."""
     export_csv(Store(_session(options), options.store).read(options.table), options.output, options.by)
+
+
+def _superseded(options: Namespace) -> None:
+    """List the folders of a store's old versions, which can be expired while no job is running."""
+    for folder in Store(_session(options), options.store).superseded():
+        print(folder)

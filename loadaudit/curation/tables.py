@@ -16,6 +16,9 @@ from loadaudit.sources.campus import Records
 from loadaudit.sources.scratch import checkpoint
 from loadaudit.sources.store import Replace, Store, Write
 
+# The subfolder of a job's output in which these tables are stored.
+STORE = "curated"
+
 FACULTY = "curated_faculty"
 COURSES = "curated_courses"
 AVAILABILITY = "curated_availability"
@@ -52,6 +55,15 @@ def section_writes(records: Records) -> list[Write]:
     ]
 
 
+def record_writes(records: Records) -> list[Write]:
+    """The people, the courses and the sections."""
+    return [*faculty_writes(records.faculty), *course_writes(records.courses), *section_writes(records)]
+
+
+def all_writes(records: Records, availability: DataFrame) -> list[Write]:
+    return [*record_writes(records), *availability_writes(availability, records.faculty)]
+
+
 def apply_faculty_deliveries(store: Store, delivered: DataFrame) -> DataFrame:
     """Upsert delivered records into the stored people; return everyone with their ``action``."""
     merged = checkpoint(upsert_faculty(store.read(FACULTY), delivered))

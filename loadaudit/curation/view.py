@@ -1,35 +1,99 @@
-"""The curated tables of a raw folder, derived on the fly instead of being stored."""
+"""The curated tables as a report sees them, under the filters that the dashboard's pages share."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadaudit.curation import tables
 from loadaudit.curation.availability import curate_availability
 from loadaudit.curation.dimensions import curate_courses, curate_faculty
 from loadaudit.curation.sections import curate_sections
+from loadaudit.functions.text import is_among, normalized
+from loadaudit.operators.joins import lookup
+from loadaudit.schemas import ISSUE_LOG
 from loadaudit.sources.campus import Campus
+from loadaudit.sources.store import Store
+
+
+@dataclass(frozen=True)
+class Selection:
+    """Lists to match, ignoring case and padding. An unset list filters nothing; null matches nothing."""
+
+    terms: Sequence[str] | None = None
+    departments: Sequence[str] | None = None
+    course_codes: Sequence[str] | None = None
+    faculty_ids: Sequence[str] | None = None
+
+
+EVERYTHING = Selection()
 
 
 class CuratedCampus:
-    """For a single report. Several reports are cheaper from the tables that a refresh stores."""
+    """The curated tables of a folder.
+
+    The output folder of a refresh has them stored, and only the selected terms are then read. For
+    a folder of raw tables they are derived on the fly, which suits a single report.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, only: Selection = EVERYTHING):
         self.raw = Campus(spark, folder)
+        self._stored = Store(spark, f"{self.raw.folder}/{tables.STORE}")
+        self._only = only
+
+    @cached_property
+    def term_sections(self) -> DataFrame:
+        """All sections of the selected terms, which is what a person's load is made of."""
+        terms = self._only.terms
+        if tables.SECTIONS not in self._stored:
+            return curate_sections(self.raw.records).where(is_among("term", terms))
+        folders = None if terms is None else [normalized(F.lit(term)) for term in terms]
+        return self._stored.read(tables.SECTIONS, only=folders).where(is_among("term", terms))
 
     @cached_property
     def sections(self) -> DataFrame:
-        return curate_sections(self.raw.records)
+        """The sections that match the whole selection. Their department is their course's."""
+        only = self._only
+        chosen = is_among("course_code", only.course_codes) & is_among("faculty_id", only.faculty_ids)
+        sections = self.term_sections.where(chosen)
+        return sections if only.departments is None else lookup(sections, self.courses, "course_code", "semi")
+
+    @cached_property
+    def courses(self) -> DataFrame:
+        """The courses with a selected code and department."""
+        is_stored, only = tables.COURSES in self._stored, self._only
+        courses = self._stored.read(tables.COURSES) if is_stored else curate_courses(self.raw.courses)
+        chosen = is_among("course_code", only.course_codes) & is_among("department", only.departments)
+        return courses.where(chosen)
 
     @cached_property
     def people(self) -> DataFrame:
-        return curate_faculty(self.raw.faculty)
+        """Everyone, whatever the selection."""
+        is_stored = tables.FACULTY in self._stored
+        return self._stored.read(tables.FACULTY) if is_stored else curate_faculty(self.raw.faculty)
 
     @cached_property
-    def courses(self) -> DataFrame:
-        return curate_courses(self.raw.courses)
+    def selected_people(self) -> DataFrame:
+        """Those with a selected id and own department who, if courses are selected, teach one."""
+        only = self._only
+        chosen = is_among("faculty_id", only.faculty_ids) & is_among("department", only.departments)
+        people = self.people.where(chosen)
+        if only.course_codes is None:
+            return people
+        teaching = self.term_sections.where(is_among("course_code", only.course_codes))
+        return lookup(people, teaching, "faculty_id", "semi")
 
     @cached_property
     def slots(self) -> DataFrame:
+        if tables.AVAILABILITY in self._stored:
+            return self._stored.read(tables.AVAILABILITY)
         return curate_availability(self.raw.availability, self.raw.faculty)
+
+    @cached_property
+    def issues(self) -> DataFrame:
+        log = Store(self.raw.spark, f"{self.raw.folder}/{ISSUE_LOG.name}")
+        return log.read(ISSUE_LOG.name) if ISSUE_LOG.name in log else self.raw.issue_log

@@ -1,8 +1,9 @@
 """Import files for an enterprise planning system, from the curated tables.
 
-Such systems refuse a whole file over one bad record. So each record is checked against the
-layout first, and one that would fail goes to a reject list with the reason. Nothing is cut to fit.
-A record that refers to a rejected one is rejected too, so the files always load in their order.
+The default layout takes every curated record. A real system has limits, and refuses a whole file
+over one bad record. Given its layout, each record is checked first, and one that would fail goes to
+a reject list with the reason. Nothing is cut to fit. A record that refers to a rejected one is
+rejected too, so the files always load in their order.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from loadaudit.sources.store import Replace, Store
 REJECTS = "rejects"
 CONTROL_TOTALS = "control_totals"
 
+_MOST_FIELDS = 10_000
+
 
 @dataclass(frozen=True)
 class Field:
@@ -35,38 +38,38 @@ class Field:
     refers_to: str | None = None
 
 
-# A vendor-neutral layout, in loading order. The first field of each file is its key.
+# The fields of each file, with the files in loading order. A file's first field is its key.
+Layout = Mapping[str, Sequence[Field]]
+
+# A vendor-neutral layout that asks for nothing but the keys.
 IMPORT_LAYOUT = {
-    "departments": (Field("DEPARTMENT", "department", True, 60),),
-    "terms": (
-        Field("TERM", "term", True, 20),
-        Field("SEQUENCE", "term_number", True),
-    ),
-    "employees": (
-        Field("EMPLOYEE_ID", "faculty_id", True, 20),
-        Field("GIVEN_NAME", "trim(first_name)", max_length=60),
-        Field("FAMILY_NAME", "trim(last_name)", True, 60),
-        Field("EMAIL", "lower(trim(email))", max_length=254),
-        Field("DEPARTMENT", "department", True, refers_to="departments"),
-        Field("JOB_TITLE", "trim(rank)", max_length=60),
-        Field("WORKER_TYPE", "trim(employee_type)", max_length=30),
-        Field("LOCATION", "trim(campus)", max_length=60),
+    "departments": (Field("DEPARTMENT", "department", required=True),),
+    "terms": (Field("TERM", "term", required=True), Field("SEQUENCE", "term_number")),
+    "people": (
+        Field("EMPLOYEE_ID", "faculty_id", required=True),
+        Field("GIVEN_NAME", "trim(first_name)"),
+        Field("FAMILY_NAME", "trim(last_name)"),
+        Field("EMAIL", "lower(trim(email))"),
+        Field("DEPARTMENT", "department"),
+        Field("JOB_TITLE", "trim(rank)"),
+        Field("WORKER_TYPE", "trim(employee_type)"),
+        Field("LOCATION", "trim(campus)"),
         Field("MAX_WEEKLY_HOURS", "max_load_hours_per_week"),
     ),
     "courses": (
-        Field("COURSE_ID", "course_code", True, 20),
-        Field("TITLE", "trim(course_name)", True, 200),
-        Field("DEPARTMENT", "department", True, refers_to="departments"),
+        Field("COURSE_ID", "course_code", required=True),
+        Field("TITLE", "trim(course_name)"),
+        Field("DEPARTMENT", "department"),
         Field("CREDITS", "credits"),
         Field("CONTACT_HOURS", "contact_hours_per_week"),
-        Field("INSTRUCTION_MODE", "delivery_mode", max_length=30),
+        Field("INSTRUCTION_MODE", "delivery_mode"),
     ),
     "sections": (
-        Field("SECTION_ID", "section_id", True, 20),
-        Field("COURSE_ID", "course_code", True, refers_to="courses"),
-        Field("TERM", "term", True, refers_to="terms"),
-        Field("EMPLOYEE_ID", "faculty_id", True, refers_to="employees"),
-        Field("WEEKLY_HOURS", "hours", True),
+        Field("SECTION_ID", "section_id", required=True),
+        Field("COURSE_ID", "course_code"),
+        Field("TERM", "term"),
+        Field("EMPLOYEE_ID", "faculty_id"),
+        Field("WEEKLY_HOURS", "hours"),
         Field("START_DATE", "if(is_dated, to_date(start_date), null)"),
         Field("END_DATE", "if(is_dated, to_date(end_date), null)"),
         Field("MEETING_DAYS", "array_join(weekdays, ' ')"),
@@ -76,12 +79,27 @@ IMPORT_LAYOUT = {
 }
 
 
+def layout_of(field_list: DataFrame) -> Layout:
+    """The layout that a planning system publishes as a table of its fields."""
+    listed = field_list.orderBy("field_id").limit(_MOST_FIELDS + 1).collect()
+    if len(listed) > _MOST_FIELDS:
+        raise ValueError(f"A layout cannot have more than {_MOST_FIELDS} fields")
+    files: dict[str, list[Field]] = {name: [] for name in IMPORT_LAYOUT}
+    for row in listed:
+        if row.file_name not in files:
+            raise ValueError(f"There is nothing to fill the file {row.file_name!r} with")
+        column = "`{}`".format(row.source_column.replace("`", "``"))
+        field = Field(row.field_name, column, row.required, row.max_length, row.refers_to)
+        files[row.file_name].append(field)
+    return {name: fields for name, fields in files.items() if fields}
+
+
 def export_import_files(
     store: Store,
     sections: DataFrame,
     people: DataFrame,
     courses: DataFrame,
-    layout: Mapping[str, Sequence[Field]] = IMPORT_LAYOUT,
+    layout: Layout = IMPORT_LAYOUT,
 ) -> DataFrame:
     """Write the import files and their reject list as CSV, and return their control totals.
 
@@ -106,7 +124,7 @@ def export_import_files(
 def _sources(sections: DataFrame, people: DataFrame, courses: DataFrame) -> dict[str, DataFrame]:
     """The rows behind each import file, with the columns that a layout may draw on."""
     departments = people.select("department").union(courses.select("department"))
-    terms = sections.select("term").dropna().distinct()
+    terms = sections.select("term").union(courses.select("term")).dropna().distinct()
     timetable = sections.withColumns(meeting_columns()).withColumns(
         {
             "is_dated": has_period(),
@@ -117,7 +135,7 @@ def _sources(sections: DataFrame, people: DataFrame, courses: DataFrame) -> dict
     return {
         "departments": departments.dropna().distinct(),
         "terms": terms.withColumn("term_number", term_number("term")),
-        "employees": people,
+        "people": people,
         "courses": courses,
         "sections": timetable,
     }
@@ -131,7 +149,7 @@ def _check(rows: DataFrame, fields: Sequence[Field], accepted: Mapping[str, Data
         length = F.coalesce(F.length(F.col(field.name).cast("string")), F.lit(0))
         if field.required:
             faults.append(F.when(length == 0, f"{field.name} is missing"))
-        if field.max_length:
+        if field.max_length is not None:
             faults.append(F.when(length > field.max_length, f"{field.name} is too long"))
         if field.refers_to:
             parent, found = accepted[field.refers_to], f"_found_{field.name}"
@@ -143,7 +161,7 @@ def _check(rows: DataFrame, fields: Sequence[Field], accepted: Mapping[str, Data
     return staged(records.select(*names, F.coalesce(*faults).alias("reason")))
 
 
-def _control_totals(store: Store, layout: Mapping[str, Sequence[Field]]) -> DataFrame:
+def _control_totals(store: Store, layout: Layout) -> DataFrame:
     def totals(name: str, key: str) -> DataFrame:
         checksum = F.coalesce(F.sum(F.crc32(key).cast("decimal(20,0)")), F.lit(0))
         sums = store.read(name).agg(F.count("*").alias("exported"), checksum.alias("key_checksum"))

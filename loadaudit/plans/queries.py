@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadaudit.curation import tables
+from loadaudit.curation.deliveries import changed_records
 from loadaudit.curation.view import CuratedCampus
+from loadaudit.frames import labelled, union_all
 from loadaudit.issues.log import IssueLog
-from loadaudit.plans.erp import export_import_files
-from loadaudit.plans.intake import FILES, load_deliveries, raw_table
+from loadaudit.plans.chair_review import review_pack
+from loadaudit.plans.erp import IMPORT_LAYOUT, Layout, export_import_files
+from loadaudit.plans.intake import FILES, after_deliveries, load_deliveries, raw_table
 from loadaudit.plans.refresh import refresh
 from loadaudit.plans.revalidation import finding_changes
 from loadaudit.plans.validation import ValidationRun
-from loadaudit.schemas import ASSIGNMENTS, FACULTY
+from loadaudit.schemas import ASSIGNMENTS, AVAILABILITY, COURSES, FACULTY
 from loadaudit.sources.campus import Campus
 from loadaudit.sources.scratch import output_folder, output_store
 from loadaudit.validation.rules import STANDARD_RULES
@@ -51,6 +54,26 @@ def upsert_faculty_deliveries(spark: SparkSession, folder: str, location: str |
     return tables.apply_faculty_deliveries(store, store.read(raw_table(FACULTY)))
 
 
+def curate_deliveries(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Carry all deliveries through to the four stored curated tables; list the records they change.
+
+    A delivered person or course also decides about older rows, so sections can come or go with it.
+    """
+    before, store = CuratedCampus(spark, folder), output_store(spark, location)
+    load_deliveries(store, before.raw.intake_lines)
+    store.commit(*tables.all_writes(*after_deliveries(before.raw, store)))
+    comparisons = [
+        (ASSIGNMENTS, before.sections, tables.SECTIONS, ASSIGNMENTS.key),
+        (FACULTY, before.people, tables.FACULTY, FACULTY.key),
+        (COURSES, before.courses, tables.COURSES, COURSES.key),
+        (AVAILABILITY, before.slots, tables.AVAILABILITY, (*AVAILABILITY.key, "start_minute")),
+    ]
+    return union_all(
+        labelled(changed_records(earlier, store.read(table), keys), entity=entity.label)
+        for entity, earlier, table, keys in comparisons
+    )
+
+
 def validation_run(
     spark: SparkSession, folder: str, location: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -121,7 +144,17 @@ def full_refresh(
     return refresh(spark, folder, output_folder(spark, location), run_time)
 
 
-def erp_import_export(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def chair_review_pack(
+    spark: SparkSession, folder: str, location: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Publish the chairs' reports under the allow-list; return each department's figures by term."""
+    allowlist = Campus(spark, folder).allowlist
+    return review_pack(spark, folder, allowlist, output_folder(spark, location), run_time)
+
+
+def erp_import_export(
+    spark: SparkSession, folder: str, location: str | None = None, layout: Layout = IMPORT_LAYOUT
+) -> DataFrame:
     """Write the curated tables as a planning system's import files; return the control totals."""
     campus, store = CuratedCampus(spark, folder), output_store(spark, location)
-    return export_import_files(store, campus.sections, campus.people, campus.courses)
+    return export_import_files(store, campus.sections, campus.people, campus.courses, layout)

@@ -1,90 +1,108 @@
-"""The dashboard reports, computed straight from a folder of raw campus tables."""
+"""The dashboard reports, computed from a folder of raw campus tables.
 
-from __future__ import annotations
+Those that take a selection also run on the output folder of a refresh, from its stored tables.
+"""
 
-from collections.abc import Iterable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadaudit.curation.view import CuratedCampus
+from loadaudit.curation import tables
+from loadaudit.curation.view import EVERYTHING, CuratedCampus, Selection
 from loadaudit.reports import courses, estimates, faculty, overview, problems
-from loadaudit.sources.scratch import output_store
-from loadaudit.sources.store import Replace
+from loadaudit.reports.drilldown import drill_down
+from loadaudit.sources.campus import Campus
+from loadaudit.sources.scratch import output_folder, output_store
+from loadaudit.sources.store import Replace, Store
 from loadaudit.validation.flags import flag_all_rules
 
+_LATEST_TERM = Selection(terms=["Fall 2023"])
+_SAMPLE_SLICE = Selection(
+    terms=["Spring 2023", "Fall 2023"], departments=["Foundation Studies", "Languages & Letters", "Midwifery"]
+)
+
 
-def overview_totals(spark: SparkSession, folder: str) -> DataFrame:
+def overview_totals(spark: SparkSession, folder: str, only: Selection = EVERYTHING) -> DataFrame:
     """The headline numbers over all terms."""
-    campus = CuratedCampus(spark, folder)
-    return overview.overview_totals(campus.sections, campus.raw.issue_log)
+    campus = CuratedCampus(spark, folder, only)
+    return overview.overview_totals(campus.sections, campus.issues)
 
 
-def workload_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def workload_distribution(spark: SparkSession, folder: str, only: Selection = EVERYTHING) -> DataFrame:
     """Sections and hours by department, by term and by delivery mode."""
-    campus = CuratedCampus(spark, folder)
+    campus = CuratedCampus(spark, folder, only)
     return overview.workload_distribution(campus.sections, campus.courses)
 
 
-def top_faculty(spark: SparkSession, folder: str) -> DataFrame:
+def top_faculty(spark: SparkSession, folder: str, only: Selection = EVERYTHING) -> DataFrame:
     """The ten people with the most hours."""
-    campus = CuratedCampus(spark, folder)
+    campus = CuratedCampus(spark, folder, only)
     return overview.top_faculty(campus.sections, campus.people)
 
 
-def term_trend(spark: SparkSession, folder: str) -> DataFrame:
+def term_trend(spark: SparkSession, folder: str, only: Selection = EVERYTHING) -> DataFrame:
     """How each department's hours change from term to term."""
-    campus = CuratedCampus(spark, folder)
+    campus = CuratedCampus(spark, folder, only)
     return overview.term_trend(campus.sections, campus.courses)
 
 
-def slice_report(
-    spark: SparkSession,
-    folder: str,
-    terms: Iterable[str] | None = ("Spring 2023", "Fall 2023"),
-    departments: Iterable[str] | None = ("Foundation Studies", "Languages & Letters", "Midwifery"),
-) -> DataFrame:
+def slice_report(spark: SparkSession, folder: str, only: Selection = _SAMPLE_SLICE) -> DataFrame:
     """The overview figures for the chosen terms and departments."""
-    campus = CuratedCampus(spark, folder)
-    return overview.slice_report(campus.sections, campus.courses, terms, departments)
+    campus = CuratedCampus(spark, folder, only)
+    return overview.slice_report(campus.sections, campus.courses)
 
 
-def faculty_profile(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_drilldown(
+    spark: SparkSession, folder: str, only: Selection = _LATEST_TERM, location: str | None = None
+) -> DataFrame:
+    """From term through department, course and person down to sections, from stored curated tables.
+
+    Unless ``folder`` has them stored already, they are first written to ``location``.
+    """
+    if tables.SECTIONS not in Store(spark, f"{folder}/{tables.STORE}"):
+        records, folder = Campus(spark, folder).records, output_folder(spark, location)
+        Store(spark, f"{folder}/{tables.STORE}").commit(*tables.record_writes(records))
+    campus = CuratedCampus(spark, folder, only)
+    return drill_down(campus.sections, campus.term_sections, campus.people, campus.courses)
+
+
+def faculty_profile(spark: SparkSession, folder: str, only: Selection = EVERYTHING) -> DataFrame:
     """Each person's hours against their cap in every term, idle terms included."""
-    campus = CuratedCampus(spark, folder)
-    return faculty.faculty_profile(campus.sections, campus.people)
+    campus = CuratedCampus(spark, folder, only)
+    return faculty.faculty_profile(campus.term_sections, campus.selected_people)
 
 
-def utilization(spark: SparkSession, folder: str) -> DataFrame:
+def utilization(spark: SparkSession, folder: str, only: Selection = EVERYTHING) -> DataFrame:
     """Hours as a percentage of the cap, by person, department and term."""
-    return faculty.utilization(faculty_profile(spark, folder))
+    return faculty.utilization(faculty_profile(spark, folder, only))
 
 
-def load_status(spark: SparkSession, folder: str) -> DataFrame:
+def load_status(spark: SparkSession, folder: str, only: Selection = EVERYTHING) -> DataFrame:
     """Red, yellow and green load indicators per department and term."""
-    return faculty.load_status(faculty_profile(spark, folder))
+    return faculty.load_status(faculty_profile(spark, folder, only))
 
 
-def faculty_assignments(spark: SparkSession, folder: str, faculty_id: str | None = None) -> DataFrame:
+def faculty_assignments(spark: SparkSession, folder: str, only: Selection = EVERYTHING) -> DataFrame:
     """The drill-down from a person, or from everyone, to their sections and courses."""
-    campus = CuratedCampus(spark, folder)
-    return faculty.faculty_assignments(campus.sections, campus.courses, faculty_id)
+    campus = CuratedCampus(spark, folder, only)
+    return faculty.faculty_assignments(campus.sections, campus.courses)
 
 
-def faculty_availability(spark: SparkSession, folder: str) -> DataFrame:
+def faculty_availability(spark: SparkSession, folder: str, only: Selection = EVERYTHING) -> DataFrame:
     """Each person's weekly availability."""
-    campus = CuratedCampus(spark, folder)
-    return faculty.faculty_availability(campus.slots, campus.people)
+    campus = CuratedCampus(spark, folder, only)
+    return faculty.faculty_availability(campus.slots, campus.selected_people)
 
 
-def course_profile(spark: SparkSession, folder: str) -> DataFrame:
+def course_profile(spark: SparkSession, folder: str, only: Selection = EVERYTHING) -> DataFrame:
     """Each course's details, with the sections, hours and instructors that it takes."""
-    campus = CuratedCampus(spark, folder)
+    campus = CuratedCampus(spark, folder, only)
     return courses.course_profile(campus.sections, campus.courses)
 
 
-def course_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def course_distribution(spark: SparkSession, folder: str, only: Selection = EVERYTHING) -> DataFrame:
     """Each course's load by section, delivery mode, term and instructor."""
-    campus = CuratedCampus(spark, folder)
+    campus = CuratedCampus(spark, folder, only)
     return courses.course_distribution(campus.sections, campus.courses)
 
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from loadaudit.curation.view import Selection
 from loadaudit.inspection import queries as inspection
 from loadaudit.inspection.keys import heavy_keys
 from loadaudit.reports import queries
@@ -19,14 +20,15 @@ def folder(request):
 
 
 def test_unset_filters_keep_every_section(spark, awkward_campus):
-    slices = records(queries.slice_report(spark, awkward_campus, terms=None, departments=None))
+    slices = records(queries.slice_report(spark, awkward_campus, Selection()))
     assert sum(row.sections for row in slices) == len(expected("curate_assignments", awkward_campus))
 
 
 def test_the_drill_down_to_one_person(spark, awkward_campus):
     own = [row for row in bag(expected("faculty_assignments", awkward_campus)) if row[0] == "F1"]
     assert own
-    assert bag(queries.faculty_assignments(spark, awkward_campus, " f1")) == Counter(own)
+    only = Selection(faculty_ids=[" f1"])
+    assert bag(queries.faculty_assignments(spark, awkward_campus, only)) == Counter(own)
 
 
 @pytest.mark.parametrize(
