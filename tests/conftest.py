@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from loadaudit.session import PAIR_ROWS, SORT_ROWS, THRESHOLDS, build_session
+from loadaudit.session import FAN_OUT_ROWS, PAIR_ROWS, SORT_ROWS, THRESHOLDS, build_session
 from tests.campuses import awkward_tables, write_campus
+from tests.runs import Recorder
 
 
 @pytest.fixture(scope="session")
@@ -44,17 +46,24 @@ def settings(spark):
 @pytest.fixture(params=["ordinary keys", "hot keys"])
 def either_plan(request, settings):
     """Run a test twice: as usual, and with all but the smallest groups treated as huge."""
-    settings({SORT_ROWS: 5, PAIR_ROWS: 5} if request.param == "hot keys" else THRESHOLDS)
+    settings({SORT_ROWS: 5, PAIR_ROWS: 5, FAN_OUT_ROWS: 2} if request.param == "hot keys" else THRESHOLDS)
 
 
 @pytest.fixture(scope="session")
-def small_campus():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_campus():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_campus(sample_data):
+    return str(sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_campus(sample_data):
+    return str(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +74,22 @@ def awkward_campus(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_campus(tmp_path_factory):
     return write_campus(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """A module's selected queries by name and campus, running side by side in sessions of their own.
+
+    On such small tables most of a query's time is planning, which uses a single core.
+    """
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in items if "running" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch:
+        pool, run = ThreadPoolExecutor(4), Recorder(patch).run
+        yield {
+            (name, campus): pool.submit(
+                run, spark, name, request.getfixturevalue(campus), with_plans=campus == "small_campus"
+            )
+            for name, campus in dict.fromkeys((case["name"], case["campus"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)

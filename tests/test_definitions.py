@@ -1,12 +1,12 @@
-"""Every query returns what its SQL definition says, on sample, awkward and empty tables."""
+"""Every query returns what its SQL definition says, on sample, awkward and empty tables, by a sound plan."""
 
-from concurrent.futures import ThreadPoolExecutor
+import re
 
 import pytest
 
 from loadaudit.catalog import all_queries
 from loadaudit.definitions import has_sql_definition
-from loadaudit.session import BROADCAST_ROWS, PAIR_ROWS, SORT_ROWS
+from loadaudit.session import BROADCAST_ROWS, FAN_OUT_ROWS, PAIR_ROWS, SORT_ROWS
 from tests.compare import bag, expected
 
 QUERIES = all_queries()
@@ -18,32 +18,37 @@ WITH_A_PLAN_FOR_HOT_KEYS = [
     "assignment_history",
     "faculty_profile",
     "meeting_clashes",
+    "join_capacity",
+    "enrich_assignments",
+    "issue_log_rebuild",
 ]
-
-
-@pytest.fixture(scope="module")
-def running(spark, request):
-    """The selected queries by name and campus, running side by side in sessions of their own.
-
-    On such small tables most of a query's time is planning, which uses a single core.
-    """
-
-    def run(name, folder):
-        return QUERIES[name](spark.newSession(), folder).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (name, campus): pool.submit(run, name, request.getfixturevalue(campus))
-        for name, campus in ((case["name"], case["campus"]) for case in cases)
-    }
-    pool.shutdown(cancel_futures=True)
+# These need a grand total, which one task adds up from one partial result per task.
+WITH_A_GRAND_TOTAL = {
+    "approx_heavy_keys",
+    "chair_review_pack",
+    "course_hours_forecast",
+    "duplicate_key_summary",
+    "erp_import_export",
+    "faculty_load_segments",
+    "full_refresh",
+    "impute_bad_hours",
+    "issue_auto_close",
+    "issue_backlog_weekly",
+    "issue_close",
+    "issue_log_rebuild",
+    "overload_conflict_summary",
+    "overload_risk_model",
+    "overview_totals",
+    "validation_rerun_guarded",
+    "validation_resume",
+    "validation_run",
+}
 
 
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("campus", ["small_campus", "awkward_campus", "empty_campus"])
 def test_a_query_equals_its_definition(running, request, campus, name):
-    result, wanted = running[name, campus].result(), expected(name, request.getfixturevalue(campus))
+    result, wanted = running[name, campus].result().rows, expected(name, request.getfixturevalue(campus))
     assert result.column_names == wanted.column_names
     assert [field.type.id for field in result.schema] == [field.type.id for field in wanted.schema]
     assert bag(result) == bag(wanted)
@@ -53,12 +58,23 @@ def test_a_query_equals_its_definition(running, request, campus, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
 @pytest.mark.parametrize("campus", ["empty_campus"])
 def test_a_query_without_a_definition_finds_nothing_in_empty_tables(running, campus, name):
-    rows = bag(running[name, campus].result())
+    rows = bag(running[name, campus].result().rows)
     with_figures = [row for row in rows if any(value != 0 for value in row[1:])]
     assert with_figures == ([("overview_totals", 1)] if name == "full_refresh" else [])
 
 
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("campus", ["small_campus"])
+def test_no_step_uses_python_a_cross_join_or_a_single_task(running, campus, name):
+    plans = "\n".join(running[name, campus].result().plans)
+    assert plans and not re.search("Python|Pandas|InArrow|CartesianProduct|NestedLoop", plans)
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plans)
+    assert all("functions=[partial_" in step or "functions=[merge_" in step for step in gathered)
+    assert bool(gathered) == (name in WITH_A_GRAND_TOTAL)
+
+
 @pytest.mark.parametrize("name", WITH_A_PLAN_FOR_HOT_KEYS)
 def test_with_most_keys_hot_and_nothing_broadcast(spark, settings, awkward_campus, name):
-    settings({SORT_ROWS: 3, PAIR_ROWS: 3, BROADCAST_ROWS: 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+    settings({SORT_ROWS: 3, PAIR_ROWS: 3, FAN_OUT_ROWS: 2, BROADCAST_ROWS: 2})
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert bag(QUERIES[name](spark, awkward_campus)) == bag(expected(name, awkward_campus))

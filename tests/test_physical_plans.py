@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from loadaudit.catalog import all_queries
 from loadaudit.curation import tables
+from loadaudit.curation.view import Selection
+from loadaudit.operators.groups import mark_surplus
 from loadaudit.operators.joins import lookup, repeat_rows, tiled_join
 from loadaudit.operators.ordered import OrderedGroups
 from loadaudit.operators.pairs import overlap_join
 from loadaudit.operators.periods import count_overlaps
+from loadaudit.schemas import ASSIGNMENTS, COURSES, FACULTY
 from loadaudit.session import PAIR_ROWS
 from loadaudit.sources.campus import Campus
 from loadaudit.sources.deliveries import read_lines
 from loadaudit.sources.store import Store
+from loadaudit.validation.detectors import overlapping_pairs
+from tests.campuses import assignment, course, person, write_campus
 
 QUERIES = all_queries()
 
@@ -55,15 +60,6 @@ def one_key(spark, size):
     return spark.range(size, numPartitions=16).withColumn("key", (F.col("id") < 0).cast("string"))
 
 
-@pytest.mark.parametrize(
-    "name", ["validate_all", "flag_assignments", "utilization", "meeting_clashes", "issue_backlog_weekly"]
-)
-def test_no_python_no_cross_join_and_no_single_task(spark, small_campus, plan_of, name):
-    main_plan = plan_of(QUERIES[name](spark, small_campus))
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", main_plan)
-    assert "SinglePartition" not in main_plan or "Subquery" in main_plan
-
-
 def test_a_rule_reads_only_its_columns_and_sums_before_it_shuffles(spark, small_campus, plan_of):
     plan = plan_of(QUERIES["rule_overload"](spark, small_campus))
     assert set(re.findall("ReadSchema: struct<(.*)>", plan)) == {
@@ -84,11 +80,18 @@ def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(spark, small_ca
     assert re.search("WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, small_campus)))
 
 
-def test_a_report_on_one_term_skips_the_other_folders(spark, small_campus, tmp_path, plan_of):
-    store = Store(spark, tmp_path)
-    store.commit(*tables.section_writes(Campus(spark, small_campus).records))
-    plan = plan_of(store.read(tables.SECTIONS, only=["FALL 2023"]))
-    assert re.search(r"PartitionFilters: \[[^]]*FALL_2023", plan)
+def test_a_report_on_one_term_skips_the_other_folders(spark, settings, small_campus, tmp_path, plan_of):
+    settings({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    Store(spark, tmp_path / tables.STORE).commit(*tables.record_writes(Campus(spark, small_campus).records))
+    for name in ("workload_distribution", "dashboard_drilldown"):
+        plan = plan_of(QUERIES[name](spark, tmp_path, Selection(terms=["fall 2023 "])))
+        scans = [line for line in plan.splitlines() if tables.SECTIONS in line]
+        assert scans and all(re.search(r"PartitionFilters: \[[^]]*FALL_2023", scan) for scan in scans)
+    assert {len(list(term.glob("*.parquet"))) for term in tmp_path.rglob("term_folder=*")} == {1}
+
+
+def test_ordinary_keys_are_shuffled_once_to_mark_their_surplus(spark, plan_of):
+    assert plan_of(mark_surplus(spark.range(100), F.col("id") % 50, ["id"], "surplus")).count("Exchange") == 1
 
 
 def test_numbering_the_lines_of_a_large_file_does_not_shuffle_them(spark, settings, tmp_path, plan_of):
@@ -131,3 +134,34 @@ def test_a_busy_key_is_not_compared_with_itself_row_by_row(spark):
 
     all_at_once = chain.withColumn("end", F.expr("TIMESTAMP_NTZ '2099-12-31 00:00:00'"))
     assert count_overlaps(all_at_once, ["key"], "pairs").first().pairs == size * (size - 1) // 2
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("join_capacity", 1_500_000),
+        ("rule_department_mismatch", 1_500_000),
+        ("near_duplicate_faculty", 2_878_800),
+    ],
+)
+def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark, like_a_cluster, tmp_path, name, rows):
+    namesakes = [person(f"F{n}", name=("Ana Marsh", "Anna Marsh")[n % 2]) for n in range(2_400)]
+    campus = {
+        ASSIGNMENTS: [assignment(f"S{n}", "") for n in range(3_000)],
+        FACULTY: [person("", "Law")] * 500 + namesakes,
+        COURSES: [course("P1")],
+    }
+    result = QUERIES[name](spark, write_campus(tmp_path, campus))
+    assert result.count() == rows and largest_task_share(result) < 0.2
+
+
+def test_rows_of_one_section_id_are_not_compared_with_each_other(spark):
+    # All of these overlap, so comparing them would take 4 * 10**10 steps.
+    size = 200_000
+    rows = spark.range(size, numPartitions=8).selectExpr(
+        "if(id = 7, 'OTHER', 'PLACEHOLDER') AS section_id",
+        "'F1' AS faculty_id",
+        "TIMESTAMP_NTZ '2023-01-01 00:00:00' + id * INTERVAL 1 SECOND AS start_date",
+        "TIMESTAMP_NTZ '2023-06-01 00:00:00' AS end_date",
+    )
+    assert overlapping_pairs(rows).count() == size - 1
