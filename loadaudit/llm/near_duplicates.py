@@ -2,8 +2,9 @@
 
 1. Equal texts collapse into one node, and each node's sketch puts it into one bucket per band.
 2. Every member of a bucket is aligned with one leader, so a bucket costs as much as it has members.
-3. Where the members of a bucket did not all join one leader, two of the others may still be alike.
-   Those pairs are found through their rarest shingles, which misses none, and aligned as well.
+3. Where that leaves a bucket with several connected groups, two of its members may still be alike.
+   Those pairs are found through their rarest shingles, which misses none. They are aligned in
+   growing batches, and pairs whose groups have been connected meanwhile are skipped.
 4. The classes are the connected components of the pairs that aligned.
 
 No bucket is capped, held by one task or expanded into all its pairs.
@@ -26,6 +27,12 @@ from loadaudit.operators.groups import first_per_key
 from loadaudit.operators.joins import lookup, tiled_join
 from loadaudit.sources.scratch import staged, staged_result
 
+# Partners that agree in these look the same to the filters.
+_COHORT = ("shingle", "partner_group", "partner_size")
+# The first batch joins so many rows per rare shingle, and each further one this many times more.
+_BATCH_GROWTH = 4
+_LOTS = 2**40
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -78,8 +85,7 @@ class NearDuplicates:
             .agg(F.min("doc_id").alias("doc_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        roots = connected_components(self._links(nodes, texts))
-        rooted = lookup(nodes.drop("keys"), roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rooted = _with_root(nodes.drop("keys"), self._roots(nodes, texts), "node", "root")
         firsts = first_per_key(rooted, ["root"], ["doc_id", "address"]).select(
             "root", F.col("doc_id").alias("class_id"), F.col("node").alias("kept_node")
         )
@@ -88,20 +94,19 @@ class NearDuplicates:
         is_kept = (F.col("node") == F.col("kept_node")) & F.col("doc_id").eqNullSafe(F.col("class_id"))
         return lookup(members, classes, "address").select(*members.columns, "class_id", is_kept.alias("is_kept"))
 
-    def _links(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-        """Enough aligned pairs of ``node`` and ``partner`` to connect all that are alike."""
+    def _roots(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        """Each ``node`` that is linked to a smaller one, with the smallest in its class as ``root``."""
         buckets = _shared_buckets(nodes)
         wanted = staged(lookup(nodes.drop("keys"), buckets, "node", "semi"))
         fetched = lookup(texts, wanted, ["doc_id", "address"], nulls_match=True)
         hashed = per_value(_signed_word_hashes, "array<long>")("text")
         words = staged(fetched.select("node", hashed.alias("words")).dropDuplicates(["node"]))
 
-        led = staged(self._aligned(_pairs_with_leaders(buckets), words))
-        undecided = staged(_undecided(buckets, led))
+        roots = connected_components(self._aligned(_pairs_with_leaders(buckets), words))
+        undecided = staged(_undecided(buckets, roots))
         if undecided.isEmpty():
-            return led.select("node", "partner")
-        others = self._aligned(self._pairs_by_rare_shingles(lookup(words, undecided, "node")), words)
-        return led.select("node", "partner").unionByName(others)
+            return roots
+        return self._join_groups(roots, self._rare_shingles(lookup(words, undecided, "node")), words)
 
     def _bucket_keys(self, text: Column) -> Column:
         def order_minhash(text: str) -> np.ndarray | None:
@@ -120,8 +125,12 @@ class NearDuplicates:
         both = lookup(lookup(pairs, words, "node"), words.toDF("partner", "partner_words"), "partner")
         return both.where(per_value(banded_alignment, "boolean")("words", "partner_words")).select(*pairs.columns)
 
-    def _pairs_by_rare_shingles(self, undecided: DataFrame) -> DataFrame:
-        """Every pair from different groups that can still be alike (prefix and position filters).
+    def _suffices(self, left: str, total_size: Column) -> Column:
+        """Whether so many matches would link two texts that have ``total_size`` shingles together."""
+        return F.col(left) >= total_size * self.similarity / (1 + self.similarity) - TOLERANCE
+
+    def _rare_shingles(self, undecided: DataFrame) -> DataFrame:
+        """The shingles of which a text has to share one with any that is like it (a prefix filter).
 
         With all shingles in one order, rare ones first, two texts can match no more of them than
         either has ``left`` from the first one they share. A passage that many texts have in common
@@ -131,11 +140,6 @@ class NearDuplicates:
         def labelled_shingles(words: np.ndarray) -> np.ndarray:
             return occurrence_labelled(shingles_of(words, self.shingle_words)).view(np.int64)
 
-        def suffices(left: str, size: str, other_size: Column) -> Column:
-            share = self.similarity / (1 + self.similarity)
-            return F.col(left) >= share * (F.col(size) + other_size) - TOLERANCE
-
-        size, partner_size = F.col("size"), F.col("partner_size")
         shingles = undecided.select(
             "node",
             "group",
@@ -147,26 +151,42 @@ class NearDuplicates:
             F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("crosses")
         )
         from_the_end = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle"))
-        probes = staged(
+        return staged(
             lookup(shingles, spread.where("crosses"), "shingle")
             .select("shingle", "node", "group", "size", F.row_number().over(from_the_end).alias("left"))
-            .where(suffices("left", "size", size * self.similarity))
+            .where(self._suffices("left", F.col("size") * (1 + self.similarity)))
         )
+
+    def _join_groups(self, roots: DataFrame, rare: DataFrame, words: DataFrame) -> DataFrame:
+        """The roots once every two groups are joined that have a pair of like texts."""
+        both_sizes = F.col("size") + F.col("partner_size")
         # The partner is the shorter text of a pair, so it has to share more of itself.
-        partners = probes.where(suffices("left", "size", size)).toDF(
+        partners = rare.where(self._suffices("left", 2 * F.col("size"))).toDF(
             "shingle", "partner", "partner_group", "partner_size", "partner_left"
         )
         # A text first meets whole cohorts, so that it passes its own group and hopeless ones at once.
-        cohort = ["shingle", "partner_group", "partner_size"]
-        cohorts = staged(partners.groupBy(*cohort).agg(F.max("partner_left").alias("most_left")))
+        cohorts = partners.groupBy(*_COHORT).agg(
+            F.max("partner_left").alias("most_left"), F.count("*").alias("partners")
+        )
         promising = staged(
-            tiled_join(probes, cohorts, ["shingle"])
-            .where(F.expr("group != partner_group AND (partner_size, partner_group) < (size, group)"))
-            .where(suffices("left", "size", partner_size) & suffices("most_left", "size", partner_size))
-            .select("node", "size", *cohort)
+            tiled_join(rare, staged(cohorts), ["shingle"])
+            .where("group != partner_group AND (partner_size, partner_group) < (size, group)")
+            .where(self._suffices("left", both_sizes) & self._suffices("most_left", both_sizes))
+            .select("node", "size", "partners", *_COHORT)
         )
-        pairs = tiled_join(promising, partners, cohort).where(suffices("partner_left", "size", partner_size))
-        return pairs.select("node", "partner").distinct()
+
+        lot = F.pmod(F.xxhash64("partner"), F.lit(_LOTS)) / _LOTS
+        first_batch, done = _BATCH_GROWTH * rare.count(), 0.0
+        while work := promising.agg(F.sum("partners")).first()[0]:
+            reached = max(_BATCH_GROWTH * done, done + first_batch / work)
+            met = tiled_join(promising, partners.where((lot >= done) & (lot < reached)), _COHORT)
+            pairs = met.where(self._suffices("partner_left", both_sizes)).select("node", "partner").distinct()
+            roots = connected_components(roots.union(self._aligned(pairs, words)))
+            if reached >= 1:
+                break
+            now = _with_root(_with_root(promising, roots, "node", "own"), roots, "partner_group", "other")
+            promising, done = staged(now.where("own != other").select(*promising.columns)), reached
+        return roots
 
 
 def _signed_word_hashes(text: str) -> np.ndarray:
@@ -181,7 +201,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _pairs_with_leaders(buckets: DataFrame) -> DataFrame:
-    """Each node with the leader of each of its buckets as its ``partner``, and the leader's ``pull``.
+    """Each node with the leader of each of its buckets as its ``partner``.
 
     The leader is the member whose buckets are the fullest. That favours the original of a family
     of edited copies, which is the text most likely to be near all the others.
@@ -189,18 +209,19 @@ def _pairs_with_leaders(buckets: DataFrame) -> DataFrame:
     pulls = buckets.groupBy("node").agg(F.sum("members").alias("pull"))
     strongest = F.max(F.struct("pull", F.col("node").alias("partner"))).alias("leader")
     leaders = lookup(buckets, pulls, "node").groupBy("bucket").agg(strongest).select("bucket", "leader.*")
-    pairs = lookup(buckets, leaders, "bucket").select("node", "partner", "pull")
+    pairs = lookup(buckets, leaders, "bucket").select("node", "partner")
     return pairs.where(F.col("node") != F.col("partner")).distinct()
 
 
-def _undecided(buckets: DataFrame, led: DataFrame) -> DataFrame:
-    """The nodes of the buckets that may hold further links, each with its ``group``.
+def _undecided(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes of the buckets that may hold further links, each with its connected ``group``.
 
-    A group is named after the strongest leader that a node aligned with, so it is connected. The
-    only pair of a bucket of two has been aligned already.
+    The only pair of a bucket of two has been aligned already.
     """
-    groups = led.groupBy("node").agg(F.max(F.struct("pull", "partner"))["partner"].alias("group"))
-    grouped = lookup(buckets.where(F.col("members") > 2), groups, "node", "left")
-    grouped = grouped.select("bucket", "node", F.coalesce("group", "node").alias("group"))
-    divided = grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("divided")).where("divided")
-    return lookup(grouped, divided, "bucket").select("node", "group").distinct()
+    grouped = _with_root(buckets.where(F.col("members") > 2), roots, "node", "group")
+    divided = grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("divided"))
+    return lookup(grouped, divided.where("divided"), "bucket").select("node", "group").distinct()
+
+
+def _with_root(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataFrame:
+    return lookup(rows, roots.toDF(node, root), node, "left").withColumn(root, F.coalesce(root, node))
