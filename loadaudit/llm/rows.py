@@ -9,9 +9,13 @@ from loadaudit.operators.joins import lookup
 
 ROW = "row"
 
+_BITS_PER_KEY = 32
+_PAGE_BITS = 2**15
+_MOST_PAGES = 2**13
 
-def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+def text_or_empty(column: str = "text") -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def content_address() -> Column:
@@ -33,3 +37,18 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
 def joined(rows: DataFrame, facts: DataFrame, how: str, **keys: Column) -> DataFrame:
     """The ``packed`` rows joined to the facts whose columns equal ``keys``. Nulls match."""
     return lookup(packed(rows, **keys), facts, list(keys), how, nulls_match=True)
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``wanted``, and the rest, which a join then need not shuffle.
+
+    The sieve is a broadcast bitmap of key hashes. It never exceeds 32 MB: beyond some eight million
+    keys it only lets more rows through that are not wanted.
+    """
+    pages = min(wanted.count() * _BITS_PER_KEY // _PAGE_BITS + 1, _MOST_PAGES)
+    place = F.pmod(F.xxhash64(key), F.lit(pages * _PAGE_BITS))
+    page, bit = F.floor(place / _PAGE_BITS), (place % _PAGE_BITS).cast("int")
+    bitmap = wanted.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    is_set = (page == F.col("page")) & (F.getbit(byte, bit % 8) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "semi"), rows.join(F.broadcast(bitmap), is_set, "anti")

@@ -25,7 +25,7 @@ from loadaudit.llm.personal_data import (
     IDENTIFIERS,
     TITLES,
 )
-from loadaudit.llm.rows import ROW, content_address, joined, text_or_empty, unpacked
+from loadaudit.llm.rows import ROW, content_address, packed, sieve, text_or_empty, unpacked
 from loadaudit.operators.groups import first_per_key
 from loadaudit.operators.joins import lookup
 from loadaudit.sources.scratch import staged, staged_result
@@ -70,10 +70,11 @@ class Surrogates:
         """The rows with surrogates in their ``text``, and ``n_replaced``, the number of mentions.
 
         A text without personal data stays exactly as it is, a null one included. Repeated rows are
-        all kept, and equal texts stay equal.
+        all kept, and equal texts stay equal. Few texts are shuffled besides those that change.
         """
         edits = staged_result(lambda: self._edits(docs))
-        rows = joined(docs, edits, "left", address=content_address())
+        likely, clean = sieve(packed(docs, address=content_address()), edits, "address")
+        rows = lookup(likely, edits, "address", "left").unionByName(clean, allowMissingColumns=True)
         text = F.col(ROW)["text"].cast("string")
         pieces = F.zip_with(F.split(text, _pattern(F.col("names"))), "replacements", _run_together)
         rewritten = F.when(F.isnull("replacements"), text).otherwise(F.array_join(pieces, ""))
@@ -119,11 +120,13 @@ class Surrogates:
             taken = lookup(union_all([real, *assigned]), drawn, _CLAIM, "semi")
             is_free = F.isnull("taken") & ~F.col("surrogate").isin(list(self._given_surrogates))
             checked = lookup(drawn, taken.select(*_CLAIM, F.lit(True).alias("taken")), _CLAIM, "left")
-            wishes = staged(first_per_key(checked.withColumn("free", is_free), _ENTITY, [F.desc("free"), "draw"]))
+            first_free = [F.desc("free"), "draw"]
+            wishes = staged(first_per_key(checked.withColumn("free", is_free), _ENTITY, first_free))
             winners = first_per_key(wishes.where("free"), _CLAIM, ["value"])
             assigned.append(staged(winners.select(*_ENTITY, "surrogate")))
             growth = F.col("growth") + (~F.col("free") & F.lit(turn > 0)).cast("int")
-            waiting = staged(lookup(wishes, assigned[-1], _ENTITY, "anti").select(*_ENTITY, growth.alias("growth")))
+            losers = lookup(wishes, assigned[-1], _ENTITY, "anti")
+            waiting = staged(losers.select(*_ENTITY, growth.alias("growth")))
         raise RuntimeError("The corpus holds more IP addresses than there are unused ones to stand in")
 
     def _edits(self, docs: DataFrame) -> DataFrame:
@@ -175,7 +178,8 @@ class Surrogates:
             _redrawn(F.regexp_extract(value, r"@.*\.", 0), F.col("domain_seed")),
             F.substring_index(value, ".", -1),
         )
-        stem, ending = (F.regexp_extract(value, rf"^(.{{2,}}?)({'|'.join(GENDERED_ENDINGS)}|)\z", n) for n in (1, 2))
+        stem_and_ending = rf"^(.{{2,}}?)({'|'.join(GENDERED_ENDINGS)}|)\z"
+        stem, ending = (F.regexp_extract(value, stem_and_ending, group) for group in (1, 2))
         digits = _redrawn(F.concat(value, more_digits), seed)
         surrogate = (
             F.when(kind == "email", email)
@@ -221,7 +225,8 @@ def _redrawn(text: Column, seed: Column) -> Column:
     """The text with each letter and digit replaced by one of its alphabet."""
 
     def redraw(character: Column, place: Column) -> Column:
-        alphabet = F.coalesce(*(F.when(character.rlike(kind), letters) for kind, letters in ALPHABETS), character)
+        choices = [F.when(character.rlike(kind), letters) for kind, letters in ALPHABETS]
+        alphabet = F.coalesce(*choices, character)
         pick = F.pmod(F.xxhash64(seed, place), F.length(alphabet)).cast("int")
         return F.substr(alphabet, pick + 1, F.lit(1))
 
