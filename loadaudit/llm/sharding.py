@@ -8,12 +8,12 @@ Memory", 1998).
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadaudit.llm.rows import ROW, packed, unpacked
@@ -26,7 +26,9 @@ _MIN_BUCKETS_PER_SHARD = 16
 _FIELD_OVERHEAD_BYTES = 16
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 32 * 2**20) -> DataFrame:
+def shuffle_into_shards(
+    rows: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 32 * 2**20
+) -> DataFrame:
     """All rows with their ``shard`` from 0 and their ``slot`` in it, gapless from 0.
 
     The shards' row counts are at most one apart. The order depends on the rows' values and the
@@ -42,7 +44,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     records = packed(rows)
     identity, size = _identity_and_size(records.schema[ROW].dataType)
     census = staged(
-        records.groupBy(identity.alias("identity")).agg(F.count("*").alias("copies"), F.sum(size).alias("size"))
+        records.select(identity.alias("identity"), size.alias("size"))
+        .groupBy("identity")
+        .agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
     )
     total, total_bytes, most_copies = census.agg(F.sum("copies"), F.sum("size"), F.max("copies")).first()
     if not total:
@@ -59,9 +63,15 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     starts = _bucket_starts(repeat_rows(census, F.col("copies"), "copy").groupBy(bucket).count())
 
     placed = scattered.select(ROW).schema.add("shard", "integer").add("slot", "long")
-    deal = partial(_deal_bucket, seed, total, shards)
-    shuffled = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket"))
-    return unpacked(shuffled.applyInArrow(lambda held, start: deal(held, start), placed), "shard", "slot")
+    # Spark sends times in the session's zone but expects them back in UTC.
+    is_large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    as_expected = to_arrow_schema(placed, prefers_large_types=is_large)
+
+    def deal(held: pa.Table, start: pa.Table) -> pa.Table:
+        return _deal_bucket(seed, total, shards, held, start).cast(as_expected)
+
+    shuffled = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket")).applyInArrow(deal, placed)
+    return unpacked(shuffled, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
@@ -96,7 +106,8 @@ def _identity_and_size(fields: StructType) -> tuple[Column, Column]:
 def _bucket_starts(counts: DataFrame) -> DataFrame:
     """For each bucket, how many rows lie in the buckets before it."""
     line = OrderedGroups.of(staged(counts.withColumn("line", F.lit(0))), ["line"], ["bucket"])
-    return line.through("end", SUM, "count").rows().select("bucket", (F.col("end") - F.col("count")).alias("start"))
+    start = F.col("end") - F.col("count")
+    return line.through("end", SUM, "count").rows().select("bucket", start.alias("start"))
 
 
 def _deal_bucket(seed: int, total: int, shards: int, held: pa.Table, start: pa.Table) -> pa.Table:
