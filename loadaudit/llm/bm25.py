@@ -52,7 +52,8 @@ class Bm25Index:
         while True:
             cursors.sort(key=attrgetter("entry"))
             bounds = accumulate(cursor.bound for cursor in cursors)
-            pivot = next((cursor.entry for cursor, most in zip(cursors, bounds) if most >= threshold), math.inf)
+            in_reach = (cursor.entry for cursor, most in zip(cursors, bounds) if most >= threshold)
+            pivot = next(in_reach, math.inf)
             if pivot == math.inf:
                 return
             leading = [cursor for cursor in cursors if cursor.entry <= pivot]

@@ -71,14 +71,15 @@ class Decontamination:
         empty part has a null overlap. An item shorter than one term is never found. Repeated items
         count once; repeated documents repeat their leaks. The corpus is not shuffled.
         """
-        parts = [F.coalesce(F.col(part).cast("string"), F.lit("")).alias(part) for part in ("question", "answer")]
+        parts = [text_or_empty(part).alias(part) for part in ("question", "answer")]
         distinct = items.select(F.col("item_id").cast("long"), *parts).distinct()
         length = F.length("question") + F.length("answer") + 1
         line = OrderedGroups.of(distinct.withColumn("line", F.lit(0)), ["line"], distinct.columns)
         number = F.floor((F.col("end") - length) / self.index_characters)
-        placed = staged(line.through("end", SUM, length).rows().select(*distinct.columns, number.alias("index")))
+        placed = staged(line.through("end", SUM, length).rows().withColumn("index", number))
         indexes = range((placed.agg(F.max("index")).first()[0] or 0) + 1)
-        return union_all(self._scan(docs, placed.where(F.col("index") == index).drop("index")) for index in indexes)
+        shares = (placed.where(F.col("index") == index).select(*distinct.columns) for index in indexes)
+        return union_all(self._scan(docs, share) for share in shares)
 
     def clean(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """The rows, unchanged, of the documents without a leak. Rows that share an id go together."""

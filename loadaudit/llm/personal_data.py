@@ -37,12 +37,15 @@ GIVEN_NAMES = {
     ).split(),
     ("Latin", "male"): (
         "Ahmed Andreas Andrew Anthony Antonio Carlos Charles Christopher Daniel David Edward Francisco "
-        "François George Hans Henry Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Luis Manuel "
-        "Matthew Michael Miguel Mohammed Nicolas Paul Pedro Peter Pierre Richard Robert Stefan Thomas William"
+        "François George Hans Henry Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Luis "
+        "Manuel Matthew Michael Miguel Mohammed Nicolas Paul Pedro Peter Pierre Richard Robert Stefan "
+        "Thomas William"
     ).split(),
     ("Latin", "either"): "Alex Andrea Casey Chris Dominique Jamie Kim Robin Sam Sasha".split(),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
+    ("Cyrillic", "male"): (
+        "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей"
+    ).split(),
     ("Greek", "female"): "Αικατερίνη Άννα Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }

@@ -64,7 +64,8 @@ def secret_spans(spark: SparkSession, folder: str, location: str | None = None)
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        labels = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(labels, ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
     return found.select(
@@ -142,7 +143,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the largest inner product."""
     embeddings = read_table(spark, folder, "embeddings")
-    return NeighbourSearch(count=20).search(embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), embeddings)
+    queries = embeddings.where(F.col("vec_id") % QUERY_SPACING == 0)
+    return NeighbourSearch(count=20).search(queries, embeddings)
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:

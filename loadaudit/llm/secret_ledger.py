@@ -102,26 +102,27 @@ class SecretLedger:
         holder = F.xxhash64(*path_columns)
         places = versions.select(*path_columns, "text")
         addressed = packed(places, blob=content_address(), holder=holder, text=text_or_empty())
-        references = staged(addressed.select(F.col("row").dropFields("text").alias("row"), "blob", "holder"))
+        holdings = staged(addressed.select(F.col("row").dropFields("text").alias("row"), "blob", "holder"))
 
-        unseen = staged(self._unseen(references))
+        unseen = staged(self._unseen(holdings))
         if not unseen.isEmpty():
             # Joining on the holder too fetches a blob from one of its paths, however many it has.
             blobs = lookup(addressed.drop("row"), unseen, ["blob", "holder"])
             self.store.commit(Append(FINDINGS, self._findings(blobs)), Append(SCANS, unseen))
 
-        found = lookup(references, staged(self._spans_by_blob()), "blob", "left")
+        found = lookup(holdings, staged(self._spans_by_blob()), "blob", "left")
         return unpacked(found.withColumn("spans", F.coalesce("spans", F.array())), "spans")
 
     @property
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules])
 
-    def _unseen(self, references: DataFrame) -> DataFrame:
+    def _unseen(self, holdings: DataFrame) -> DataFrame:
         """Each blob that some rule has not scanned, with those rule versions and one holder."""
-        blobs = references.groupBy("blob").agg(F.min("holder").alias("holder"))
+        blobs = holdings.groupBy("blob").agg(F.min("holder").alias("holder"))
         # A blob has at most one entry for each rule version there has been.
-        seen = self.store.read(SCANS).groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
+        all_versions = F.flatten(F.collect_list("rule_versions"))
+        seen = self.store.read(SCANS).groupBy("blob").agg(all_versions.alias("seen"))
         missing = F.array_except(self._versions, F.coalesce("seen", F.array()))
         unseen = lookup(blobs, seen, "blob", "left").select("blob", "holder", missing.alias("rule_versions"))
         return unseen.where(F.size("rule_versions") > 0)

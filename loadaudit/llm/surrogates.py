@@ -34,9 +34,9 @@ _ENTITY = ["kind", "value"]
 _CLAIM = ["kind", "surrogate"]
 _NUMBERS = ("card", "national_id", "phone")
 
-# Most entities keep the one candidate of the first round. The others then draw several at once.
-_DRAWS_PER_ROUND = 64
-_MAX_ROUNDS = 40
+# Most entities keep the one candidate of the first turn. The others then draw several at once.
+_DRAWS_PER_TURN = 64
+_MAX_TURNS = 40
 
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]{0,40}+(?:-\p{Lu}[\p{L}\p{M}]{1,40}+)?"
 _WORD_START, _WORD_END = r"(?=\p{Lu})(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -113,7 +113,7 @@ class Surrogates:
         assigned = [entities.where(is_given).withColumn("surrogate", swaps[F.col("value")])]
         real = entities.withColumn("surrogate", F.col("value"))
         waiting = entities.where(~is_given).withColumn("growth", F.lit(0))
-        for turn in range(_MAX_ROUNDS):
+        for turn in range(_MAX_TURNS):
             if waiting.isEmpty():
                 return union_all(assigned)
             drawn = staged(self._candidates(waiting, turn))
@@ -162,10 +162,10 @@ class Surrogates:
         return {name: other for ring in rings for name, other in zip(ring, ring[1:] + ring[:1])}
 
     def _candidates(self, entities: DataFrame, turn: int) -> DataFrame:
-        """Each entity with each ``surrogate`` that it draws in this round."""
+        """Each entity with each ``surrogate`` that it draws in this turn."""
         kind, value, seed, growth = map(F.col, ("kind", "value", "seed", "growth"))
         more_letters, more_digits = F.rpad(F.lit(""), growth, "na"), F.repeat(F.lit("0"), growth)
-        draws = F.sequence(F.lit(1), F.lit(_DRAWS_PER_ROUND if turn else 1))
+        draws = F.sequence(F.lit(1), F.lit(_DRAWS_PER_TURN if turn else 1))
         domain = F.substring_index(value, "@", -1)
         seeded = entities.withColumn("draw", F.explode(draws)).withColumns(
             {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Callable
 from pathlib import Path
 from typing import Any
@@ -32,7 +33,7 @@ def ship_library(spark: SparkSession) -> None:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
     folder = Folder(spark, scratch_folder(spark, "library"))
-    context.addPyFile(folder.publish(f"{package.name}-tasks.zip", content.getvalue()))
+    context.addPyFile(folder.publish(f"{package.name}-{uuid.uuid4().hex}.zip", content.getvalue()))
     _supplied.add(context)
 
 

@@ -14,7 +14,7 @@ import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadaudit.llm.rows import packed, unpacked
+from loadaudit.llm.rows import packed, text_or_empty, unpacked
 from loadaudit.llm.tasks import per_value
 
 # The vocabulary is broadcast, so it may hold no more characters than this.
@@ -115,7 +115,7 @@ def judge_urls(
     def find_terms(url: str | None) -> tuple:
         return shared.value.judge(url)
 
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    url = text_or_empty("url")
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, part) for part in (1, 2))
     parsed = packed(
         pages,
@@ -125,7 +125,8 @@ def judge_urls(
     )
     ruled = parsed.select("*", "found.*", _longest_rule(rules).alias("ruling"))
     by_terms = F.when(F.col("rejected"), "block").otherwise("allow")
-    judged = ruled.withColumns({"rule": F.col("ruling.rule"), "verdict": F.coalesce("ruling.verdict", by_terms)})
+    verdict = F.coalesce("ruling.verdict", by_terms)
+    judged = ruled.withColumns({"rule": F.col("ruling.rule"), "verdict": verdict})
     return unpacked(judged, "host", "path", "rule", "verdict", "strict_terms", "soft_terms", "soft_weight")
 
 
