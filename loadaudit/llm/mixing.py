@@ -83,7 +83,8 @@ class Mixture:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix itself: every row, unchanged, as many times as the ``plan`` takes it."""
         taken = self.plan(docs).where(F.col("copies") > 0).select("doc_id", "source", "copies")
-        rows = joined(docs, taken, "inner", doc_id=F.col("doc_id"), source=_source())
+        # The plan grows with the corpus, but compresses so well that Spark would risk a broadcast.
+        rows = joined(docs, taken.hint("merge"), "inner", doc_id=F.col("doc_id"), source=_source())
         return unpacked(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
     def _plan(self, docs: DataFrame) -> DataFrame:
