@@ -7,6 +7,8 @@ say what becomes of nulls, repeated rows and ties; no documents in means none ou
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadaudit.llm.decontamination import Decontamination
@@ -14,6 +16,7 @@ from loadaudit.llm.language import keep_identified
 from loadaudit.llm.near_duplicates import NearDuplicates
 from loadaudit.llm.queries import MIXTURE, SHARDS, benchmark_items, read_table, training_profiles
 from loadaudit.llm.sharding import shuffle_into_shards
+from loadaudit.session import build_session
 from loadaudit.sources.scratch import output_store, short_lived_staging
 from loadaudit.sources.store import Replace
 
@@ -66,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFr
                 store.commit(Replace(name, stage(spark, docs, sf_dir)))
         docs = store.read(name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("--input", required=True, help="folder with the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="store for the stages; repeat it to resume")
+    options = parser.parse_args()
+    shards = run(build_session(options.local), options.input, options.output)
+    shards.groupBy("shard").count().orderBy("shard").show(SHARDS)
+
+
+if __name__ == "__main__":
+    main()
