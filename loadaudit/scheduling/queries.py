@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadaudit.curation.sections import curate_sections
 from loadaudit.curation.view import CuratedCampus
 from loadaudit.scheduling import conflicts, cover, meetings
 from loadaudit.scheduling.rebalance import rebalance
@@ -51,7 +52,10 @@ def cover_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_rebalance(spark: SparkSession, folder: str) -> DataFrame:
-    """The moves that end all overloads and double bookings without breaking another rule."""
+    """The moves that end all overloads and double bookings without breaking another rule.
+
+    Sections that the allow-list lets a person teach for another department count like their others.
+    """
     campus = CuratedCampus(spark, folder)
-    allowlist = campus.raw.allowlist
-    return rebalance(campus.sections, campus.people, campus.courses, campus.slots, allowlist)
+    sections = curate_sections(campus.raw.records_with_allowlist)
+    return rebalance(sections, campus.people, campus.courses, campus.slots, campus.raw.allowlist)
