@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadaudit.llm.order_minhash import TOLERANCE, aligns, occurrence_labelled, shingles_of, sketch
-from loadaudit.llm.rows import ROW, content_address, joined, text_or_empty, unpacked
+from loadaudit.llm.rows import ROW, content_address, joined, sieve, text_or_empty, unpacked
 from loadaudit.llm.tasks import per_value
 from loadaudit.llm.words import word_hashes
 from loadaudit.operators.components import connected_components
@@ -92,13 +92,15 @@ class NearDuplicates:
         classes = lookup(rooted.drop("doc_id"), firsts, "root")
         members = sketched.groupBy("doc_id", "address").agg(F.count("*").alias("rows"))
         is_kept = (F.col("node") == F.col("kept_node")) & F.col("doc_id").eqNullSafe(F.col("class_id"))
-        return lookup(members, classes, "address").select(*members.columns, "class_id", is_kept.alias("is_kept"))
+        classed = lookup(members, classes, "address")
+        return classed.select(*members.columns, "class_id", is_kept.alias("is_kept"))
 
     def _roots(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         """Each ``node`` that is linked to a smaller one, with the smallest in its class as ``root``."""
         buckets = _shared_buckets(nodes)
         wanted = staged(lookup(nodes.drop("keys"), buckets, "node", "semi"))
-        fetched = lookup(texts, wanted, ["doc_id", "address"], nulls_match=True)
+        likely, _ = sieve(texts, wanted, "doc_id")
+        fetched = lookup(likely, wanted, ["doc_id", "address"], nulls_match=True)
         hashed = per_value(_signed_word_hashes, "array<long>")("text")
         words = staged(fetched.select("node", hashed.alias("words")).dropDuplicates(["node"]))
 
@@ -123,7 +125,8 @@ class NearDuplicates:
             return aligns(shingles_of(first, size), shingles_of(second, size), self.similarity)
 
         both = lookup(lookup(pairs, words, "node"), words.toDF("partner", "partner_words"), "partner")
-        return both.where(per_value(banded_alignment, "boolean")("words", "partner_words")).select(*pairs.columns)
+        are_alike = per_value(banded_alignment, "boolean")("words", "partner_words")
+        return both.where(are_alike).select(*pairs.columns)
 
     def _suffices(self, left: str, total_size: Column) -> Column:
         """Whether so many matches would link two texts that have ``total_size`` shingles together."""
