@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadaudit.llm.order_minhash import TOLERANCE, aligns, occurrence_labelled, shingles_of, sketch
-from loadaudit.llm.rows import ROW, content_address, joined, sieve, text_or_empty, unpacked
+from loadaudit.llm.rows import ROW, content_address, packed, sieve, text_or_empty, unpacked
 from loadaudit.llm.tasks import per_value
 from loadaudit.llm.words import word_hashes
 from loadaudit.operators.components import connected_components
@@ -66,12 +66,15 @@ class NearDuplicates:
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """One row of each class, unchanged: the one with the smallest id, once even if it repeats."""
-        keepers = self._members(docs).where("is_kept")
-        keys = {"doc_id": F.col("doc_id"), "address": content_address()}
-        kept = joined(docs, keepers.select(*keys), "inner", **keys)
-        if not keepers.where(F.col("rows") > 1).isEmpty():
-            kept = first_per_key(kept, list(keys), [F.xxhash64(F.col(ROW).cast("string"))])
-        return unpacked(kept)
+        members, is_repeated = self._members(docs), F.col("rows") > 1
+        keepers = members.where("is_kept")
+        keys = ["doc_id", "address"]
+        rows = packed(docs, doc_id=F.col("doc_id"), address=content_address())
+        doubtful, singular = sieve(rows, members.where(~F.col("is_kept") | is_repeated), "doc_id")
+        kept = lookup(doubtful, keepers.select(*keys), keys, nulls_match=True)
+        if not keepers.where(is_repeated).isEmpty():
+            kept = first_per_key(kept, keys, [F.xxhash64(F.col(ROW).cast("string"))])
+        return unpacked(kept).union(unpacked(singular))
 
     def _members(self, docs: DataFrame) -> DataFrame:
         texts = docs.select("doc_id", content_address().alias("address"), text_or_empty().alias("text"))
