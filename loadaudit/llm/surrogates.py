@@ -49,8 +49,8 @@ class Surrogates:
       one mail domain share a surrogate domain. A phone keeps its country code. A card keeps its
       first digit and its Luhn sum, so a valid number stays valid.
     - A name is a title or one of ``given_names`` followed by a capitalised word. Its parts are then
-      replaced wherever they stand in that text. A family name keeps an ending that shows gender,
-      and given names trade places within their own list of script and gender.
+      replaced wherever they stand in that text. A family name keeps an ending that shows gender and
+      gets a new stem. Given names trade places within their own list of script and gender.
     - No surrogate, other than a given name, is an entity that really occurs in the corpus.
 
     Surrogates follow from the ``key`` by HMAC-SHA256, so reruns agree. The key can be worked out
@@ -167,9 +167,12 @@ class Surrogates:
         more_letters, more_digits = F.rpad(F.lit(""), growth, "na"), F.repeat(F.lit("0"), growth)
         draws = F.sequence(F.lit(1), F.lit(_DRAWS_PER_TURN if turn else 1))
         domain = F.substring_index(value, "@", -1)
+        stem_and_ending = rf"^(.{{2,}}?)({'|'.join(GENDERED_ENDINGS)}|)\z"
+        stem, ending = (F.regexp_extract(value, stem_and_ending, group) for group in (1, 2))
+        drawn_for = F.when(kind == "family_name", stem).otherwise(value)
         seeded = entities.withColumn("draw", F.explode(draws)).withColumns(
             {
-                "seed": keyed_hash(self._key, F.concat_ws(":", kind, F.lit(turn), "draw", value)),
+                "seed": keyed_hash(self._key, F.concat_ws(":", kind, F.lit(turn), "draw", drawn_for)),
                 "domain_seed": keyed_hash(self._key, F.concat(F.lit("domain:"), domain)),
             }
         )
@@ -178,8 +181,6 @@ class Surrogates:
             _redrawn(F.regexp_extract(value, r"@.*\.", 0), F.col("domain_seed")),
             F.substring_index(value, ".", -1),
         )
-        stem_and_ending = rf"^(.{{2,}}?)({'|'.join(GENDERED_ENDINGS)}|)\z"
-        stem, ending = (F.regexp_extract(value, stem_and_ending, group) for group in (1, 2))
         digits = _redrawn(F.concat(value, more_digits), seed)
         surrogate = (
             F.when(kind == "email", email)

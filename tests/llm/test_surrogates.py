@@ -82,7 +82,9 @@ def test_names_keep_gender_script_and_family(result):
     assert family != doctor
 
     people = r"(\w+) ([А-Я][а-я]+)ова, (\w+) ([А-Я][а-я]+)ов, (\w+) [Α-Ω][α-ω]+ος, [а-я]+@[а-я]+\.рф"
-    given = re.fullmatch(people, result["scripts"]).groups()[::2]
+    parts = re.fullmatch(people, result["scripts"]).groups()
+    given, stems = parts[::2], parts[1::2]
+    assert stems[0] == stems[1]
     for name, kind in zip(given, [("Cyrillic", "female"), ("Cyrillic", "male"), ("Greek", "male")]):
         assert name in GIVEN_NAMES[kind]
 
