@@ -29,7 +29,8 @@ from loadaudit.sources.scratch import staged, staged_result
 
 # Partners that agree in these look the same to the filters.
 _COHORT = ("shingle", "partner_group", "partner_size")
-# The first batch joins so many rows per rare shingle, and each further one this many times more.
+# The first batch joins so many rows per rare shingle. Each further one covers more of the partners.
+_FIRST_BATCH = 4
 _BATCH_GROWTH = 4
 _LOTS = 2**40
 
@@ -182,7 +183,7 @@ class NearDuplicates:
         )
 
         lot = F.pmod(F.xxhash64("partner"), F.lit(_LOTS)) / _LOTS
-        first_batch, done = _BATCH_GROWTH * rare.count(), 0.0
+        first_batch, done = _FIRST_BATCH * rare.count(), 0.0
         while work := promising.agg(F.sum("partners")).first()[0]:
             reached = max(_BATCH_GROWTH * done, done + first_batch / work)
             met = tiled_join(promising, partners.where((lot >= done) & (lot < reached)), _COHORT)

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadaudit.llm import near_duplicates
 from loadaudit.llm.near_duplicates import NearDuplicates
 from loadaudit.llm.order_minhash import aligns, banded_matches, occurrence_labelled, shingles_of, sketch
 from loadaudit.llm.words import word_hashes
@@ -96,6 +97,14 @@ def test_large_groups_are_settled_without_aligning_their_pairs(spark, monkeypatc
     assert sum(aligned) < pairs_within_groups / 50
 
 
+def test_a_family_without_its_original_is_joined_in_several_batches(spark, monkeypatch):
+    author = Author(6)
+    original = author.words(90)
+    texts = [author.edited(original, 2) for _ in range(250)]
+    monkeypatch.setattr(near_duplicates, "_FIRST_BATCH", 0.01)
+    assert classes(spark, texts) == plain_classes(texts)
+
+
 def test_odd_rows_have_a_class_and_one_row_of_each_class_stays(spark):
     long = Author(4).words(200_000)
     rows = [(1, None), (2, ""), (3, "?!"), (4, "Ka ti."), (5, "ka, TI"), (6, "ka ti no"), (6, "ka ti no")]
