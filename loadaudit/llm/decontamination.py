@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from loadaudit.frames import union_all
 from loadaudit.llm.bm25 import Bm25Index
-from loadaudit.llm.rows import joined, text_or_empty, unpacked
+from loadaudit.llm.rows import packed, sieve, text_or_empty, unpacked
 from loadaudit.llm.tasks import per_value
 from loadaudit.llm.words import ngram_hashes, positions_in, word_hashes
+from loadaudit.operators.joins import lookup
 from loadaudit.operators.ordered import SUM, OrderedGroups
 from loadaudit.sources.scratch import staged
 
@@ -84,7 +85,8 @@ class Decontamination:
     def clean(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """The rows, unchanged, of the documents without a leak. Rows that share an id go together."""
         leaking = staged(self.leaks(docs, items).select("doc_id").distinct())
-        return unpacked(joined(docs, leaking, "anti", doc_id=F.col("doc_id")))
+        suspects, others = sieve(packed(docs, doc_id=F.col("doc_id")), leaking, "doc_id")
+        return unpacked(lookup(suspects, leaking, "doc_id", "anti", nulls_match=True).union(others))
 
     def _scan(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex(items.collect(), self))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadaudit.frames import union_all
-from loadaudit.llm.rows import joined, text_or_empty, unpacked
+from loadaudit.llm.rows import packed, text_or_empty, unpacked
 from loadaudit.llm.tasks import ship_library
 from loadaudit.operators.joins import lookup
 from loadaudit.operators.ordered import SUM, OrderedGroups
@@ -83,8 +83,9 @@ class Mixture:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix itself: every row, unchanged, as many times as the ``plan`` takes it."""
         taken = self.plan(docs).where(F.col("copies") > 0).select("doc_id", "source", "copies")
+        keyed = packed(docs, doc_id=F.col("doc_id"), source=_source())
         # The plan grows with the corpus, but compresses so well that Spark would risk a broadcast.
-        rows = joined(docs, taken.hint("merge"), "inner", doc_id=F.col("doc_id"), source=_source())
+        rows = lookup(keyed, taken.hint("merge"), ["doc_id", "source"], nulls_match=True)
         return unpacked(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
     def _plan(self, docs: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadaudit.operators.joins import lookup
-
 ROW = "row"
 
 _BITS_PER_KEY = 32
@@ -34,11 +32,6 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col(ROW)[name].alias(name) for name in own), *added)
 
 
-def joined(rows: DataFrame, facts: DataFrame, how: str, **keys: Column) -> DataFrame:
-    """The ``packed`` rows joined to the facts whose columns equal ``keys``. Nulls match."""
-    return lookup(packed(rows, **keys), facts, list(keys), how, nulls_match=True)
-
-
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in ``wanted``, and the rest, which a join then need not shuffle.
 
