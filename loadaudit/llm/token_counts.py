@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -21,7 +21,7 @@ from loadaudit.llm.tasks import per_batch
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
 _SLICE_BYTES = 4 * 2**20
-_REMEMBERED_CHUNKS = 2**18
+_REMEMBERED_WORDS = 2**19
 _LONGEST_REMEMBERED_CHUNK = 40
 
 # Model and token options that would change a count and that are not implemented.
@@ -34,8 +34,13 @@ _UNSUPPORTED_MODEL_OPTIONS = (
 )
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
-# The split pattern of word-level tokenizers: contractions, letters, one digit, other signs.
+# The split patterns of word-level and of byte-level tokenizers.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Printable Latin characters. They are all composed, and every Unicode version classes them alike.
+_PLAIN = "".join(map(chr, [ord("\n"), *range(0x20, 0x7F), *range(0xA1, 0x130), *range(0x131, 0x180)]))
+# A byte-level vocabulary writes the bytes that do not print as the characters from U+0100 on.
+_BYTE_SYMBOLS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], range(0x100, 0x200)))
 # The last two UTF-8 bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDINGS = [
     int.from_bytes(chr(point).encode()[-2:], "big") for point in range(0x80, 0x3001) if chr(point).isspace()
@@ -105,15 +110,18 @@ class TokenCounter:
         self._word_end = model["end_of_word_suffix"] or ""
         self._alphabet = {token for token in model["vocab"] if len(token.removesuffix(self._word_end)) == 1}
         specials = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
-        self._cuts_at_spaces = _words_end_at_spaces(spec)
-        self._word_rules = json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
+        self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
+        self._plain_words = _pattern_for_plain_text(spec)
+        self._plain = frozenset(_PLAIN).difference(special[0] for special in specials)
+        self._lowers = {"type": "Lowercase"} in _steps_of(spec["normalizer"], "normalizers")
+        no_vocabulary = model | {"vocab": {}, "merges": []}
+        self._word_rules = json.dumps(spec | {"added_tokens": [], "model": no_vocabulary})
 
     def count_all(self, texts: pa.Array) -> np.ndarray:
         """The count of each text. Chunks that occur several times are counted once."""
         counts = [np.empty(0, np.int64)]
         for data, bounds in _slices(texts):
-            cuts = _chunk_bounds(data, bounds) if self._cuts_at_spaces else np.unique(bounds)
+            cuts = _chunk_bounds(data, bounds) if self._plain_words else np.unique(bounds)
             chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
             coded = chunks.dictionary_encode()
             distinct = np.fromiter(map(self._count_chunk, coded.dictionary.to_numpy(False)), np.int64)
@@ -127,19 +135,35 @@ class TokenCounter:
         total = len(parts) - 1
         for part in parts:
             normal = normalizer.normalize_str(part) if normalizer else part
-            for word, _ in pre_tokenizer.pre_tokenize_str(normal) if pre_tokenizer else [(normal, None)]:
-                symbols = [*word[:-1], word[-1:] + self._word_end]
-                if not self._alphabet.issuperset(symbols):
-                    symbols = [symbol for symbol in symbols if symbol in self._alphabet]
-                total += merged_length(symbols, self._ranks)
+            words = pre_tokenizer.pre_tokenize_str(normal) if pre_tokenizer else [(normal, None)]
+            total += sum(self._count_word(word) for word, _ in words)
         return total
 
     def _count_chunk(self, chunk: str) -> int:
-        return self._remembered(chunk) if len(chunk) <= _LONGEST_REMEMBERED_CHUNK else self.count(chunk)
+        """Short plain chunks, the bulk of most corpora, are split without calling the tokenizer."""
+        if len(chunk) > _LONGEST_REMEMBERED_CHUNK:
+            return self.count(chunk)
+        if self._plain_words and self._plain.issuperset(chunk):
+            words = self._plain_words.findall(chunk.lower() if self._lowers else chunk)
+            return sum(map(self._count_plain_word, words))
+        return self._count_short_text(chunk)
+
+    def _count_word(self, word: str) -> int:
+        symbols = [*word[:-1], word[-1:] + self._word_end]
+        if not self._alphabet.issuperset(symbols):
+            symbols = [symbol for symbol in symbols if symbol in self._alphabet]
+        return merged_length(symbols, self._ranks)
 
     @cached_property
-    def _remembered(self):
-        return lru_cache(_REMEMBERED_CHUNKS)(self.count)
+    def _count_plain_word(self) -> Callable[[str], int]:
+        def count(word: str) -> int:
+            return self._count_word(word.encode().decode("latin-1").translate(_BYTE_SYMBOLS))
+
+        return lru_cache(_REMEMBERED_WORDS)(count)
+
+    @cached_property
+    def _count_short_text(self) -> Callable[[str], int]:
+        return lru_cache(_REMEMBERED_WORDS // 4)(self.count)
 
     @cached_property
     def _steps(self):
@@ -148,24 +172,30 @@ class TokenCounter:
         return rules.normalizer, rules.pre_tokenizer
 
 
-def _words_end_at_spaces(spec: dict) -> bool:
-    """Whether it is certain that no step looks across the start of a run of white space."""
+def _steps_of(stage: dict | None, plural: str) -> list[dict]:
+    return stage.get(plural, [stage]) if stage else []
 
-    def steps(stage: dict | None, plural: str) -> list[dict]:
-        return stage.get(plural, [stage]) if stage else []
 
-    def is_local(step: dict) -> bool:
-        squeezes = step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-        return squeezes or step["type"] in ("NFC", "NFD", "Lowercase")
+def _pattern_for_plain_text(spec: dict) -> re.Pattern | None:
+    """The tokenizer's words among the ``_PLAIN`` characters, if its steps are the usual ones.
 
-    words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    splits = steps(spec["pre_tokenizer"], "pretokenizers")
-    return (
-        all(map(is_local, steps(spec["normalizer"], "normalizers")))
-        and all(step == words or step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splits)
-        and any(step == words or step.get("use_regex") for step in splits)
-        and not any(regex.search(r"\s", token["content"]) for token in spec["added_tokens"])
-    )
+    None of those steps looks across the start of a run of white space, so texts may be cut there.
+    """
+    by_words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+    harmless = [{"type": "NFC"}, {"type": "Lowercase"}]
+    match _steps_of(spec["pre_tokenizer"], "pretokenizers"):
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            pattern = _BYTE_PATTERN
+        case [cut, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}] if cut == by_words:
+            pattern = _WORD_PATTERN
+            harmless.append({"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+        case _:
+            return None
+    spans_spaces = any(re.search(r"\s", token["content"]) for token in spec["added_tokens"])
+    if spans_spaces or any(step not in harmless for step in _steps_of(spec["normalizer"], "normalizers")):
+        return None
+    letters, numbers = ("".join(filter(test, _PLAIN)) for test in (str.isalpha, str.isnumeric))
+    return re.compile(pattern.replace(r"\p{L}", letters).replace(r"\p{N}", numbers))
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
