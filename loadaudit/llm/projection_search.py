@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 _LEAF_POINTS = 128
-_NUMBERS_AT_ONCE = 2**17
+_QUERIES_AT_ONCE = 64
 _ROUNDING_SLACK = 1e-9
 
 
@@ -122,31 +122,38 @@ def search_block(
     """
     points, targets = projection.of_vectors(block.values), projection.of_queries(queries.values)
     leaves = KdTree(points, KdTree.depth_for(len(points), _LEAF_POINTS)).leaves
-    # Leaves differ in size by one. A short one repeats a point, which ``is_real`` masks.
-    sizes = np.array([len(leaf) for leaf in leaves])
-    members = np.array([np.resize(leaf, sizes.max()) for leaf in leaves])
-    is_real, leaf_points = np.arange(sizes.max()) < sizes[:, None], points[members]
-    gaps = squared_gaps(targets, leaf_points.min(axis=1), leaf_points.max(axis=1))
+    lows = np.array([points[leaf].min(axis=0) for leaf in leaves])
+    highs = np.array([points[leaf].max(axis=0) for leaf in leaves])
+    gaps = squared_gaps(targets, lows, highs)
+    point_squares, target_squares = (points**2).sum(axis=1), (targets**2).sum(axis=1)
+    lengths = np.linalg.norm(queries.values, axis=1)
+
+    def verify(rows: np.ndarray, asking: np.ndarray, reach: np.ndarray, bars: np.ndarray) -> tuple:
+        """Query, id and score of each row of a leaf that is within a query's reach and meets its bar."""
+        distances = target_squares[asking, None] + point_squares[rows] - 2 * targets[asking] @ points[rows].T
+        in_reach = distances <= reach[asking, None]
+        is_wanted = in_reach.any(axis=0)
+        scores = queries.values[asking] @ block.values[rows[is_wanted]].T
+        slack = _ROUNDING_SLACK * lengths[asking, None] * projection.longest
+        asker, place = np.nonzero(in_reach[:, is_wanted] & (scores + slack >= bars[asking, None]))
+        query, row = asking[asker], rows[is_wanted][place]
+        # A matrix product rounds by position. These sums do not, so equal vectors tie exactly.
+        scores = np.einsum("pd,pd->p", queries.values[query], block.values[row])
+        good = (scores >= bars[query]) & (block.ids[row] != queries.ids[query])
+        return query[good], block.ids[row[good]], scores[good]
 
     best = _BestSoFar(len(targets), count)
-    lengths = np.linalg.norm(queries.values, axis=1)
-    at_once = max(_NUMBERS_AT_ONCE // (sizes.max() * projection.width), 1)
     for next_leaves in gaps.argsort(kind="stable").T:
         bars = np.maximum(floors, best.scores[:, -1])
         reach = projection.reach(bars, lengths)
-        searching = np.flatnonzero(gaps[np.arange(len(targets)), next_leaves] <= reach)
-        if not searching.size:
+        is_searching = gaps[np.arange(len(targets)), next_leaves] <= reach
+        if not is_searching.any():
             break
         offers = []
-        for some in np.split(searching, range(at_once, len(searching), at_once)):
-            opened = next_leaves[some]
-            offsets = leaf_points[opened] - targets[some, None]
-            in_reach = np.einsum("qpd,qpd->qp", offsets, offsets) <= reach[some, None]
-            asker, place = np.nonzero(in_reach & is_real[opened])
-            query, row = some[asker], members[opened[asker], place]
-            scores = np.einsum("pd,pd->p", queries.values.take(query, axis=0), block.values.take(row, axis=0))
-            good = np.flatnonzero((scores >= bars[query]) & (block.ids[row] != queries.ids[query]))
-            offers.append((query[good], block.ids[row[good]], scores[good]))
+        for leaf in np.unique(next_leaves[is_searching]):
+            asking = np.flatnonzero(is_searching & (next_leaves == leaf))
+            for first in range(0, len(asking), _QUERIES_AT_ONCE):
+                offers.append(verify(leaves[leaf], asking[first : first + _QUERIES_AT_ONCE], reach, bars))
         best.offer(*map(np.concatenate, zip(*offers)))
     query, rank = np.nonzero(best.scores > -np.inf)
     return queries.ids[query], best.ids[query, rank], best.scores[query, rank]
