@@ -85,7 +85,8 @@ def multiplying_join(rows: DataFrame, *others: tuple[DataFrame, Sequence[str]])
     spark = rows.sparkSession
     few = threshold(spark, FAN_OUT_ROWS)
     crowded = []
-    for hot_keys in in_parallel(*(partial(find_hot_keys, other, keys, few) for other, keys in others)):
+    searches = [partial(find_hot_keys, other.dropna(subset=list(keys)), keys, few) for other, keys in others]
+    for hot_keys in in_parallel(*searches):
         if hot_keys:
             rows, hot = hot_keys.split(rows)
             crowded.append(hot)
