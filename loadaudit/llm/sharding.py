@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadaudit.llm.row_keys import ROW_KEY, RowCensus
 from loadaudit.llm.rows import ROW, packed, unpacked
 from loadaudit.llm.tasks import ship_library
-from loadaudit.operators.joins import repeat_rows
 from loadaudit.operators.ordered import SUM, OrderedGroups
 from loadaudit.sources.scratch import staged
 
@@ -34,33 +34,25 @@ def shuffle_into_shards(
     The shards' row counts are at most one apart. The order depends on the rows' values and the
     arguments alone, not on how the input is partitioned, so reruns and retried tasks agree. Nulls
     are values like any other. Repeated rows are all kept and scattered independently, so no value
-    can crowd a bucket. A task holds one bucket of about ``bucket_bytes`` at a time.
+    can crowd a bucket. A task holds one bucket of about ``bucket_bytes`` at a time; a row longer
+    than that stays whole. No rows give no shards, and an own ``shard`` or ``slot`` is replaced.
 
-    ``rows`` is read twice, first only to measure it, and must give the same rows both times.
+    ``rows`` is first read only to measure it, and must give the same rows when it is read again.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")
     ship_library(rows.sparkSession)
     records = packed(rows)
-    identity, size = _identity_and_size(records.schema[ROW].dataType)
-    census = staged(
-        records.select(identity.alias("identity"), size.alias("size"))
-        .groupBy("identity")
-        .agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
-    )
-    total, total_bytes, most_copies = census.agg(F.sum("copies"), F.sum("size"), F.max("copies")).first()
+    census = RowCensus(records.withColumn("size", _size(records.schema[ROW].dataType)))
+    total, total_bytes = census.keyed_measures().agg(F.count("*"), F.sum("size")).first()
     if not total:
         empty = packed(rows, shard=F.lit(0), slot=F.lit(0).cast("long"))
         return unpacked(empty, "shard", "slot")
 
     buckets = max(math.ceil(total_bytes / bucket_bytes), shards * _MIN_BUCKETS_PER_SHARD)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "identity", "copy"), F.lit(buckets)).alias("bucket")
-    if most_copies > 1:
-        records = repeat_rows(records.groupBy(ROW).count(), F.col("count"), "copy")
-    else:
-        records = records.withColumn("copy", F.lit(1).cast("long"))
-    scattered = records.withColumn("identity", identity).select(ROW, "identity.*", "copy", bucket)
-    starts = _bucket_starts(repeat_rows(census, F.col("copies"), "copy").groupBy(bucket).count())
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *ROW_KEY), F.lit(buckets)).alias("bucket")
+    scattered = census.keyed_rows().select("*", bucket)
+    starts = _bucket_starts(census.keyed_measures().groupBy(bucket).count())
 
     placed = scattered.select(ROW).schema.add("shard", "integer").add("slot", "long")
     # Spark sends times in the session's zone but expects them back in UTC.
@@ -90,17 +82,11 @@ def fisher_yates(count: int, *seeds: int) -> list[int]:
     return order
 
 
-def _identity_and_size(fields: StructType) -> tuple[Column, Column]:
-    """A 128-bit hash of a packed row's values, and about how many bytes it takes in memory."""
-    # Spark hashes no maps, so a value that holds one is hashed as text.
-    values = [
-        F.col(ROW)[field.name].cast("string" if "map<" in field.dataType.simpleString() else field.dataType)
-        for field in fields
-    ]
-    nulls = [value.isNull() for value in values]
-    halves = [F.xxhash64(F.lit(half), *values, *nulls).alias(half) for half in ("high", "low")]
-    lengths = [F.coalesce(F.octet_length(value.cast("string")), F.lit(0)).cast("long") for value in values]
-    return F.struct(*halves), sum(lengths, F.lit(_FIELD_OVERHEAD_BYTES * (len(values) + 4)))
+def _size(fields: StructType) -> Column:
+    """About how many bytes a packed row takes in memory."""
+    texts = [F.col(ROW)[name].cast("string") for name in fields.names]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(0)).cast("long") for text in texts]
+    return sum(lengths, F.lit(_FIELD_OVERHEAD_BYTES * (len(fields) + 4)))
 
 
 def _bucket_starts(counts: DataFrame) -> DataFrame:
@@ -113,7 +99,7 @@ def _bucket_starts(counts: DataFrame) -> DataFrame:
 def _deal_bucket(seed: int, total: int, shards: int, held: pa.Table, start: pa.Table) -> pa.Table:
     """Shuffle one bucket, and turn each row's place in the whole order into a shard and slot."""
     (bucket,) = start.to_pylist()
-    arrival_free = np.lexsort([held[name].to_numpy() for name in ("copy", "low", "high")])
+    arrival_free = np.lexsort([held[name].to_numpy() for name in ROW_KEY])
     order = arrival_free[fisher_yates(len(held), seed, bucket["bucket"])]
     places = bucket["start"] + np.arange(len(held))
     shard = places * shards // total

@@ -55,6 +55,16 @@ def test_nested_values_and_times_pass_through(spark):
     assert shuffle_into_shards(rows, 2).orderBy("id").drop("shard", "slot").collect() == rows.collect()
 
 
+def test_rows_that_differ_only_in_how_their_values_are_nested_get_slots_of_their_own(spark):
+    def variants(n):
+        return [([n, None], []), ([None, n], []), ([n], []), ([], [n]), ([], [n]), (None, [n])]
+
+    rows = table(spark, [row for n in range(50) for row in variants(n)], "a array<int>, b array<int>")
+    sharded = shuffle_into_shards(rows, 3).toArrow()
+    assert_even_and_gapless(records(sharded), 3)
+    assert bag(sharded.select(["a", "b"])) == bag(rows)
+
+
 @pytest.mark.parametrize("count", [0, 3, 100])
 def test_the_manifest_lists_what_the_shard_files_hold(spark, tmp_path, count):
     texts = [None, "", "é" * 1_000_000, *map(str, range(100))][:count]
