@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadaudit.frames import union_all
+from loadaudit.llm.row_keys import ROW_KEY, RowCensus
 from loadaudit.llm.rows import packed, text_or_empty, unpacked
 from loadaudit.llm.tasks import ship_library
 from loadaudit.operators.joins import lookup
@@ -71,28 +72,27 @@ class Mixture:
             raise ValueError("volume must be at least 0, max_copies at least 1 and fan_in at least 2")
 
     def plan(self, docs: DataFrame) -> DataFrame:
-        """Per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
+        """For every row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
 
         A source's copies miss its target by at most half of one document: the last one to stay
-        fractional, which is rounded to the nearer side. The draws are hashes of the seed and ids,
-        so reruns agree. Null is a source of its own. A null or wordless text has size 0 and no
-        copies. Rows of a source that share a ``doc_id``, null included, are one document.
+        fractional, which is rounded to the nearer side. Even the longest is never cut. The draws
+        are hashes of the seed and the rows' values, so reruns agree. Null is a source of its own.
+        A null or wordless text has size 0 and no copies. Every row is a document of its own, also
+        one that repeats or has a null id, and no rows give an empty plan.
         """
-        return staged_result(lambda: self._plan(docs))
+        return staged_result(lambda: self._plan(_census(docs)).drop(*ROW_KEY))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix itself: every row, unchanged, as many times as the ``plan`` takes it."""
-        taken = self.plan(docs).where(F.col("copies") > 0).select("doc_id", "source", "copies")
-        keyed = packed(docs, doc_id=F.col("doc_id"), source=_source())
-        # The plan grows with the corpus, but compresses so well that Spark would risk a broadcast.
-        rows = lookup(keyed, taken.hint("merge"), ["doc_id", "source"], nulls_match=True)
+        census = _census(docs)
+        taken = staged_result(lambda: self._plan(census).where("copies > 0").select(*ROW_KEY, "copies"))
+        # The plan grows with the corpus, so it is never broadcast.
+        rows = lookup(census.keyed_rows(), taken.hint("merge"), ROW_KEY)
         return unpacked(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
-    def _plan(self, docs: DataFrame) -> DataFrame:
-        ship_library(docs.sparkSession)
-        words = F.regexp_count(text_or_empty(), F.lit(_WORD))
-        measured = docs.select("doc_id", _source().alias("source"), words.alias("size"))
-        sized = staged(measured.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
+    def _plan(self, census: RowCensus) -> DataFrame:
+        sized = census.keyed_measures()
+        ship_library(sized.sparkSession)
         sources = sized.groupBy("source").agg(
             F.sum("size").alias("source_size"), F.ceil(F.count("*") / self.fan_in).alias("leaves")
         )
@@ -105,7 +105,7 @@ class Mixture:
             "target",
             F.floor(wanted).alias("whole"),
             ((wanted - F.floor(wanted)) * F.col("size")).alias("mass"),
-            F.pmod(F.xxhash64(F.lit(self.seed), "doc_id"), F.col("leaves")).alias("node"),
+            F.pmod(F.xxhash64(F.lit(self.seed), *ROW_KEY), F.col("leaves")).alias("node"),
         )
         rounded = self._round_in_tree(waiting, sources.agg(F.max("leaves")).first()[0] or 1)
         copies = F.col("whole") + (2 * F.col("mass") > F.col("size")).cast("long")
@@ -147,7 +147,7 @@ class Mixture:
 
     def _draw(self, purpose: str, height: int) -> Column:
         """A number in [0, 1) that is fixed for a document at one height of the tree."""
-        bits = F.xxhash64(F.lit(self.seed), F.lit(purpose), F.lit(height), "doc_id")
+        bits = F.xxhash64(F.lit(self.seed), F.lit(purpose), F.lit(height), *ROW_KEY)
         return F.shiftrightunsigned(bits, 11) / 2.0**53
 
 
@@ -175,11 +175,12 @@ def pivotal_rounding(masses: Sequence[float], sizes: Sequence[int], draws: Seque
 
 
 def _settle_node(node: pa.Table) -> pa.Table:
-    node = node.sort_by([("turn", "ascending"), ("doc_id", "ascending")])
+    node = node.sort_by([(name, "ascending") for name in ("turn", *ROW_KEY)])
     masses = pivotal_rounding(*(node[name].to_pylist() for name in ("mass", "size", "luck")))
     place = node.schema.get_field_index("mass")
     return node.set_column(place, node.field(place), [np.array(masses, np.float64)])
 
 
-def _source() -> Column:
-    return F.col("source").cast("string")
+def _census(docs: DataFrame) -> RowCensus:
+    words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
+    return RowCensus(packed(docs, doc_id=F.col("doc_id"), source=F.col("source").cast("string"), size=words))

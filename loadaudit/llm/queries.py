@@ -135,7 +135,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's target."""
-    plan = MIXTURE.plan(read_table(spark, folder, "documents"))
+    plan = MIXTURE.plan(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
     taken = F.col("copies") * F.col("size")
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 

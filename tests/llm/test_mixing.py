@@ -58,3 +58,12 @@ def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     with_words = bag(docs.where("source IS NULL"))
     assert bag(doubling.apply(docs)) == with_words + with_words
     assert doubling.apply(docs.limit(0)).isEmpty()
+
+
+def test_rows_that_share_an_id_or_all_their_values_are_rounded_one_by_one(spark):
+    without_id = [(None, f"word {n}") for n in range(200)]
+    docs = table(spark, without_id + [(7, "said again")] * 200)
+    quarter = Mixture(named_weights({None: 1}), volume=0.25, fan_in=32)
+    assert bag(quarter.plan(docs).select("size", "copies")) == {(2, 0): 300, (2, 1): 100}
+    mix = Counter(row.text for row in records(quarter.apply(docs)))
+    assert mix.total() == 100 and 30 < mix.pop("said again") < 70 and set(mix.values()) == {1}
