@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadaudit.frames import union_all
 from loadaudit.llm.bm25 import Bm25Index
+from loadaudit.llm.row_keys import FINGERPRINT, fingerprinted
 from loadaudit.llm.rows import packed, sieve, text_or_empty, unpacked
 from loadaudit.llm.tasks import per_value
 from loadaudit.llm.words import ngram_hashes, positions_in, word_hashes
@@ -83,10 +84,15 @@ class Decontamination:
         return union_all(self._scan(docs, share) for share in shares)
 
     def clean(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """The rows, unchanged, of the documents without a leak. Rows that share an id go together."""
-        leaking = staged(self.leaks(docs, items).select("doc_id").distinct())
-        suspects, others = sieve(packed(docs, doc_id=F.col("doc_id")), leaking, "doc_id")
-        return unpacked(lookup(suspects, leaking, "doc_id", "anti", nulls_match=True).union(others))
+        """The rows, unchanged, without a leak. Each is judged by its own text, whatever its id.
+
+        Without items all rows stay. Few rows are shuffled besides those that leak.
+        """
+        rows = fingerprinted(packed(docs, text=text_or_empty()))
+        texts = rows.select(F.struct(*FINGERPRINT).alias("doc_id"), "text")
+        leaking = staged(self.leaks(texts, items).select("doc_id.*").distinct())
+        suspects, others = sieve(rows.drop("text"), leaking, FINGERPRINT[0])
+        return unpacked(lookup(suspects, leaking, FINGERPRINT, "anti").union(others))
 
     def _scan(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex(items.collect(), self))

@@ -105,6 +105,13 @@ def test_a_text_is_cut_at_its_question_mark_or_before_its_last_third(spark):
     assert set(bag(questions_and_answers(items))) == wanted
 
 
+def test_a_clean_text_stays_although_it_shares_its_id_with_a_leak(spark):
+    leak, other = Author(11).prose(20), Author(12).prose(20)
+    docs = table(spark, [(None, leak), (None, other), (1, leak), (1, other)], "doc_id long, text string")
+    kept = Decontamination().clean(docs, table(spark, [(1, leak, None)], ITEMS))
+    assert bag(kept) == {(None, other): 1, (1, other): 1}
+
+
 def test_null_ids_repeated_rows_clashing_columns_and_empty_tables(spark):
     leak = Author(10).prose(20)
     docs = with_clashing_columns(table(spark, [(None, leak), (1, leak), (1, leak), (2, None), (2, None)]))
