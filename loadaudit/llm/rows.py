@@ -36,9 +36,13 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, Data
     """The rows whose key may be in ``wanted``, and the rest, which a join then need not shuffle.
 
     The sieve is a broadcast bitmap of key hashes. It never exceeds 32 MB: beyond some eight million
-    keys it only lets more rows through that are not wanted.
+    keys it only lets more rows through that are not wanted. With more keys than it has bits it
+    would stop too few to be worth building, and all rows pass.
     """
-    pages = min(wanted.count() * _BITS_PER_KEY // _PAGE_BITS + 1, _MOST_PAGES)
+    keys = wanted.count()
+    if keys > _MOST_PAGES * _PAGE_BITS:
+        return rows, rows.limit(0)
+    pages = min(keys * _BITS_PER_KEY // _PAGE_BITS + 1, _MOST_PAGES)
     place = F.pmod(F.xxhash64(key), F.lit(pages * _PAGE_BITS))
     page, bit = F.floor(place / _PAGE_BITS), (place % _PAGE_BITS).cast("int")
     bitmap = wanted.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("bits"))

@@ -10,3 +10,8 @@ def test_the_sieve_passes_all_wanted_keys_and_few_others(spark):
     assert passed >= bag(wanted) and passed.total() < 4_500
     assert passed + stopped == bag(rows)
     assert [part.count() for part in sieve(rows, wanted.limit(0), "doc_id")] == [0, 30_001]
+
+
+def test_too_many_keys_for_the_bitmap_let_all_rows_pass(spark, monkeypatch):
+    monkeypatch.setattr("loadaudit.llm.rows._MOST_PAGES", 1)
+    assert [part.count() for part in sieve(spark.range(50_000), spark.range(40_000), "id")] == [50_000, 0]
