@@ -66,7 +66,7 @@ def folder_label(text: Column | str) -> Column:
     Upper-case words keep their spelling. Any other value gets a checksum after what is left of
     it, so that two values do not share a folder.
     """
-    value = as_column(text)
+    value = as_column(text).cast("string")
     label = F.substring(F.regexp_replace(value, "[^A-Z0-9]", "_"), 1, _LONGEST_FOLDER_LABEL)
     return (
         F.when(value.isNull(), "none")

@@ -50,12 +50,17 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Make these rows the whole table, optionally with one folder per value of a column."""
+    """Make these rows the whole table, optionally with one folder per value of a column.
+
+    A folder's rows are first gathered. Parquet rows that lie together already can be written where
+    they are instead, each file ``in_order_of`` a column.
+    """
 
     table: str
     rows: DataFrame
     folders_by: str | None = None
     as_csv: bool = False
+    in_order_of: str | None = None
 
 
 @dataclass(frozen=True)
@@ -157,7 +162,7 @@ class Store:
             return read_export(self.spark, paths, entry.schema)
         if not paths or not entry.folders_by:
             return self.read_folders(table, paths)
-        label = f"{entry.folders_by}_folder"
+        label = _label_column(entry.folders_by, entry.schema.names)
         rows = self.spark.read.schema(entry.schema.add(label, "string")).parquet(*paths)
         if only is not None:
             rows = rows.where(F.col(label).isin([folder_label(F.lit(value)) for value in only]))
@@ -207,7 +212,8 @@ class Store:
         if write.as_csv:
             export_csv(write.rows, path, write.folders_by)
         elif write.folders_by:
-            _write_in_folders(write.rows, f"{write.folders_by}_folder", folder_label(write.folders_by), path)
+            name = _label_column(write.folders_by, write.rows.columns)
+            _write_in_folders(write.rows, name, folder_label(write.folders_by), path, write.in_order_of)
         else:
             write.rows.write.parquet(path)
         return _Entry(write.rows.schema.jsonValue(), [part], write.folders_by, write.as_csv)
@@ -217,6 +223,14 @@ class Store:
         return f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
 
 
-def _write_in_folders(rows: DataFrame, name: str, value: Column, path: str) -> None:
-    """Without the rebalance, every task would write a small file into every folder."""
-    rows.withColumn(name, value).hint("rebalance", name).write.partitionBy(name).parquet(path)
+def _label_column(folders_by: str, own_columns: Sequence[str]) -> str:
+    """The column that names a table's folders, which must not take the place of one of its own."""
+    name = f"{folders_by}_folder"
+    return _label_column(name, own_columns) if name.lower() in map(str.lower, own_columns) else name
+
+
+def _write_in_folders(rows: DataFrame, name: str, value: Column, path: str, order: str | None = None) -> None:
+    """Without the rebalance, scattered rows would make a small file per task in every folder."""
+    rows = rows.withColumn(name, value)
+    arranged = rows.sortWithinPartitions(name, order) if order else rows.hint("rebalance", name)
+    arranged.write.partitionBy(name).parquet(path)

@@ -86,6 +86,13 @@ def test_a_table_in_folders_keeps_its_values_and_reads_only_those_asked_for(spar
     assert len(list(Path(store.paths("a")[0]).glob("term_folder=*"))) == len(terms)
 
 
+def test_rows_can_be_written_in_order_where_they_lie_and_keep_a_column_named_like_a_folder(spark, tmp_path):
+    rows = spark.range(9, -1, -1, 1).selectExpr("id", "id % 2 AS side", "'own' AS side_folder")
+    store = Store(spark, tmp_path)
+    store.commit(Replace("a", rows, folders_by="side", in_order_of="id"))
+    assert store.read("a", only=["1"]).collect() == [(n, 1, "own") for n in (1, 3, 5, 7, 9)]
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     files = staged(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
