@@ -54,19 +54,22 @@ STAGES = [
     ("sharding", shard),
 ]
 
+_LAYOUTS = {"sharding": {"folders_by": "shard", "in_order_of": "slot"}}
+
 
 def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
 
-    The results are tables of the store at ``location``. Given the same location again, a run that
-    stopped goes on with the first stage that it had not finished.
+    The results are tables of the store at ``location``, the last with one folder per shard and each
+    file in slot order. Given the same location again, a run that stopped goes on with the first
+    stage that it had not finished.
     """
     store = output_store(spark, location)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if name not in store:
             with short_lived_staging():
-                store.commit(Replace(name, stage(spark, docs, sf_dir)))
+                store.commit(Replace(name, stage(spark, docs, sf_dir), **_LAYOUTS.get(name, {})))
         docs = store.read(name)
     return docs
 

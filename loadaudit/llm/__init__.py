@@ -2,4 +2,6 @@
 
 The operators take DataFrames. Documents have an integer ``doc_id`` and a ``text``; other columns
 pass through untouched, unless an operator adds a column of the same name, which replaces them.
+Texts are processed whole, however long they are, and an empty table gives an empty result with the
+usual columns. Each operator says what it makes of nulls, ties and repeated rows.
 """

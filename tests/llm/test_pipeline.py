@@ -40,6 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     assert Counter(row.source for row in records(mixed)) == {"a": 40, "b": 33, "c": 17}
     assert bag(shards.drop("shard", "slot")) == bag(mixed.drop("shard", "slot"))
     assert set(Counter(row.shard for row in records(shards)).values()) == {5, 6}
+    assert bag(store.read("sharding", only=["3"])) == bag(shards.where("shard = 3"))
 
 
 def test_no_documents_give_no_shards(spark, tmp_path):
