@@ -65,3 +65,11 @@ def test_a_sparse_lookup_equals_a_plain_one_however_full_its_sieve(spark, settin
 
 def test_flagging_all_rules_shuffles_whole_rows_once(campus):
     assert SECTIONS <= shuffled_with("meeting_pattern", flag_all_rules(campus.records)) < SECTIONS * 1.1
+
+
+def test_stored_tables_are_tightly_compressed(spark, tmp_path):
+    rows = spark.range(2)
+    writes = Append("a", rows), Append("b", rows, F.col("id")), Replace("c", rows), Replace("d", rows, "id")
+    Store(spark, tmp_path).commit(*writes)
+    files = [file for file in map(pq.read_metadata, tmp_path.rglob("*.parquet")) if file.num_rows]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
