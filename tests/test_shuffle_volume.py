@@ -73,3 +73,8 @@ def test_stored_tables_are_tightly_compressed(spark, tmp_path):
     Store(spark, tmp_path).commit(*writes)
     files = [file for file in map(pq.read_metadata, tmp_path.rglob("*.parquet")) if file.num_rows]
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_curation_does_not_shuffle_sound_sections(campus):
+    sections = curate_sections(campus.records)
+    assert shuffled_with("section_id", sections) < SECTIONS / 10 and sections.count() == SECTIONS
