@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadaudit.functions.text import collated, is_among, normalized
-from loadaudit.operators.joins import lookup
+from loadaudit.operators.joins import lookup, sparse_lookup
 from loadaudit.sources.campus import Records
 from loadaudit.sources.scratch import checkpoint
 from loadaudit.validation.detectors import valid_intervals
@@ -40,7 +40,7 @@ def with_problem(entries: DataFrame) -> DataFrame:
 
 def not_yet_logged(findings: DataFrame, issues: DataFrame) -> DataFrame:
     """The findings whose problem has no entry in the log, whatever that entry's status."""
-    fresh = lookup(with_problem(findings), with_problem(issues), PROBLEM, "anti", nulls_match=True)
+    fresh = sparse_lookup(with_problem(findings), with_problem(issues), PROBLEM, "anti", nulls_match=True)
     return fresh.drop(*PROBLEM)
 
 

@@ -78,3 +78,10 @@ def test_stored_tables_are_tightly_compressed(spark, tmp_path):
 def test_curation_does_not_shuffle_sound_sections(campus):
     sections = curate_sections(campus.records)
     assert shuffled_with("section_id", sections) < SECTIONS / 10 and sections.count() == SECTIONS
+
+
+def test_findings_that_were_never_logged_are_not_shuffled(campus):
+    problem = ["'Rule' AS rule_name", "'table' AS table_name", "section_id AS row_key"]
+    findings = campus.assignments.selectExpr(*problem, "'text' AS details")
+    fresh = status.not_yet_logged(findings, findings.where("row_key IN ('S0', 'VACANT')"))
+    assert shuffled_with("details", fresh) < SECTIONS / 10 and fresh.count() == SECTIONS
