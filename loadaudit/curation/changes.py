@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadaudit.functions.text import cleaned, is_blank, normalized
 from loadaudit.operators.groups import first_per_key
-from loadaudit.operators.joins import lookup
+from loadaudit.operators.joins import sparse_lookup
 from loadaudit.operators.ordered import MIN, OrderedGroups
 from loadaudit.schemas import ASSIGNMENTS, CHANGES
 from loadaudit.sources.buckets import BucketedTable
@@ -48,7 +48,7 @@ def untouched_by(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _match_sections(rows: DataFrame, changes: DataFrame, how: str) -> DataFrame:
     section = cleaned("section_id").alias("_section")
-    matched = lookup(rows.select("*", section), changes.select(section), "_section", how)
+    matched = sparse_lookup(rows.select("*", section), changes.select(section), ["_section"], how)
     return matched.drop("_section")
 
 

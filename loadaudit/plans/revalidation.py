@@ -16,6 +16,7 @@ from loadaudit.validation import rules
 
 _SECTION_RULES = (rules.DEPARTMENT_MISMATCH, rules.DUPLICATE_SECTION)
 _PERSON_RULES = (rules.OVERLOAD, rules.UNASSIGNED, rules.TIME_OVERLAP)
+_READ_BY_PERSON_RULES = ("section_id", "faculty_id", "scheduled_hours_per_week", "start_date", "end_date")
 
 
 def finding_changes(records: Records, changes: DataFrame) -> DataFrame:
@@ -30,13 +31,12 @@ def finding_changes(records: Records, changes: DataFrame) -> DataFrame:
     )
     person = collated("faculty_id").alias("_person")
     affected = removed.unionByName(added).select(person)
-    keyed = records.assignments.select("*", person)
-    their_rows = lookup(keyed, affected, "_person", "semi", nulls_match=True)
-    staying = checkpoint(untouched_by(their_rows.drop("_person"), changes))
+    untouched = untouched_by(records.assignments, changes).select(*_READ_BY_PERSON_RULES, person)
+    staying = checkpoint(lookup(untouched, affected, "_person", "semi", nulls_match=True).drop("_person"))
 
     def findings(edited: DataFrame, is_after: bool) -> DataFrame:
         on_sections = rules.validate(records._replace(assignments=edited), _SECTION_RULES)
-        whole_loads = records._replace(assignments=edited.unionByName(staying))
+        whole_loads = records._replace(assignments=edited.select(*staying.columns).unionByName(staying))
         found = on_sections.unionByName(rules.validate(whole_loads, _PERSON_RULES))
         return found.withColumn("is_after", F.lit(is_after))
 

@@ -85,3 +85,8 @@ def test_findings_that_were_never_logged_are_not_shuffled(campus):
     findings = campus.assignments.selectExpr(*problem, "'text' AS details")
     fresh = status.not_yet_logged(findings, findings.where("row_key IN ('S0', 'VACANT')"))
     assert shuffled_with("details", fresh) < SECTIONS / 10 and fresh.count() == SECTIONS
+
+
+def test_sections_without_an_edit_are_not_shuffled(campus):
+    staying = untouched_by(campus.assignments, campus.assignments.where("section_id IN ('S0', 'VACANT')"))
+    assert shuffled_with("faculty_id", staying) < SECTIONS / 10 and staying.count() == SECTIONS
