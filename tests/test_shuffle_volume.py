@@ -90,3 +90,9 @@ def test_findings_that_were_never_logged_are_not_shuffled(campus):
 def test_sections_without_an_edit_are_not_shuffled(campus):
     staying = untouched_by(campus.assignments, campus.assignments.where("section_id IN ('S0', 'VACANT')"))
     assert shuffled_with("faculty_id", staying) < SECTIONS / 10 and staying.count() == SECTIONS
+
+
+def test_the_department_rule_shuffles_only_the_rows_of_differing_pairs(campus):
+    found = mismatches(campus.records)
+    assert shuffled_with("section_id", found) < SECTIONS / 10
+    assert bag(found.select("section_id")) == {("ABROAD",): 1}
