@@ -72,7 +72,7 @@ def _for_rechecking(rule: Rule, issues: DataFrame) -> Rule:
         named = pieces.select(normalized("piece").alias("_piece"))
         # A section id may itself contain the sign that joins a pair, so it goes by its first piece.
         first_piece = normalized(F.substring_index("section_id", "|", 1))
-        rows = lookup(records.assignments.withColumn("_piece", first_piece), named, "_piece", "semi")
+        rows = sparse_lookup(records.assignments.withColumn("_piece", first_piece), named, ["_piece"], "semi")
         return rule.detect(records._replace(assignments=checkpoint(valid_intervals(rows))))
 
     return replace(rule, detect=among_named_sections) if rule == TIME_OVERLAP else rule

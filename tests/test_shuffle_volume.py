@@ -96,3 +96,12 @@ def test_the_department_rule_shuffles_only_the_rows_of_differing_pairs(campus):
     found = mismatches(campus.records)
     assert shuffled_with("section_id", found) < SECTIONS / 10
     assert bag(found.select("section_id")) == {("ABROAD",): 1}
+
+
+def test_rechecking_overlaps_shuffles_only_the_sections_that_issues_name(spark, campus, monkeypatch):
+    named = []
+    monkeypatch.setattr(status, "checkpoint", lambda rows: named.append(rows) or rows)
+    problem = ["'TimeOverlap' AS rule_name", f"'{ASSIGNMENTS.name}' AS table_name", "'S1|S2' AS row_key"]
+    issues = spark.range(1).selectExpr(*problem, "'Open' AS status")
+    assert status.close_resolved(issues, campus.records, [status.TIME_OVERLAP]).first().status == "Closed"
+    assert shuffled_with("section_id", *named) < SECTIONS / 10
