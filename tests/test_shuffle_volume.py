@@ -24,7 +24,7 @@ SECTIONS = 2000
 
 @pytest.fixture
 def campus(spark, settings, tmp_path):
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_ROWS: 1})
     period = (datetime(2023, 9, 4), datetime(2023, 12, 1))
     rows = [assignment(f"S{n}", f"F{n}", "P1", "3", *period) for n in range(SECTIONS)]
     tables = {
@@ -51,7 +51,7 @@ def shuffled_with(column, result):
     return total
 
 
-@pytest.mark.parametrize("pages", [1, 1000])
+@pytest.mark.parametrize("pages", [1, 100, 1000])
 @pytest.mark.parametrize(
     ("how", "nulls_match"), [("inner", False), ("left", True), ("semi", True), ("anti", False)]
 )
