@@ -6,17 +6,19 @@ over who taught what and never pairs people or courses with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadaudit.functions.text import is_among
 from loadaudit.operators.groups import first_per_key, top_per_key
-from loadaudit.operators.joins import lookup, repeat_rows
+from loadaudit.operators.joins import lookup, repeat_rows, sparse_lookup
 from loadaudit.operators.ordered import SUM, OrderedGroups
 from loadaudit.session import BROADCAST_ROWS, threshold
 from loadaudit.sources.scratch import checkpoint, staged
 
 _PROPAGATION_PASSES = 2
+# The most courses that a person may know and still have them listed in a single row.
+_SHORT_REPERTOIRE = 40
 _CIRCLE = ("remoteness", "circle")
 _PLACE = (*_CIRCLE, "rank")
 
@@ -38,16 +40,54 @@ def recommend_courses(
     known = lookup(sections.where(F.isnull("term") | ~held_out), courses, "course_code", "semi")
     taught = staged(known.groupBy("faculty_id", "course_code").agg(F.count("*").alias("sections")))
 
-    circles = F.posexplode(F.array("label", "department", F.lit(""))).alias(*_CIRCLE)
     repertoires = taught.groupBy("faculty_id").agg(F.count("*").alias("repertoire"))
     members = checkpoint(
-        lookup(_peer_groups(taught), repertoires, "faculty_id")
-        .transform(lookup, people.select("faculty_id", "department"), "faculty_id", "left")
-        .select("faculty_id", "repertoire", circles)
+        _peer_groups(taught)
+        .join(repertoires, "faculty_id")
+        .join(people.select("faculty_id", "department"), "faculty_id", "left")
     )
+    charts = _charts(taught, members)
+    versatile = staged(members.where(F.col("repertoire") > _SHORT_REPERTOIRE))
+    if versatile.isEmpty():
+        return _best_by_lists(members, taught, charts, per_person)
+    few, many = (sparse_lookup(taught, versatile, ["faculty_id"], how) for how in ("anti", "semi"))
+    by_lists = _best_by_lists(members, few, charts, per_person)
+    return by_lists.unionByName(_best_by_places(versatile, many, charts, per_person))
+
+
+def _circles() -> Column:
+    """A row for each of a member's circles."""
+    return F.posexplode(F.array("label", "department", F.lit(""))).alias(*_CIRCLE)
+
+
+def _best_by_lists(members: DataFrame, taught: DataFrame, charts: DataFrame, per_person: int) -> DataFrame:
+    """The suggestions for the people in ``taught``, who know few courses and so travel as one row each."""
+    length = _SHORT_REPERTOIRE + per_person
+    head = F.sort_array(F.collect_list(F.struct("rank", "course_code")))["course_code"]
+    heads = staged(charts.where(F.col("rank") <= length).groupBy(*_CIRCLE).agg(head.alias("head")))
+    peers, departments, campus = (heads.where(F.col("remoteness") == n).drop("remoteness") for n in range(3))
+    if departments.count() * length <= threshold(charts.sparkSession, BROADCAST_ROWS):
+        departments = F.broadcast(departments)
+    favourites = [code for row in campus.take(1) for code in row["head"]]
+
+    def filled_from(chart: Column) -> Column:
+        candidates = F.concat("best", F.coalesce(chart, F.array()))
+        return F.slice(F.array_except(candidates, "known"), 1, per_person)
+
+    known = taught.groupBy("faculty_id").agg(F.collect_list("course_code").alias("known"))
+    lists = members.join(known, "faculty_id").withColumn("best", F.array().cast("array<string>"))
+    for circle, chart in (("label", peers), ("department", departments)):
+        lists = lookup(lists, chart.withColumnRenamed("circle", circle), circle, "left")
+        lists = lists.withColumn("best", filled_from(F.col("head"))).drop("head")
+    best = lists.select("faculty_id", F.posexplode(filled_from(F.lit(favourites))).alias("at", "course_code"))
+    return best.select("faculty_id", (F.col("at") + 1).alias("position"), "course_code")
+
+
+def _best_by_places(members: DataFrame, taught: DataFrame, charts: DataFrame, per_person: int) -> DataFrame:
+    """The suggestions for people who know any number of courses, with a row for each place in a chart."""
     # Someone who knows n courses finds all they need within the first n + per_person of a chart.
-    looked_at = repeat_rows(members, F.col("repertoire") + per_person, "rank")
-    entries = _chart_entries(looked_at, _charts(taught, members))
+    in_circles = members.select("faculty_id", "repertoire", _circles())
+    entries = _chart_entries(repeat_rows(in_circles, F.col("repertoire") + per_person, "rank"), charts)
     # A person's own courses come in as a circle closer than all others, and are then dropped.
     suggestions = (
         entries.unionByName(taught.withColumn("remoteness", F.lit(-1)), allowMissingColumns=True)
@@ -76,7 +116,8 @@ def _chart_entries(looked_at: DataFrame, charts: DataFrame) -> DataFrame:
 def _charts(taught: DataFrame, members: DataFrame) -> DataFrame:
     """Each circle's courses with their ``rank``, the one with the most instructors first."""
     rarity = (-F.count("*")).alias("rarity")
-    counted = lookup(taught, members, "faculty_id").groupBy(*_CIRCLE, "course_code").agg(rarity)
+    in_circles = lookup(taught, members, "faculty_id").select("course_code", _circles())
+    counted = in_circles.groupBy(*_CIRCLE, "course_code").agg(rarity)
     in_order = OrderedGroups.of(checkpoint(counted), _CIRCLE, ["rarity", "course_code"])
     return staged(in_order.through("rank", SUM, F.lit(1)).rows().drop("rarity"))
 
@@ -90,11 +131,13 @@ def _peer_groups(taught: DataFrame) -> DataFrame:
     weight = (F.col("sections") / F.sqrt("count")).cast("decimal(20,8)")
     votes = staged(lookup(taught, instructors, "course_code").withColumn("weight", weight))
 
+    def heaviest(tally: DataFrame, voter: str) -> DataFrame:
+        return first_per_key(tally, [voter], [F.desc("weight"), "label"]).select(voter, "label")
+
     def majority(labelled_votes: DataFrame, voter: str) -> DataFrame:
-        tally = labelled_votes.groupBy(voter, "label").agg(F.sum("weight").alias("weight"))
-        return first_per_key(tally, [voter], [F.desc("weight"), "label"]).drop("weight")
+        return heaviest(labelled_votes.groupBy(voter, "label").agg(F.sum("weight").alias("weight")), voter)
 
-    groups = majority(votes.withColumn("label", F.col("course_code")), "faculty_id")
+    groups = heaviest(votes.withColumn("label", F.col("course_code")), "faculty_id")
     for _ in range(_PROPAGATION_PASSES):
         course_labels = majority(lookup(votes, groups, "faculty_id"), "course_code")
         groups = majority(lookup(votes, course_labels, "course_code"), "faculty_id")
