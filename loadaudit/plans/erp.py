@@ -158,7 +158,9 @@ def _check(rows: DataFrame, fields: Sequence[Field], accepted: Mapping[str, Data
             dangling = (length > 0) & F.isnull(found)
             faults.append(F.when(dangling, f"{field.name} is not in {field.refers_to}"))
     names = [field.name for field in fields]
-    return staged(records.select(*names, F.coalesce(*faults).alias("reason")))
+    checked = records.select(*names, F.coalesce(*faults).alias("reason"))
+    # Checks without a join cost less to repeat than another copy of the records costs to write.
+    return staged(checked) if any(field.refers_to for field in fields) else checked
 
 
 def _control_totals(store: Store, layout: Layout) -> DataFrame:
