@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from loadaudit.frames import union_all
 from loadaudit.operators.groups import find_hot_keys
-from loadaudit.session import PAIR_ROWS, threshold
+from loadaudit.session import PAIR_ROWS, shuffle_partitions, threshold
 from loadaudit.sources.scratch import staged
 
 _INTACT_PIECES = 3
 # An edit distance is slow to compute, so a bucket is divided sooner than other groups are.
 _CROWDED_BUCKET = 200
+# The bytes of index that one task may hold as a hash table, and what an entry takes beside its text.
+_HASHED_BYTES = 256 * 2**20
+_ENTRY_BYTES = 128
 
 
 class Gap(NamedTuple):
@@ -66,30 +69,43 @@ def similar_texts(
     index, probes = unfiled(indexed, "indexed_text"), unfiled(probing, "probing_text")
     candidates = []
     while True:
+        method = _join_method(index, keys, len(index_layouts))
         index, probes = _file_by_gaps(index, index_layouts), _file_by_gaps(probes, probe_layouts)
         # Where hardly anything is left to differ, a crowded bucket consists of true matches.
         divisible = index.where(F.length("rest") > max_distance)
         crowded = find_hot_keys(divisible, ["bucket"], crowd)
         if crowded is None:
-            candidates.append(_share_bucket(index, probes, keys))
+            candidates.append(_share_bucket(index, probes, keys, method))
             break
         settled_index, index = crowded.split(index)
         settled_probes, probes = crowded.split(probes)
-        candidates.append(_share_bucket(settled_index, settled_probes, keys))
+        candidates.append(_share_bucket(settled_index, settled_probes, keys, method))
         index, probes = staged(index), staged(probes)
 
     distance = F.levenshtein("indexed_text", "probing_text", max_distance)
     return union_all(candidates).withColumn("distance", distance).where("distance >= 0").distinct()
 
 
-def _share_bucket(index: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_method(index: DataFrame, keys: Sequence[str], layouts: int) -> str:
+    """Probes far outnumber the index, so they are sorted only if a task cannot hash its share of that."""
+    # A hash table holds an entry's keys twice.
+    entry = F.octet_length(F.concat_ws("", "indexed_text", *keys, *keys)) + _ENTRY_BYTES
+    size = sum(part for _, part in index.groupBy(F.spark_partition_id()).agg(F.sum(entry)).collect())
+    fits = size * layouts <= _HASHED_BYTES * shuffle_partitions(index.sparkSession)
+    return "shuffle_hash" if fits else "merge"
+
+
+def _share_bucket(index: DataFrame, probes: DataFrame, keys: Sequence[str], method: str) -> DataFrame:
     # Spark's size estimate ignores the exploded layouts, so it must not choose a broadcast.
-    filed = index.drop("rest").hint("merge")
+    filed = index.drop("rest").hint(method)
     return probes.drop("rest").join(filed, ["bucket", *keys]).drop("bucket")
 
 
 def _gap_layouts(max_distance: int, growths: range) -> list[Layout]:
-    """Every choice of edited pieces, with every way in which the edits can change their lengths."""
+    """Every choice of edited pieces, with every way in which the edits can change their lengths.
+
+    Edits in fewer pieces are found by widening their gaps, so each gap may be taken to hold an edit.
+    """
     pieces = max_distance + _INTACT_PIECES
     layouts = []
     for edited in combinations(range(pieces), max_distance):
@@ -98,13 +114,31 @@ def _gap_layouts(max_distance: int, growths: range) -> list[Layout]:
         # Empty gaps at the end give all layouts the same number of gaps.
         padding = [Gap(pieces, pieces, 0)] * (max_distance - len(firsts))
         for changes in product(range(-max_distance, max_distance + 1), repeat=len(firsts)):
-            if sum(map(abs, changes)) <= max_distance and sum(changes) in growths:
+            if sum(max(abs(change), 1) for change in changes) <= max_distance and sum(changes) in growths:
                 layouts.append([*map(Gap, firsts, afters, changes), *padding])
     return layouts
 
 
 def _file_by_gaps(texts: DataFrame, layouts: list[Layout]) -> DataFrame:
     """One row per layout, with ``rest`` cut down to the gaps and all else added to ``bucket``."""
+    sized = texts.withColumn("_length", F.length("rest"))
+    # Texts of n different lengths have about n * n / 2 characters at least, so lengths are few.
+    cuts = F.broadcast(_cuts(sized.select("_length").distinct(), layouts))
+    stretches = range(2 * len(layouts[0]) + 1)
+    parts = [F.substring("rest", F.col(f"_from_{n}"), F.col(f"_size_{n}")) for n in stretches]
+    bucket = F.xxhash64("bucket", "_shape", *parts[::2])
+    return (
+        sized.join(cuts, "_length")
+        .withColumns({"bucket": bucket, "rest": F.concat(*parts[1::2])})
+        .select(*texts.columns)
+    )
+
+
+def _cuts(lengths: DataFrame, layouts: list[Layout]) -> DataFrame:
+    """Where each layout cuts a text of each ``_length`` into stretches, of which every second is a gap.
+
+    ``_shape`` is equal for the cuts of an indexed and a probing text that belong together.
+    """
     gap_count = len(layouts[0])
     pieces = gap_count + _INTACT_PIECES
     as_json = json.dumps([[gap._asdict() for gap in layout] for layout in layouts])
@@ -114,24 +148,22 @@ def _file_by_gaps(texts: DataFrame, layouts: list[Layout]) -> DataFrame:
     def cut(piece: Column, moved: Column) -> Column:
         return (F.col("indexed_length") * piece / pieces).cast("int") + moved
 
-    def between(start: Column, end: Column) -> Column:
-        return F.substring("rest", start + 1, end - start)
-
-    # Walk along the text: what lies between gaps is signature, and each gap moves all that follows.
-    signature, inside, possible = [F.col("indexed_length")], [], F.col("indexed_length") >= 0
-    position = moved = F.lit(0)
+    # Walk along the text: each gap moves all that follows.
+    shape, possible = [F.col("indexed_length")], F.col("indexed_length") >= 0
+    edges, moved = [F.lit(0)], F.lit(0)
     for first, after, growth in gaps:
         start, end = cut(first, moved), cut(after, moved + growth)
-        signature += [first, after, between(position, start)]
-        inside.append(between(start, end))
+        shape += [first, after]
+        edges += [start, end]
         possible &= start <= end
-        position, moved = end, moved + growth
-    signature.append(between(position, F.length("rest")))
+        moved += growth
+    stretches = []
+    for n, (start, end) in enumerate(pairwise([*edges, F.col("_length")])):
+        stretches += [(start + 1).alias(f"_from_{n}"), (end - start).alias(f"_size_{n}")]
 
     return (
-        texts.withColumn("layout", F.explode(all_layouts))
-        .withColumn("indexed_length", F.length("rest") - moved)
+        lengths.withColumn("layout", F.explode(all_layouts))
+        .withColumn("indexed_length", F.col("_length") - moved)
         .where(possible)
-        .withColumns({"bucket": F.xxhash64("bucket", *signature), "rest": F.concat(*inside)})
-        .select(*texts.columns)
+        .select("_length", F.xxhash64(*shape).alias("_shape"), *stretches)
     )
