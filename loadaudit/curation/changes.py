@@ -15,6 +15,7 @@ from loadaudit.functions.text import cleaned, is_blank, normalized
 from loadaudit.operators.groups import first_per_key
 from loadaudit.operators.joins import sparse_lookup
 from loadaudit.operators.ordered import MIN, OrderedGroups
+from loadaudit.operators.sieve import Sieve
 from loadaudit.schemas import ASSIGNMENTS, CHANGES
 from loadaudit.sources.buckets import BucketedTable
 from loadaudit.sources.scratch import checkpoint, staged
@@ -129,9 +130,11 @@ class AssignmentTable:
         buckets = self._rows.buckets_of(changes)
         rows = self._rows.read(buckets)
         edits = staged(latest_edits(self._edits.read(buckets).unionByName(changes)))
+        section = cleaned("section_id")
+        suspects, settled = Sieve(edits.select(section.alias("section"))).split(rows, section)
         return Merge(
             [
-                self._rows.replacing(buckets, merge_changes(rows, edits)),
+                self._rows.rewriting(buckets, settled, merge_changes(suspects, edits)),
                 self._edits.replacing(buckets, edits),
             ],
             Append(self.QUARANTINE, changes.where(is_blank("section_id"))),

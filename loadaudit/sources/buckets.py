@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from loadaudit.session import shuffle_partitions
 from loadaudit.sources.store import Append, Store
 
 _FEWEST_BUCKETS = 16
+_MOST_FILES_PER_BUCKET = 8
 # Rows without a key may be very many, and no lookup needs them.
 _NO_KEY = -1
 
@@ -39,6 +41,15 @@ class BucketedTable:
         """The write that empties these buckets and adds the rows."""
         return Append(self.name, rows, self._bucket, self._folders(buckets))
 
+    def rewriting(self, buckets: Sequence[int], settled: DataFrame, rows: DataFrame) -> Append:
+        """Like ``replacing``, but keeps ``settled``: rows of these buckets that were not shuffled since.
+
+        They are written where they were read. That adds files, so they are gathered when those are many.
+        """
+        if len(self.read(buckets).inputFiles()) >= _MOST_FILES_PER_BUCKET * len(buckets):
+            return self.replacing(buckets, settled.unionByName(rows))
+        return replace(self.replacing(buckets, rows), settled=settled)
+
     def appending(self, rows: DataFrame) -> Append:
         """The write that adds the rows, and merges the folders of each bucket that has too many."""
         splits = self.store.splits(self.name)
