@@ -37,7 +37,8 @@ class SecretRule:
 
     The secret is the pattern's ``group``, which has to end where the match does; use a lookahead
     for what follows. Matches whose secret is shorter than ``min_length`` are dropped. A text that
-    lacks the literal ``hint`` is not searched.
+    lacks the literal ``hint`` is not searched. A span covers the secret alone, or with ``whole_match``
+    also what leads up to it, such as the name that it is assigned to.
     """
 
     kind: str
@@ -45,6 +46,7 @@ class SecretRule:
     group: int = 0
     min_length: int = 1
     hint: str = ""
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -52,13 +54,14 @@ class SecretRule:
         return hashlib.sha256(json.dumps(astuple(self)).encode()).hexdigest()[:16]
 
 
-# A value assigned to a telling name, a cloud access key id, and a long run of hexadecimal digits.
+# A telling name with its assigned value, a cloud access key id, and a long run of hexadecimal digits.
 BASE_RULES = (
     SecretRule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=20, hint="AKIA"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
@@ -165,7 +168,7 @@ def _matches(rule: SecretRule) -> Column:
             F.lit(rule.version).alias("rule_version"),
             number.alias("number"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
-            F.length(piece["secret"]).alias("length"),
+            F.length(piece["match" if rule.whole_match else "secret"]).alias("length"),
             (F.length(piece["secret"]) >= rule.min_length).alias("long_enough"),
         ),
     )
